@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelscope.plans import history, market_share as ms, weekly_ops as wo
+from panelscope.plans import history, provider_loads, market_share as ms, weekly_ops as wo
 from panelscope.sources.tables import read_table
 
 
@@ -167,3 +167,8 @@ def report_weekly_ops(spark: SparkSession, base_dir: str, since: str = wo.DEFAUL
         read_table(spark, base_dir, "subscribers_weekly"),
         since,
     )
+
+
+def provider_weekly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``provider_weekly`` kept as one row per week, provider and city, newest load winning."""
+    return provider_loads.provider_weekly_upsert(_weekly(spark, base_dir))

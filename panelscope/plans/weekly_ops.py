@@ -148,7 +148,8 @@ def _segment_views(views: DataFrame) -> DataFrame:
     return one_per_key(rows, ["view_id"])
 
 
-def _wait_means(keys: list[str]) -> list[Column]:
+def wait_means() -> list[Column]:
+    """The four segment means of hours to the next free slot, as aggregate columns."""
     return [
         avg_when(_segment_condition(plan, booking_type), WAIT_HOURS).alias(_wait_col(stem))
         for stem, (plan, booking_type) in WAIT_SEGMENTS.items()
@@ -167,14 +168,14 @@ def weekly_wait(views: DataFrame) -> DataFrame:
     there; plan and booking type must match exactly as spelled.
     """
     keys = [WEEK]
-    means = _segment_views(views).groupBy(*keys).agg(*_wait_means(keys))
+    means = _segment_views(views).groupBy(*keys).agg(*wait_means())
     return _view_keys(views, keys).join(means, on=keys, how="left")
 
 
 def weekly_state_wait(views: DataFrame) -> DataFrame:
     """The four weekly mean waits per booking state (NULL state is a group)."""
     keys = [WEEK, STATE]
-    means = _segment_views(views).groupBy(*keys).agg(*_wait_means(keys))
+    means = _segment_views(views).groupBy(*keys).agg(*wait_means())
     all_keys = _view_keys(views, keys)
     left, right = all_keys.alias("k"), means.alias("m")
     cond = (left[WEEK] == right[WEEK]) & left[STATE].eqNullSafe(right[STATE])
@@ -251,16 +252,29 @@ def _booking_code() -> Column:
     )
 
 
+def booking_flags(current: DataFrame) -> DataFrame:
+    """Week and flags of booking rows that are already current (one per booking)."""
+    return current.select(
+        "*",
+        week_ending("booking_start_date_utc").alias(WEEK),
+        F.coalesce(F.col("doctor_type") == PEDIATRICIANS, F.lit(False)).alias("is_ped"),
+        F.coalesce(F.col("doctor_type") == DENTIST, F.lit(False)).alias("is_dent"),
+        F.coalesce(F.col("status") == NO_SHOW, F.lit(False)).alias("no_show"),
+        F.coalesce(F.col("booking_sequence_type") == INITIAL_SEQUENCE, F.lit(False)).alias("initial"),
+    )
+
+
 def current_booking_flags(bookings: DataFrame) -> DataFrame:
     """Week and flags of each booking's current row: (week, is_ped, is_dent, no_show, initial)."""
     code = bookings.groupBy("booking_id").agg(F.max_by(_booking_code(), F.col("updated_at")).alias("_c"))
     c = F.col("_c")
+    flags = F.pmod(c, F.lit(_FLAG_BITS))
 
     def has(bit: int) -> Column:
-        return F.floor(c / F.lit(bit)) % 2 == 1
+        return F.pmod(F.floor(flags / F.lit(bit)), F.lit(2)) == 1
 
     return code.select(
-        F.date_from_unix_date(F.floor(c / F.lit(_FLAG_BITS)).cast("int")).alias(WEEK),
+        F.date_from_unix_date(((c - flags) / F.lit(_FLAG_BITS)).cast("int")).alias(WEEK),
         has(_PED).alias("is_ped"),
         has(_DENT).alias("is_dent"),
         has(_NOSHOW).alias("no_show"),
@@ -268,23 +282,52 @@ def current_booking_flags(bookings: DataFrame) -> DataFrame:
     )
 
 
-def no_show_rates(flags: DataFrame) -> DataFrame:
-    """Weekly no-show rates from one row of flags per current booking.
+NO_SHOW_COUNTS = [
+    "ped_bookings",
+    "ped_no_shows",
+    "ped_initial_bookings",
+    "ped_initial_no_shows",
+    "dent_bookings",
+    "dent_no_shows",
+    "dent_initial_no_shows",
+]
+
 
-    Each rate is numerator count over divisor count: NULL with no divisor, 0
-    with no numerator. The dentists' initial rate divides by all dentist
-    bookings, unlike the pediatricians'.
+def no_show_counts(flags: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts behind the no-show rates per ``keys``, from one row of flags per booking.
+
+    Counts add up across any split of the bookings, so partial counts (per
+    bucket of booking ids, say) can be summed into the weekly rates.
     """
     ped, dent = F.col("is_ped"), F.col("is_dent")
     ns, ini = F.col("no_show"), F.col("initial")
-    return flags.groupBy(WEEK).agg(
-        ratio(count_when(ped & ns), count_when(ped)).alias("pediatricians_no_show_rate"),
-        ratio(count_when(ped & ns & ini), count_when(ped & ini)).alias("pediatricians_initial_no_show_rate"),
-        ratio(count_when(dent & ns), count_when(dent)).alias("dentist_no_show_rate"),
-        ratio(count_when(dent & ns & ini), count_when(dent)).alias("dentist_initial_no_show_rate"),
+    conditions = [ped, ped & ns, ped & ini, ped & ns & ini, dent, dent & ns, dent & ns & ini]
+    return flags.groupBy(*keys).agg(
+        *[count_when(c).alias(name) for c, name in zip(conditions, NO_SHOW_COUNTS)]
     )
 
 
+def rates_from_counts(counts: DataFrame) -> DataFrame:
+    """Weekly no-show rates from (partial) counts keyed by week.
+
+    Each rate is numerator over divisor: NULL with no divisor, 0 with no
+    numerator. The dentists' initial rate divides by all dentist bookings,
+    unlike the pediatricians'.
+    """
+    c = {name: F.sum(name) for name in NO_SHOW_COUNTS}
+    return counts.groupBy(WEEK).agg(
+        ratio(c["ped_no_shows"], c["ped_bookings"]).alias("pediatricians_no_show_rate"),
+        ratio(c["ped_initial_no_shows"], c["ped_initial_bookings"]).alias("pediatricians_initial_no_show_rate"),
+        ratio(c["dent_no_shows"], c["dent_bookings"]).alias("dentist_no_show_rate"),
+        ratio(c["dent_initial_no_shows"], c["dent_bookings"]).alias("dentist_initial_no_show_rate"),
+    )
+
+
+def no_show_rates(flags: DataFrame) -> DataFrame:
+    """Weekly no-show rates from one row of flags per current booking."""
+    return rates_from_counts(no_show_counts(flags, [WEEK]))
+
+
 def weekly_no_show(bookings: DataFrame) -> DataFrame:
     """Weekly no-show rates of current bookings, overall and initial, per type."""
     return no_show_rates(current_booking_flags(bookings))

@@ -13,6 +13,7 @@ that rerunning a stopped job converges on the same table:
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,3 +70,18 @@ def append_new_keys(
         on = list(dict.fromkeys([*partition_cols, *key]))
         rows = df.join(existing.select(*on), on=on, how="left_anti")
     rows.write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
+def work_dir(spark: SparkSession) -> str:
+    """Folder for checkpoints and kept tables: the session's ``spark.checkpoint.dir``.
+
+    On a cluster this must be a shared folder set by the cluster. Only when the
+    session names none (a local run) is a local scratch folder created and
+    registered as the checkpoint directory.
+    """
+    configured = checkpoint_dir(spark)
+    if configured:
+        return configured
+    local = tempfile.mkdtemp(prefix="panelscope-")
+    spark.sparkContext.setCheckpointDir(local)
+    return local
