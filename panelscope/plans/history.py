@@ -34,23 +34,23 @@ def anchor_weeks(weekly: DataFrame) -> DataFrame:
     return weekly.where(F.col(ms.WEEK).isNotNull()).select(F.col(ms.WEEK).alias(ANCHOR)).distinct()
 
 
-def _anchored_inputs(weekly: DataFrame, anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Weekly provider rows and weekly market rows, each paired with its anchors.
-
-    Both carry ``anchor_week`` and the age of their week from it (0..28 days);
-    rows dated after an anchor never pair with it.
+def anchored_slice(weekly: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Weekly provider-city rows paired with every anchor whose long window holds them.
+
+    The rows are the report's window slice (own sums and collapsed market
+    totals per week and provider-city group) over the whole history, each with
+    ``anchor_week`` and its age from it (0..28 days); rows dated after an
+    anchor never pair with it. The result is checkpointed once and feeds every
+    branch of the report.
     """
     base = weekly.select(ms.WEEK, *ms.PROVIDER_CITY_KEYS, *ms.chosen_measures(weekly))
-    provider_weeks = base.groupBy(ms.WEEK, *ms.PROVIDER_CITY_KEYS).agg(
-        *[F.sum(m).alias(m) for m in ms.OWN_MEASURES]
+    per_week = base.groupBy(ms.WEEK, *ms.PROVIDER_CITY_KEYS).agg(
+        *[F.sum(m).alias(m) for m in ms.OWN_MEASURES],
+        F.max(ms.BOOKED).alias(ms.BOOKED),
+        F.max(ms.INITIAL).alias(ms.INITIAL),
     )
-    market_weeks = ms.market_by_week(base, [ms.WEEK])
-
-    def pair(rows: DataFrame) -> DataFrame:
-        paired = attach_anchors(rows, ms.WEEK, anchors.select(ANCHOR), ANCHOR, ms.LONG_WINDOW_DAYS)
-        return paired.withColumn(ms.AGE, F.datediff(F.col(ANCHOR), F.col(ms.WEEK)))
-
-    return pair(provider_weeks), pair(market_weeks)
+    paired = attach_anchors(per_week, ms.WEEK, anchors.select(ANCHOR), ANCHOR, ms.LONG_WINDOW_DAYS)
+    return ms.materialize(paired.withColumn(ms.AGE, F.datediff(F.col(ANCHOR), F.col(ms.WEEK))))
 
 
 def city_share_history(weekly: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
@@ -60,8 +60,8 @@ def city_share_history(weekly: DataFrame, anchors: DataFrame | None = None) -> D
     those weeks; by default every distinct week of ``weekly`` is an anchor.
     """
     anchors = anchor_weeks(weekly) if anchors is None else anchors
-    provider_rows, market_rows = _anchored_inputs(weekly, anchors)
-    return ms.city_share_from(provider_rows, market_rows, _SCOPE)
+    rows = anchored_slice(weekly, anchors)
+    return ms.city_share_from(rows, ms.market_by_week(rows, [ANCHOR, ms.WEEK, ms.AGE]), _SCOPE)
 
 
 def provider_share_history(
@@ -69,8 +69,10 @@ def provider_share_history(
 ) -> DataFrame:
     """The provider share report for every anchor week, against the current roster."""
     anchors = anchor_weeks(weekly) if anchors is None else anchors
-    provider_rows, market_rows = _anchored_inputs(weekly, anchors)
-    return ms.provider_share_from(provider_rows, market_rows, roster, _SCOPE)
+    rows = anchored_slice(weekly, anchors)
+    return ms.provider_share_from(
+        rows, ms.market_by_week(rows, [ANCHOR, ms.WEEK, ms.AGE]), roster, _SCOPE
+    )
 
 
 def _chunks(items: list, size: int) -> Iterator[list]:

@@ -39,6 +39,7 @@ from panelscope.functions.columns import (
     typed_key,
 )
 from panelscope.operators.tables import number_rows, running_count
+from panelscope.sources.sinks import work_dir
 
 WEEK = "reporting_week_ending"
 TABLE_MAX = "reporting_week_ending_table_max"
@@ -138,6 +139,34 @@ def long_window(activity: DataFrame) -> DataFrame:
     return activity.where(F.col(AGE) <= LONG_WINDOW_DAYS)
 
 
+def window_slice(activity: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Long-window rows pre-aggregated per week and provider-city group.
+
+    Own counts are summed and the repeated market totals collapsed with
+    ``max``; both are exact to aggregate again (sums of sums, max of max), so
+    every model of the reports can be computed from this slice instead of the
+    raw rows.
+    """
+    return long_window(activity).groupBy(*scope, WEEK, AGE, *PROVIDER_CITY_KEYS).agg(
+        *[F.sum(m).alias(m) for m in OWN_MEASURES],
+        F.max(BOOKED).alias(BOOKED),
+        F.max(INITIAL).alias(INITIAL),
+    )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back, cutting lineage.
+
+    The reports use their window slice in several branches (own volumes, the
+    short-window match, market totals, running counts). Catalyst prunes each
+    branch's aggregate differently, so without this every branch would rescan
+    the source table. A reliable checkpoint computes the slice once and also
+    keeps a lost executor from forcing a rescan of the source.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def market_by_week(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Collapse the market totals repeated on provider rows, per ``keys`` + type + city.
 
@@ -450,7 +479,7 @@ def report_city_share(weekly: DataFrame) -> DataFrame:
     except the offered share, which is NULL then. ``city_service_counts``
     counts the provider's rows whose city sorts at or before this one.
     """
-    rows = long_window(provider_activity(weekly))
+    rows = materialize(window_slice(provider_activity(weekly)))
     return city_share_from(rows, market_by_week(rows, [WEEK, AGE]))
 
 
@@ -535,5 +564,5 @@ def report_provider_share(weekly: DataFrame, roster: DataFrame) -> DataFrame:
     Names and user keys are rebuilt from the roster; ``doctor_row_number``
     numbers the rows of a doctor id by type, name and then the other columns.
     """
-    rows = long_window(provider_activity(weekly))
+    rows = materialize(window_slice(provider_activity(weekly)))
     return provider_share_from(rows, market_by_week(rows, [WEEK, AGE]), roster)
