@@ -118,7 +118,7 @@ def weekly_capacity(slots: DataFrame, slots_per_hour: int = SLOTS_PER_HOUR) -> D
 # ---------------------------------------------------------------------------
 
 
-def _segment_condition(plan: str, booking_type: str) -> Column:
+def segment_condition(plan: str, booking_type: str) -> Column:
     return (F.col("subscriber_plan_type_1") == plan) & (F.col("booking_type") == booking_type)
 
 
@@ -139,7 +139,7 @@ def _segment_views(views: DataFrame) -> DataFrame:
     """
     in_segment = None
     for plan, booking_type in WAIT_SEGMENTS.values():
-        c = _segment_condition(plan, booking_type)
+        c = segment_condition(plan, booking_type)
         in_segment = c if in_segment is None else in_segment | c
     rows = views.where(in_segment & F.col(WAIT_HOURS).isNotNull()).select(
         "view_id", week_ending(VIEW_TIME).alias(WEEK), STATE,
@@ -151,7 +151,7 @@ def _segment_views(views: DataFrame) -> DataFrame:
 def wait_means() -> list[Column]:
     """The four segment means of hours to the next free slot, as aggregate columns."""
     return [
-        avg_when(_segment_condition(plan, booking_type), WAIT_HOURS).alias(_wait_col(stem))
+        avg_when(segment_condition(plan, booking_type), WAIT_HOURS).alias(_wait_col(stem))
         for stem, (plan, booking_type) in WAIT_SEGMENTS.items()
     ]
 

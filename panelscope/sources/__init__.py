@@ -5,6 +5,7 @@ from panelscope.sources.sinks import (
     append_new_keys,
     checkpoint_dir,
     merge_partitions,
+    merge_rows,
     write_snapshot,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "append_new_keys",
     "checkpoint_dir",
     "merge_partitions",
+    "merge_rows",
     "write_snapshot",
 ]

@@ -85,3 +85,20 @@ def work_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="panelscope-")
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def merge_rows(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Upsert ``df`` into the small table at ``path`` by ``keys``, rewriting it whole.
+
+    For summary tables (one row per week, say) whose size is bounded by the
+    calendar rather than the data: stored rows whose key is absent from ``df``
+    are kept, the others replaced. The merged rows are checkpointed before the
+    table is overwritten, since they are read from it.
+    """
+    existing = _read_existing(df.sparkSession, path)
+    merged = df
+    if existing is not None:
+        kept = existing.select(*df.columns).join(df.select(*keys), on=list(keys), how="left_anti")
+        merged = kept.unionByName(df)
+    work_dir(df.sparkSession)
+    merged.checkpoint(eager=True).coalesce(1).write.mode("overwrite").parquet(path)

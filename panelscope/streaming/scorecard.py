@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelscope.plans import weekly_ops as wo
-from panelscope.sources.sinks import merge_partitions
+from panelscope.sources.sinks import merge_rows
 from panelscope.sources.tables import SCHEMAS
 from panelscope.streaming import bookings as sb
 from panelscope.streaming import views as sv
@@ -96,12 +96,17 @@ def start_live_scorecard(
     def refresh() -> None:
         with lock:
             card = build_scorecard(spark, paths, capacity, net, members, since)
-            merge_partitions(card, paths.table("scorecard"), [wo.WEEK])
+            merge_rows(card, paths.table("scorecard"), [wo.WEEK])
 
     queries = [
-        sv.start_weekly_wait(views, paths.table("wait"), paths.progress("wait"), available_now, refresh),
-        sv.start_state_breaches(
-            views, paths.table("state_wait"), paths.table("breaches"), paths.progress("state"), available_now, refresh
+        sv.start_wait_tables(
+            views,
+            paths.progress("views"),
+            state_path=paths.table("state_wait"),
+            breaches_path=paths.table("breaches"),
+            wait_path=paths.table("wait"),
+            available_now=available_now,
+            after=refresh,
         ),
         sb.start_current_bookings(
             bookings, paths.table("current"), paths.progress("bookings"), paths.table("counts"),

@@ -2,28 +2,39 @@
 
 The stream is de-duplicated on ``view_id`` with streaming state and no
 watermark, so a copy is recognised however late it comes and no late view is
-dropped. The de-duplicated views feed a streaming aggregate in update mode:
-each micro-batch emits the full current figures of the weeks (or week and
-state pairs) it changed.
-
-* Weekly means: the emitted rows replace their week partitions outright.
-* State means: the emitted rows are merged into the stored rows of the same
-  weeks (a week's other states are kept), and the breach counts of those
-  weeks are recomputed from the merged state means, so a count can go down
-  as well as up.
+dropped. The distinct views feed one streaming aggregate per (week, booking
+state) holding, for each wait segment, the sum of hours and the number of
+views with hours. That state is small (weeks x states rows, whatever the
+number of views) and survives restarts in the stream's checkpoint.
+
+The aggregate runs in complete mode: every micro-batch emits all of its rows,
+from which the per-state means, the weekly means (sums and counts added over
+states) and the weekly breach counts are rebuilt and written whole. A count
+can therefore go down as well as up when late views move a state's mean, and
+a replayed batch rewrites the same tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelscope.functions.columns import week_ending
-from panelscope.plans.weekly_ops import STATE, VIEW_TIME, WAIT_COLUMNS, WEEK, wait_breaches, wait_means
-from panelscope.sources.sinks import merge_partitions
-from panelscope.streaming.tables import null_safe_match, read_kept
+from panelscope.functions.columns import count_when, ratio, sum_when, week_ending
+from panelscope.plans.weekly_ops import (
+    STATE,
+    VIEW_TIME,
+    WAIT_COLUMNS,
+    WAIT_HOURS,
+    WAIT_SEGMENTS,
+    WEEK,
+    segment_condition,
+    wait_breaches,
+    wait_means,
+)
+from panelscope.sources.sinks import write_snapshot
 
 WAIT_TABLE_COLUMNS = [WEEK, *WAIT_COLUMNS]
 STATE_TABLE_COLUMNS = [WEEK, STATE, *WAIT_COLUMNS]
@@ -31,69 +42,99 @@ STATE_TABLE_COLUMNS = [WEEK, STATE, *WAIT_COLUMNS]
 
 def distinct_views(views: DataFrame) -> DataFrame:
     """Each view once, with its week; the de-duplication state keeps every id."""
-    needed = ["view_id", VIEW_TIME, "subscriber_plan_type_1", "booking_type", STATE,
-              "hours_from_schedule_viewed_to_next_available"]
+    needed = ["view_id", VIEW_TIME, "subscriber_plan_type_1", "booking_type", STATE, WAIT_HOURS]
     return views.select(*needed).dropDuplicates(["view_id"]).withColumn(WEEK, week_ending(VIEW_TIME))
 
 
 def weekly_wait_updates(views: DataFrame) -> DataFrame:
-    """Streaming weekly means; in update mode each batch emits the weeks it changed."""
+    """Streaming weekly means of the four wait segments."""
     return distinct_views(views).groupBy(WEEK).agg(*wait_means())
 
 
-def state_wait_updates(views: DataFrame) -> DataFrame:
-    """Streaming per-state weekly means; each batch emits the (week, state) rows it changed."""
-    return distinct_views(views).groupBy(WEEK, STATE).agg(*wait_means())
+def _sum_col(stem: str) -> str:
+    return f"{stem}_hours"
 
 
-def replace_weeks(path: str, after: Callable[[], None] | None = None):
-    """``foreachBatch`` sink that replaces the week partitions of the emitted rows.
+def _n_col(stem: str) -> str:
+    return f"{stem}_views"
+
+
+def state_segment_sums(views: DataFrame) -> DataFrame:
+    """Streaming per (week, state): each segment's hour sum and count of views with hours."""
+    parts: list[Column] = []
+    for stem, (plan, booking_type) in WAIT_SEGMENTS.items():
+        cond = segment_condition(plan, booking_type)
+        parts += [
+            sum_when(cond, WAIT_HOURS).alias(_sum_col(stem)),
+            count_when(cond, WAIT_HOURS).alias(_n_col(stem)),
+        ]
+    return distinct_views(views).groupBy(WEEK, STATE).agg(*parts)
+
+
+def state_means(sums: DataFrame) -> DataFrame:
+    """Per-state weekly means from segment sums and counts (NULL with no views)."""
+    return sums.select(
+        WEEK, STATE,
+        *[ratio(_sum_col(s), _n_col(s)).alias(c) for s, c in zip(WAIT_SEGMENTS, WAIT_COLUMNS)],
+    )
+
+
+def weekly_means(sums: DataFrame) -> DataFrame:
+    """Weekly means over all states, adding the states' sums and counts."""
+    return sums.groupBy(WEEK).agg(
+        *[ratio(F.sum(_sum_col(s)), F.sum(_n_col(s))).alias(c) for s, c in zip(WAIT_SEGMENTS, WAIT_COLUMNS)]
+    )
 
-    ``after`` runs once the batch is written (to refresh a downstream table).
-    """
+
+def whole_table_sink(path: str, after: Callable[[], None] | None = None):
+    """``foreachBatch`` sink that rewrites ``path`` with a complete-mode batch."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        merge_partitions(batch, path, [WEEK])
+        write_snapshot(batch, path)
         if after is not None:
             after()
 
     return sink
 
 
-def merge_state_rows(spark: SparkSession, changed: DataFrame, state_path: str) -> DataFrame:
-    """The complete state rows of the weeks in ``changed``, with ``changed`` rows winning.
+def wait_tables_sink(
+    state_path: str | None,
+    breaches_path: str | None,
+    wait_path: str | None = None,
+    after: Callable[[], None] | None = None,
+):
+    """``foreachBatch`` sink rebuilding the state means, breach counts and weekly means.
 
-    The result is checkpointed: it reads partitions that are about to be replaced.
+    The batch (all (week, state) sums) is checkpointed once, so the three
+    tables do not each re-run the micro-batch.
     """
-    stored = read_kept(spark, state_path, STATE_TABLE_COLUMNS, [WEEK])
-    merged = changed.select(*STATE_TABLE_COLUMNS)
-    if stored is not None:
-        weeks = changed.select(WEEK).distinct()
-        same_weeks = stored.join(weeks, on=WEEK, how="left_semi")
-        kept = same_weeks.join(
-            merged, null_safe_match(same_weeks, merged, [WEEK, STATE]), "left_anti"
-        )
-        merged = kept.unionByName(merged)
-    return merged.checkpoint()
-
-
-def state_breach_sink(state_path: str, breaches_path: str, after: Callable[[], None] | None = None):
-    """``foreachBatch`` sink keeping the state means table and the weekly breach counts."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        merged = merge_state_rows(batch.sparkSession, batch, state_path)
-        merge_partitions(merged, state_path, [WEEK])
-        merge_partitions(wait_breaches(merged), breaches_path, [WEEK])
+        sums = batch.checkpoint()
+        means = state_means(sums)
+        if state_path is not None:
+            write_snapshot(means, state_path)
+        if breaches_path is not None:
+            write_snapshot(wait_breaches(means), breaches_path)
+        if wait_path is not None:
+            write_snapshot(weekly_means(sums), wait_path)
         if after is not None:
             after()
 
     return sink
 
 
+def _start(df: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = (
+        df.writeStream.outputMode("complete")
+        .foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def start_weekly_wait(
     views: DataFrame,
     wait_path: str,
@@ -102,31 +143,18 @@ def start_weekly_wait(
     after: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps the weekly mean waits at ``wait_path``."""
-    writer = (
-        weekly_wait_updates(views).writeStream.outputMode("update")
-        .foreachBatch(replace_weeks(wait_path, after))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(weekly_wait_updates(views), whole_table_sink(wait_path, after), checkpoint, available_now)
 
 
-def start_state_breaches(
+def start_wait_tables(
     views: DataFrame,
-    state_path: str,
-    breaches_path: str,
     checkpoint: str,
+    state_path: str | None = None,
+    breaches_path: str | None = None,
+    wait_path: str | None = None,
     available_now: bool = False,
     after: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Start the stream that keeps per-state means and weekly breach counts."""
-    writer = (
-        state_wait_updates(views).writeStream.outputMode("update")
-        .foreachBatch(state_breach_sink(state_path, breaches_path, after))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
+    """Start the stream keeping per-state means, breach counts and weekly means."""
+    sink = wait_tables_sink(state_path, breaches_path, wait_path, after)
+    return _start(state_segment_sums(views), sink, checkpoint, available_now)

@@ -46,11 +46,11 @@ def weekly_state_breaches_stream(spark: SparkSession, base_dir: str) -> DataFram
     """
     run = _run_dir(spark, "weekly_state_breaches_stream")
     breaches = os.path.join(run, "breaches")
-    query = sv.start_state_breaches(
+    query = sv.start_wait_tables(
         read_stream(spark, base_dir, "schedule_views"),
-        os.path.join(run, "state_wait"),
-        breaches,
         os.path.join(run, "_progress"),
+        state_path=os.path.join(run, "state_wait"),
+        breaches_path=breaches,
         available_now=True,
     )
     query.awaitTermination()

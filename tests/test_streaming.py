@@ -75,13 +75,18 @@ def test_state_breaches_stream_matches_batch(spark, data_dir, run_dir):
     state, breaches = os.path.join(run_dir, "state"), os.path.join(run_dir, "breaches")
     _arrive(files, landing)
     views = read_stream(spark, base, "schedule_views", max_files_per_trigger=1)
-    sv.start_state_breaches(views, state, breaches, os.path.join(run_dir, "p"), available_now=True).awaitTermination()
+    sv.start_wait_tables(
+        views, os.path.join(run_dir, "p"), state_path=state, breaches_path=breaches,
+        wait_path=os.path.join(run_dir, "wait"), available_now=True,
+    ).awaitTermination()
     batch_views = read_table(spark, os.path.join(data_dir, "odd"), "schedule_views")
     want = wo.weekly_wait_breaches(batch_views)
     got = read_kept(spark, breaches, [wo.WEEK, *wo.BREACH_COLUMNS], [wo.WEEK])
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
     got_state = read_kept(spark, state, sv.STATE_TABLE_COLUMNS, [wo.WEEK])
     assert_same_rows(rows_of_spark(got_state), rows_of_spark(wo.weekly_state_wait(batch_views)))
+    got_wait = read_kept(spark, os.path.join(run_dir, "wait"), sv.WAIT_TABLE_COLUMNS, [wo.WEEK])
+    assert_same_rows(rows_of_spark(got_wait), rows_of_spark(wo.weekly_wait(batch_views)))
 
 
 def test_bookings_stream_newer_wins_across_restarts(spark, data_dir, run_dir):
