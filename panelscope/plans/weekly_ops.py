@@ -130,24 +130,6 @@ def landed_views(views: DataFrame) -> DataFrame:
     return one_per_key(views, ["view_id"]).withColumn(WEEK, week_ending(VIEW_TIME))
 
 
-def _segment_views(views: DataFrame) -> DataFrame:
-    """One row per distinct view that falls in any wait segment and has hours.
-
-    Rows outside every segment or without hours cannot change a mean, so they
-    are dropped before the de-duplicating shuffle; copies share every value, so
-    filtering first keeps all or none of them.
-    """
-    in_segment = None
-    for plan, booking_type in WAIT_SEGMENTS.values():
-        c = segment_condition(plan, booking_type)
-        in_segment = c if in_segment is None else in_segment | c
-    rows = views.where(in_segment & F.col(WAIT_HOURS).isNotNull()).select(
-        "view_id", week_ending(VIEW_TIME).alias(WEEK), STATE,
-        "subscriber_plan_type_1", "booking_type", WAIT_HOURS,
-    )
-    return one_per_key(rows, ["view_id"])
-
-
 def wait_means() -> list[Column]:
     """The four segment means of hours to the next free slot, as aggregate columns."""
     return [
@@ -156,9 +138,80 @@ def wait_means() -> list[Column]:
     ]
 
 
-def _view_keys(views: DataFrame, keys: list[str]) -> DataFrame:
-    """Distinct keys of every view (copies included: they repeat a view's keys)."""
-    return views.select(week_ending(VIEW_TIME).alias(WEEK), *keys[1:]).distinct()
+SEGMENT = "_segment"
+
+
+def segment_code() -> Column:
+    """Index of the wait segment a view falls in (segments do not overlap); NULL for none."""
+    code = None
+    for i, (plan, booking_type) in enumerate(WAIT_SEGMENTS.values()):
+        cond = segment_condition(plan, booking_type)
+        code = F.when(cond, F.lit(i)) if code is None else code.when(cond, F.lit(i))
+    return code
+
+
+def _sum_col(stem: str) -> str:
+    return f"{stem}_hours"
+
+
+def _n_col(stem: str) -> str:
+    return f"{stem}_views"
+
+
+def segment_sums(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per ``keys``: each segment's sum of hours and number of views with hours.
+
+    ``rows`` carry ``_segment`` and the hours, one row per distinct view.
+    """
+    parts: list[Column] = []
+    for i, stem in enumerate(WAIT_SEGMENTS):
+        in_seg = F.col(SEGMENT) == i
+        parts += [
+            sum_when(in_seg, WAIT_HOURS).alias(_sum_col(stem)),
+            count_when(in_seg, WAIT_HOURS).alias(_n_col(stem)),
+        ]
+    return rows.groupBy(*keys).agg(*parts)
+
+
+def view_segment_sums(views: DataFrame) -> DataFrame:
+    """Per (week, state) segment sums over distinct views, in one pass over the views.
+
+    A view's copies are identical, so de-duplicating on (week, state, view id)
+    is exact. Only views in a segment with hours keep their id; every other
+    row is reduced to a placeholder per (week, state), which map-side
+    partial aggregation collapses before the shuffle, so only the views that
+    can change a mean are de-duplicated. Weeks and states with no such view
+    still get a row, with NULL means.
+    """
+    code = segment_code()
+    counts = code.isNotNull() & F.col(WAIT_HOURS).isNotNull()
+    keyed = views.select(
+        week_ending(VIEW_TIME).alias(WEEK),
+        STATE,
+        F.when(counts, F.col("view_id")).alias("_view"),
+        F.when(counts, code).alias(SEGMENT),
+        F.when(counts, F.col(WAIT_HOURS)).alias(WAIT_HOURS),
+    )
+    per_view = keyed.groupBy(WEEK, STATE, "_view").agg(
+        F.max(SEGMENT).alias(SEGMENT), F.max(WAIT_HOURS).alias(WAIT_HOURS)
+    )
+    return segment_sums(per_view, [WEEK, STATE])
+
+
+def state_means(sums: DataFrame) -> DataFrame:
+    """Per-state weekly means from segment sums and counts (NULL with no views)."""
+    return sums.select(
+        WEEK,
+        STATE,
+        *[ratio(_sum_col(s), _n_col(s)).alias(_wait_col(s)) for s in WAIT_SEGMENTS],
+    )
+
+
+def weekly_means(sums: DataFrame) -> DataFrame:
+    """Weekly means over all states, adding the states' sums and counts."""
+    return sums.groupBy(WEEK).agg(
+        *[ratio(F.sum(_sum_col(s)), F.sum(_n_col(s))).alias(_wait_col(s)) for s in WAIT_SEGMENTS]
+    )
 
 
 def weekly_wait(views: DataFrame) -> DataFrame:
@@ -167,21 +220,12 @@ def weekly_wait(views: DataFrame) -> DataFrame:
     Each view counts once. A week with views but none in a segment has NULL
     there; plan and booking type must match exactly as spelled.
     """
-    keys = [WEEK]
-    means = _segment_views(views).groupBy(*keys).agg(*wait_means())
-    return _view_keys(views, keys).join(means, on=keys, how="left")
+    return weekly_means(view_segment_sums(views))
 
 
 def weekly_state_wait(views: DataFrame) -> DataFrame:
     """The four weekly mean waits per booking state (NULL state is a group)."""
-    keys = [WEEK, STATE]
-    means = _segment_views(views).groupBy(*keys).agg(*wait_means())
-    all_keys = _view_keys(views, keys)
-    left, right = all_keys.alias("k"), means.alias("m")
-    cond = (left[WEEK] == right[WEEK]) & left[STATE].eqNullSafe(right[STATE])
-    return left.join(right, cond, "left").select(
-        left[WEEK], left[STATE], *[right[c] for c in WAIT_COLUMNS]
-    )
+    return state_means(view_segment_sums(views))
 
 
 def wait_breaches(state_wait: DataFrame, hours: float = BREACH_HOURS) -> DataFrame:
@@ -202,6 +246,12 @@ def weekly_wait_breaches(views: DataFrame) -> DataFrame:
     return wait_breaches(weekly_state_wait(views))
 
 
+def wait_and_breaches(views: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Weekly means and breach counts from the same per-state sums (one scan, one de-duplication)."""
+    sums = view_segment_sums(views)
+    return weekly_means(sums), wait_breaches(state_means(sums))
+
+
 # ---------------------------------------------------------------------------
 # Bookings and no-shows
 # ---------------------------------------------------------------------------
@@ -433,10 +483,11 @@ def report_weekly_ops(
     start = _since_date(since)
     lower = F.date_sub(start, 6)
     recent_views = views.where(F.col(VIEW_TIME) >= lower.cast("timestamp_ntz"))
+    wait, breaches = wait_and_breaches(recent_views)
     return scorecard_from(
         weekly_capacity(slots.where(F.col(WEEK) >= start)),
-        weekly_wait(recent_views),
-        weekly_wait_breaches(recent_views),
+        wait,
+        breaches,
         weekly_no_show(bookings),
         weekly_network(network.where(F.col("reporting_date_week") >= start)),
         weekly_members(subscribers.where(F.col("reporting_date_week") >= lower)),

@@ -18,21 +18,23 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelscope.functions.columns import count_when, ratio, sum_when, week_ending
+from panelscope.functions.columns import week_ending
 from panelscope.plans.weekly_ops import (
+    SEGMENT,
     STATE,
     VIEW_TIME,
     WAIT_COLUMNS,
     WAIT_HOURS,
-    WAIT_SEGMENTS,
     WEEK,
-    segment_condition,
+    segment_code,
+    segment_sums,
+    state_means,
     wait_breaches,
     wait_means,
+    weekly_means,
 )
 from panelscope.sources.sinks import write_snapshot
 
@@ -51,39 +53,10 @@ def weekly_wait_updates(views: DataFrame) -> DataFrame:
     return distinct_views(views).groupBy(WEEK).agg(*wait_means())
 
 
-def _sum_col(stem: str) -> str:
-    return f"{stem}_hours"
-
-
-def _n_col(stem: str) -> str:
-    return f"{stem}_views"
-
-
 def state_segment_sums(views: DataFrame) -> DataFrame:
     """Streaming per (week, state): each segment's hour sum and count of views with hours."""
-    parts: list[Column] = []
-    for stem, (plan, booking_type) in WAIT_SEGMENTS.items():
-        cond = segment_condition(plan, booking_type)
-        parts += [
-            sum_when(cond, WAIT_HOURS).alias(_sum_col(stem)),
-            count_when(cond, WAIT_HOURS).alias(_n_col(stem)),
-        ]
-    return distinct_views(views).groupBy(WEEK, STATE).agg(*parts)
-
-
-def state_means(sums: DataFrame) -> DataFrame:
-    """Per-state weekly means from segment sums and counts (NULL with no views)."""
-    return sums.select(
-        WEEK, STATE,
-        *[ratio(_sum_col(s), _n_col(s)).alias(c) for s, c in zip(WAIT_SEGMENTS, WAIT_COLUMNS)],
-    )
-
-
-def weekly_means(sums: DataFrame) -> DataFrame:
-    """Weekly means over all states, adding the states' sums and counts."""
-    return sums.groupBy(WEEK).agg(
-        *[ratio(F.sum(_sum_col(s)), F.sum(_n_col(s))).alias(c) for s, c in zip(WAIT_SEGMENTS, WAIT_COLUMNS)]
-    )
+    rows = distinct_views(views).withColumn(SEGMENT, segment_code())
+    return segment_sums(rows, [WEEK, STATE])
 
 
 def whole_table_sink(path: str, after: Callable[[], None] | None = None):
