@@ -1,5 +1,6 @@
 """Reusable DataFrame-to-DataFrame steps with no domain column names."""
 
+from panelscope.operators import relational
 from panelscope.operators.tables import (
     align_on_spine,
     attach_anchors,
@@ -11,6 +12,7 @@ from panelscope.operators.tables import (
 )
 
 __all__ = [
+    "relational",
     "align_on_spine",
     "attach_anchors",
     "latest_per_key",

@@ -38,6 +38,13 @@ from panelscope.functions.columns import (
     sum_when,
     typed_key,
 )
+from panelscope.operators.relational import (
+    attach_totals,
+    join_matched,
+    join_optional,
+    latest_period,
+    trailing_window,
+)
 from panelscope.operators.tables import number_rows, running_count
 from panelscope.sources.sinks import work_dir
 
@@ -102,7 +109,7 @@ def data_anchor_week(weekly: DataFrame) -> DataFrame:
     It is the maximum of ``reporting_week_ending_table_max`` over every row, not
     of the week column, and NULL for an empty or all-NULL column.
     """
-    return weekly.agg(F.max(TABLE_MAX).alias(TABLE_MAX))
+    return latest_period(weekly, TABLE_MAX)
 
 
 def chosen_measures(weekly: DataFrame) -> list[Column]:
@@ -136,7 +143,7 @@ def provider_activity(weekly: DataFrame, anchor: Column | None = None) -> DataFr
 
 def long_window(activity: DataFrame) -> DataFrame:
     """Rows in the long trailing window (age <= 28); NULL ages drop."""
-    return activity.where(F.col(AGE) <= LONG_WINDOW_DAYS)
+    return trailing_window(activity, AGE, LONG_WINDOW_DAYS)
 
 
 def window_slice(activity: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -455,8 +462,8 @@ def city_share_from(
         *scope, DOC_ID, DTYPE, CITY, *[f"r7_{m}" for m in OWN_MEASURES]
     )
     markets = paired_markets(city_totals_both(market_weeks, scope), scope)
-    joined = long.join(short, on=[*scope, DOC_ID, DTYPE, CITY], how="left").join(
-        markets, on=[*scope, DTYPE, CITY], how="left"
+    joined = attach_totals(
+        join_optional(long, short, [*scope, DOC_ID, DTYPE, CITY]), markets, [*scope, DTYPE, CITY]
     )
     counted = running_count(joined, [*scope, USER], CITY, "city_service_counts")
     return counted.select(
@@ -543,10 +550,10 @@ def provider_share_from(
     short = providers.where(F.col(_SHORT_ROWS) > 0).select(*scope, DOC_ID, DTYPE, *r7_cols)
     markets = type_totals_both(market_weeks, scope).drop(_SHORT_ROWS)
     listed = roster_display_keys(roster)
-    joined = (
-        listed.join(long, on=[DOC_ID, DTYPE], how="inner")
-        .join(short, on=[*scope, DOC_ID, DTYPE], how="left")
-        .join(markets, on=[*scope, DTYPE], how="left")
+    joined = attach_totals(
+        join_optional(join_matched(listed, long, [DOC_ID, DTYPE]), short, [*scope, DOC_ID, DTYPE]),
+        markets,
+        [*scope, DTYPE],
     )
     body = []
     for w in ("r7", "r28"):

@@ -26,6 +26,7 @@ from panelscope.functions.columns import (
     sum_when,
     week_ending,
 )
+from panelscope.operators.relational import count_breaches, shift_period, since_date
 from panelscope.operators.tables import align_on_spine, latest_per_key, newest_first, one_per_key
 
 WEEK = "reporting_week_ending"
@@ -233,12 +234,8 @@ def wait_breaches(state_wait: DataFrame, hours: float = BREACH_HOURS) -> DataFra
 
     Strictly above: a mean of exactly ``hours`` or a NULL mean does not count.
     """
-    return state_wait.groupBy(WEEK).agg(
-        *[
-            count_when(F.col(_wait_col(stem)) > F.lit(float(hours)), STATE).alias(_breach_col(stem))
-            for stem in WAIT_SEGMENTS
-        ]
-    )
+    metrics = {_breach_col(stem): _wait_col(stem) for stem in WAIT_SEGMENTS}
+    return count_breaches(state_wait, [WEEK], STATE, metrics, hours)
 
 
 def weekly_wait_breaches(views: DataFrame) -> DataFrame:
@@ -427,7 +424,7 @@ def weekly_members(subscribers: DataFrame) -> DataFrame:
         active = sum_when(cond, "active_subscribers")
         disengaged = sum_when(cond, "active_and_employer_disengaged_subscribers")
         metrics.append((active - disengaged).alias(f"active_subscribers_net_disengaged{suffix}"))
-    return subscribers.groupBy(F.date_add("reporting_date_week", 6).alias(WEEK)).agg(*metrics)
+    return shift_period(subscribers, "reporting_date_week", WEEK).groupBy(WEEK).agg(*metrics)
 
 
 # ---------------------------------------------------------------------------
@@ -455,7 +452,7 @@ def scorecard_from(
     since: str | dt.date = DEFAULT_SINCE,
 ) -> DataFrame:
     """Align the weekly summaries on the capacity weeks from ``since`` on, newest first."""
-    spine = capacity.where(F.col(WEEK) >= _since_date(since))
+    spine = since_date(capacity, WEEK, since)
     out = align_on_spine(
         spine,
         [wait, breaches, no_show, network.select(WEEK, *NETWORK_REPORT_COLUMNS), members],
