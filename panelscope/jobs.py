@@ -172,3 +172,8 @@ def report_weekly_ops(spark: SparkSession, base_dir: str, since: str = wo.DEFAUL
 def provider_weekly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """``provider_weekly`` kept as one row per week, provider and city, newest load winning."""
     return provider_loads.provider_weekly_upsert(_weekly(spark, base_dir))
+
+
+def city_market_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Herfindahl concentration and top share of each city market over the long window."""
+    return ms.city_market_concentration(_weekly(spark, base_dir))

@@ -573,3 +573,25 @@ def report_provider_share(weekly: DataFrame, roster: DataFrame) -> DataFrame:
     """
     rows = materialize(window_slice(provider_activity(weekly)))
     return provider_share_from(rows, market_by_week(rows, [WEEK, AGE]), roster)
+
+
+def city_market_concentration(weekly: DataFrame) -> DataFrame:
+    """Concentration of each city market over the long window, from the city share report.
+
+    Per (doctor type, city): the number of report rows, the market's r28
+    booked total, the Herfindahl index of the providers' booked shares (sum of
+    squared shares; NULL when the market total is 0, where shares are not
+    defined), the largest booked share and the Herfindahl index of the offered
+    shares (NULL when they are undefined).
+    """
+    report = report_city_share(weekly)
+    share = F.col("r28_net_booked_appointments_share")
+    offer = F.col("r28_net_offers_from_total_offers_share")
+    market = F.max("r28_net_booked_appointments")
+    return report.groupBy(DTYPE, CITY).agg(
+        F.count(F.lit(1)).alias("provider_rows"),
+        market.alias("r28_net_booked_appointments"),
+        F.when(market != 0, F.sum(share * share)).alias("r28_booked_share_hhi"),
+        F.max(share).alias("r28_top_booked_share"),
+        F.sum(offer * offer).alias("r28_offer_share_hhi"),
+    )

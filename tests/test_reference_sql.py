@@ -28,6 +28,7 @@ CASES = {
     "roster_display_keys": msql.ROSTER_DISPLAY_KEYS_SQL,
     "report_city_share": msql.REPORT_CITY_SHARE_SQL,
     "report_provider_share": msql.REPORT_PROVIDER_SHARE_SQL,
+    "city_market_concentration": msql.CITY_MARKET_CONCENTRATION_SQL,
     "city_share_snapshot_history": msql.CITY_SHARE_SNAPSHOT_HISTORY_SQL,
     "provider_share_snapshot_history": msql.PROVIDER_SHARE_SNAPSHOT_HISTORY_SQL,
     "weekly_capacity": wsql.WEEKLY_CAPACITY_SQL,
