@@ -330,6 +330,7 @@ def current_booking_flags(bookings: DataFrame) -> DataFrame:
 
 
 NO_SHOW_COUNTS = [
+    "all_bookings",
     "ped_bookings",
     "ped_no_shows",
     "ped_initial_bookings",
@@ -348,7 +349,7 @@ def no_show_counts(flags: DataFrame, keys: list[str]) -> DataFrame:
     """
     ped, dent = F.col("is_ped"), F.col("is_dent")
     ns, ini = F.col("no_show"), F.col("initial")
-    conditions = [ped, ped & ns, ped & ini, ped & ns & ini, dent, dent & ns, dent & ns & ini]
+    conditions = [F.lit(True), ped, ped & ns, ped & ini, ped & ns & ini, dent, dent & ns, dent & ns & ini]
     return flags.groupBy(*keys).agg(
         *[count_when(c).alias(name) for c, name in zip(conditions, NO_SHOW_COUNTS)]
     )

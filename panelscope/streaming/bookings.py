@@ -1,27 +1,36 @@
 """Current bookings and weekly no-show rates, kept from the status-log stream.
 
-The current-bookings table is split into buckets of booking ids (a partition
-column). Each micro-batch first reduces its rows to the newest per booking,
-then rewrites only the buckets it touches: stored rows of those buckets and
-the new rows are merged with a newer-wins rule on ``updated_at``, so an older
-row can never overwrite a newer one, and applying the same rows twice changes
+The current-bookings table is partitioned by the reporting week of each
+booking's start. Final status rows arrive within weeks of the start, so a
+micro-batch touches only recent week partitions, and only those are
+rewritten: each batch reduces its rows to the newest per booking, finds the
+partitions holding those bookings (their start week now, and any older
+partition an earlier version sits in, found by a scan of the stored
+``booking_id`` column only), merges stored and new rows with a newer-wins
+rule on ``updated_at`` and replaces exactly those partitions. An older row can
+never overwrite a newer one, and applying the same rows twice changes
 nothing. No watermark is involved, so a final row arriving weeks late still
 replaces its booking's earlier state.
 
-The no-show rates are kept as per-bucket, per-week counts recomputed from the
-merged buckets in the same batch; the weekly rates are sums of those counts.
-Because both tables are derived from the merged bucket contents, a replayed
-batch rebuilds the same counts.
+A week left without bookings (its last booking moved) is rewritten with a
+placeholder row whose booking id is NULL, since partition replacement does not
+clear partitions that receive no rows; readers skip placeholders.
+
+Because a week's partition holds all of that week's current bookings, the
+no-show counts of every rewritten week are recomputed from the merged rows in
+the same batch and merged into a small weekly counts table; a replayed batch
+rebuilds the same counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelscope.functions.columns import week_ending
 from panelscope.operators.tables import latest_per_key
 from panelscope.plans.weekly_ops import (
     BOOKING_COLUMNS,
@@ -31,50 +40,72 @@ from panelscope.plans.weekly_ops import (
     no_show_counts,
     rates_from_counts,
 )
-from panelscope.sources.sinks import merge_partitions
+from panelscope.sources.sinks import merge_partitions, merge_rows, work_dir
 from panelscope.streaming.tables import read_kept
 
-BUCKET = "booking_bucket"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_of(booking_id: Column, buckets: int) -> Column:
-    """Stable bucket number of a booking id."""
-    return F.pmod(F.xxhash64(booking_id), F.lit(buckets)).cast("int")
+START_WEEK = "start_week"
 
 
-def merge_current(spark: SparkSession, batch: DataFrame, current_path: str, buckets: int) -> DataFrame:
-    """The full new contents of the buckets ``batch`` touches, newest row per booking.
+def merge_current(spark: SparkSession, batch: DataFrame, current_path: str) -> DataFrame:
+    """The full new contents of the week partitions ``batch`` touches, newest row per booking.
 
     Checkpointed, since it reads the partitions it will replace.
     """
     incoming = latest_per_key(batch.select(*BOOKING_COLUMNS), "booking_id", "updated_at")
-    incoming = incoming.withColumn(BUCKET, bucket_of(F.col("booking_id"), buckets))
-    stored = read_kept(spark, current_path, [*BOOKING_COLUMNS, BUCKET])
+    incoming = incoming.withColumn(START_WEEK, week_ending("booking_start_date_utc"))
+    stored = read_kept(spark, current_path, [*BOOKING_COLUMNS, START_WEEK], [START_WEEK])
     rows = incoming
+    touched = None
     if stored is not None:
-        touched = incoming.select(BUCKET).distinct()
-        rows = stored.join(touched, on=BUCKET, how="left_semi").unionByName(incoming)
-    merged = latest_per_key(rows, "booking_id", "updated_at")
-    return merged.select(*BOOKING_COLUMNS, BUCKET).checkpoint()
+        stored = stored.where(F.col("booking_id").isNotNull())
+        earlier = stored.select("booking_id", START_WEEK).join(
+            incoming.select("booking_id"), on="booking_id", how="left_semi"
+        )
+        touched = earlier.select(START_WEEK).unionByName(incoming.select(START_WEEK)).distinct()
+        rows = stored.join(touched, on=START_WEEK, how="left_semi").unionByName(incoming)
+    merged = latest_per_key(rows, "booking_id", "updated_at").select(*BOOKING_COLUMNS, START_WEEK)
+    if touched is not None:
+        merged = merged.unionByName(_placeholders(batch, touched, merged))
+    work_dir(spark)
+    return merged.checkpoint()
+
+
+def _placeholders(batch: DataFrame, touched: DataFrame, merged: DataFrame) -> DataFrame:
+    """One row with a NULL booking id for each touched week left without bookings.
+
+    A partition replacement only rewrites partitions that have rows, so a week
+    whose last booking moved to another week is rewritten with this
+    placeholder instead of keeping the stale row. Booking ids are never NULL
+    in the log, so readers can tell placeholders apart.
+    """
+    emptied = touched.join(merged.select(START_WEEK).distinct(), on=START_WEEK, how="left_anti")
+    types = dict((f.name, f.dataType) for f in batch.select(*BOOKING_COLUMNS).schema.fields)
+    return emptied.select(*[F.lit(None).cast(types[c]).alias(c) for c in BOOKING_COLUMNS], START_WEEK)
+
+
+def touched_weeks_counts(merged: DataFrame) -> DataFrame:
+    """No-show counts of every week whose partition was rewritten (0 counts for emptied weeks)."""
+    real = merged.where(F.col("booking_id").isNotNull()).drop(START_WEEK)
+    counts = no_show_counts(booking_flags(real), [WEEK])
+    weeks = merged.select(F.col(START_WEEK).alias(WEEK)).distinct()
+    filled = weeks.join(counts, on=WEEK, how="left")
+    return filled.select(WEEK, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in NO_SHOW_COUNTS])
 
 
 def current_bookings_sink(
     current_path: str,
     counts_path: str | None,
-    buckets: int = DEFAULT_BUCKETS,
     after: Callable[[], None] | None = None,
 ):
-    """``foreachBatch`` sink upserting the current-bookings table (and no-show counts)."""
+    """``foreachBatch`` sink upserting the current-bookings table (and weekly no-show counts)."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merged = merge_current(batch.sparkSession, batch, current_path, buckets)
-        merge_partitions(merged, current_path, [BUCKET])
+        merged = merge_current(batch.sparkSession, batch, current_path)
+        merge_partitions(merged, current_path, [START_WEEK])
         if counts_path is not None:
-            counts = no_show_counts(booking_flags(merged), [BUCKET, WEEK])
-            merge_partitions(counts, counts_path, [BUCKET])
+            merge_rows(touched_weeks_counts(merged), counts_path, [WEEK])
         if after is not None:
             after()
 
@@ -86,13 +117,12 @@ def start_current_bookings(
     current_path: str,
     checkpoint: str,
     counts_path: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
     available_now: bool = False,
     after: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Start the stream that upserts the status log into the current-bookings table."""
     writer = (
-        bookings.writeStream.foreachBatch(current_bookings_sink(current_path, counts_path, buckets, after))
+        bookings.writeStream.foreachBatch(current_bookings_sink(current_path, counts_path, after))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -101,11 +131,14 @@ def start_current_bookings(
 
 
 def read_current(spark: SparkSession, current_path: str) -> DataFrame | None:
-    """The current-bookings table without its bucket column."""
-    return read_kept(spark, current_path, BOOKING_COLUMNS)
+    """The current-bookings table without its partition column or placeholders."""
+    current = read_kept(spark, current_path, BOOKING_COLUMNS)
+    return None if current is None else current.where(F.col("booking_id").isNotNull())
 
 
 def read_rates(spark: SparkSession, counts_path: str) -> DataFrame | None:
-    """Weekly no-show rates summed from the per-bucket counts."""
+    """Weekly no-show rates from the kept weekly counts; weeks left with no booking drop."""
     counts = read_kept(spark, counts_path, [WEEK, *NO_SHOW_COUNTS], [WEEK])
-    return None if counts is None else rates_from_counts(counts)
+    if counts is None:
+        return None
+    return rates_from_counts(counts.where(F.col("all_bookings") > 0))

@@ -96,7 +96,7 @@ def test_bookings_stream_newer_wins_across_restarts(spark, data_dir, run_dir):
 
     def run():
         stream = read_stream(spark, base, "bookings", max_files_per_trigger=1)
-        sb.start_current_bookings(stream, current, progress, counts, buckets=8, available_now=True).awaitTermination()
+        sb.start_current_bookings(stream, current, progress, counts, available_now=True).awaitTermination()
 
     # Later files first: older status rows arriving afterwards must not win.
     _arrive(files[2:], landing)
@@ -112,9 +112,29 @@ def test_bookings_stream_newer_wins_across_restarts(spark, data_dir, run_dir):
 def test_replayed_batch_changes_nothing(spark, data_dir, run_dir):
     batch = read_table(spark, os.path.join(data_dir, "odd"), "bookings")
     current, counts = os.path.join(run_dir, "current"), os.path.join(run_dir, "counts")
-    sink = sb.current_bookings_sink(current, counts, buckets=8)
+    sink = sb.current_bookings_sink(current, counts)
     sink(batch, 0)
     first = rows_of_spark(sb.read_current(spark, current))
     sink(batch, 0)
     assert_same_rows(rows_of_spark(sb.read_current(spark, current)), first)
     assert_same_rows(rows_of_spark(sb.read_rates(spark, counts)), rows_of_spark(wo.weekly_no_show(batch)))
+
+
+def test_booking_moved_to_another_week_leaves_no_stale_row(spark, run_dir):
+    import datetime as dt
+
+    from tests.builders import table
+
+    def version(start, status, updated):
+        return {"booking_id": 1, "booking_start_date_utc": dt.datetime.fromisoformat(start), "status": status,
+                "doctor_id": 1, "doctor_type": "Dentist", "booking_sequence_type": "initial", "subscriber_id": 1,
+                "updated_at": dt.datetime.fromisoformat(updated)}
+
+    current, counts = os.path.join(run_dir, "current"), os.path.join(run_dir, "counts")
+    sink = sb.current_bookings_sink(current, counts)
+    sink(table(spark, "bookings", [version("2021-01-05 09:00:00", "scheduled", "2021-01-01 00:00:00")]), 0)
+    sink(table(spark, "bookings", [version("2021-02-02 09:00:00", "no-showed", "2021-02-03 00:00:00")]), 1)
+    rows = sb.read_current(spark, current).collect()
+    assert [(r.status, r.booking_start_date_utc.date()) for r in rows] == [("no-showed", dt.date(2021, 2, 2))]
+    rates = sb.read_rates(spark, counts).collect()
+    assert [(r.reporting_week_ending, r.dentist_no_show_rate) for r in rates] == [(dt.date(2021, 2, 7), 1.0)]
