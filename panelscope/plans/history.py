@@ -34,15 +34,24 @@ def anchor_weeks(weekly: DataFrame) -> DataFrame:
     return weekly.where(F.col(ms.WEEK).isNotNull()).select(F.col(ms.WEEK).alias(ANCHOR)).distinct()
 
 
-def anchored_slice(weekly: DataFrame, anchors: DataFrame) -> DataFrame:
+def anchored_slice(weekly: DataFrame, anchors: DataFrame, bounded: bool = True) -> DataFrame:
     """Weekly provider-city rows paired with every anchor whose long window holds them.
 
     The rows are the report's window slice (own sums and collapsed market
     totals per week and provider-city group) over the whole history, each with
     ``anchor_week`` and its age from it (0..28 days); rows dated after an
-    anchor never pair with it. The result is checkpointed once and feeds every
-    branch of the report.
+    anchor never pair with it. With ``bounded`` (a given chunk of anchors),
+    only weeks between the first anchor minus 28 days and the last anchor are
+    read, a runtime partition filter on a week-partitioned table, so a chunk
+    reads only its own weeks.
+    The result is checkpointed once and feeds every branch of the report.
     """
+    if bounded:
+        first = anchors.agg(F.min(ANCHOR)).scalar()
+        last = anchors.agg(F.max(ANCHOR)).scalar()
+        weekly = weekly.where(
+            (F.col(ms.WEEK) >= F.date_sub(first, ms.LONG_WINDOW_DAYS)) & (F.col(ms.WEEK) <= last)
+        )
     base = weekly.select(ms.WEEK, *ms.PROVIDER_CITY_KEYS, *ms.chosen_measures(weekly))
     per_week = base.groupBy(ms.WEEK, *ms.PROVIDER_CITY_KEYS).agg(
         *[F.sum(m).alias(m) for m in ms.OWN_MEASURES],
@@ -59,8 +68,7 @@ def city_share_history(weekly: DataFrame, anchors: DataFrame | None = None) -> D
     ``anchors`` (one ``anchor_week`` date column) restricts the backfill to
     those weeks; by default every distinct week of ``weekly`` is an anchor.
     """
-    anchors = anchor_weeks(weekly) if anchors is None else anchors
-    rows = anchored_slice(weekly, anchors)
+    rows = anchored_slice(weekly, anchor_weeks(weekly) if anchors is None else anchors, anchors is not None)
     return ms.city_share_from(rows, ms.market_by_week(rows, [ANCHOR, ms.WEEK, ms.AGE]), _SCOPE)
 
 
@@ -68,8 +76,7 @@ def provider_share_history(
     weekly: DataFrame, roster: DataFrame, anchors: DataFrame | None = None
 ) -> DataFrame:
     """The provider share report for every anchor week, against the current roster."""
-    anchors = anchor_weeks(weekly) if anchors is None else anchors
-    rows = anchored_slice(weekly, anchors)
+    rows = anchored_slice(weekly, anchor_weeks(weekly) if anchors is None else anchors, anchors is not None)
     return ms.provider_share_from(
         rows, ms.market_by_week(rows, [ANCHOR, ms.WEEK, ms.AGE]), roster, _SCOPE
     )
