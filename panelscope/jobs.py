@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelscope.plans import history, provider_loads, market_share as ms, weekly_ops as wo
+from panelscope.sources import sinks
 from panelscope.sources.tables import read_table
 
 
@@ -177,3 +178,56 @@ def provider_weekly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 def city_market_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Herfindahl concentration and top share of each city market over the long window."""
     return ms.city_market_concentration(_weekly(spark, base_dir))
+
+
+# ---------------------------------------------------------------------------
+# Writers: run a job and store its result the way its table is kept.
+# ---------------------------------------------------------------------------
+
+
+def write_city_share(spark: SparkSession, base_dir: str, out: str) -> None:
+    """Replace the city share report table at ``out``; a rerun writes the same table."""
+    sinks.write_snapshot(report_city_share(spark, base_dir), out)
+
+
+def write_provider_share(spark: SparkSession, base_dir: str, out: str) -> None:
+    """Replace the provider share report table at ``out``."""
+    sinks.write_snapshot(report_provider_share(spark, base_dir), out)
+
+
+def write_weekly_ops(spark: SparkSession, base_dir: str, out: str, since: str = wo.DEFAULT_SINCE) -> None:
+    """Merge the scorecard into the table at ``out`` by reporting week."""
+    sinks.merge_rows(report_weekly_ops(spark, base_dir, since), out, [wo.WEEK])
+
+
+def land_schedule_views(spark: SparkSession, base_dir: str, out: str) -> None:
+    """Land views once each into ``out``, partitioned by their event week.
+
+    Views already landed (by id) are skipped, so a rerun or a restart after a
+    stop adds no duplicates, and late views go to their event week.
+    """
+    landed = wo.landed_views(read_table(spark, base_dir, "schedule_views"))
+    sinks.append_new_keys(landed, out, ["view_id"], [wo.WEEK])
+
+
+def merge_provider_load(spark: SparkSession, base_dir: str, out: str) -> None:
+    """Merge the ``provider_weekly`` load in ``base_dir`` into the kept table at ``out``."""
+    provider_loads.merge_load(spark, _weekly(spark, base_dir), out)
+
+
+def backfill_city_share_history(spark: SparkSession, base_dir: str, out: str) -> int:
+    """Write every weekly city share snapshot to ``out``, resuming where a stopped run was."""
+    weekly = _weekly(spark, base_dir)
+    return history.write_history(
+        lambda anchors: history.city_share_history(weekly, anchors), history.anchor_weeks(weekly), out
+    )
+
+
+def backfill_provider_share_history(spark: SparkSession, base_dir: str, out: str) -> int:
+    """Write every weekly provider share snapshot to ``out``, resuming where a stopped run was."""
+    weekly, roster = _weekly(spark, base_dir), _roster(spark, base_dir)
+    return history.write_history(
+        lambda anchors: history.provider_share_history(weekly, roster, anchors),
+        history.anchor_weeks(weekly),
+        out,
+    )
