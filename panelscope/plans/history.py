@@ -59,7 +59,8 @@ def anchored_slice(weekly: DataFrame, anchors: DataFrame, bounded: bool = True)
         F.max(ms.INITIAL).alias(ms.INITIAL),
     )
     paired = attach_anchors(per_week, ms.WEEK, anchors.select(ANCHOR), ANCHOR, ms.LONG_WINDOW_DAYS)
-    return ms.materialize(paired.withColumn(ms.AGE, F.datediff(F.col(ANCHOR), F.col(ms.WEEK))))
+    aged = paired.withColumn(ms.AGE, F.datediff(F.col(ANCHOR), F.col(ms.WEEK)))
+    return ms.materialize(ms.colocated(aged, _SCOPE))
 
 
 def city_share_history(weekly: DataFrame, anchors: DataFrame | None = None) -> DataFrame:

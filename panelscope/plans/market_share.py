@@ -154,13 +154,26 @@ def window_slice(activity: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     every model of the reports can be computed from this slice instead of the
     raw rows.
     """
-    return long_window(activity).groupBy(*scope, WEEK, AGE, *PROVIDER_CITY_KEYS).agg(
+    return colocated(long_window(activity), scope).groupBy(*scope, WEEK, AGE, *PROVIDER_CITY_KEYS).agg(
         *[F.sum(m).alias(m) for m in OWN_MEASURES],
         F.max(BOOKED).alias(BOOKED),
         F.max(INITIAL).alias(INITIAL),
     )
 
 
+def colocated(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Hash-partition rows by scope, provider id, type and city.
+
+    Every later step of the reports groups or joins on a superset of these
+    keys (provider-city groups, the r28-to-r7 match on id, type and city), so
+    after this one shuffle they need no other, and the checkpointed slice
+    keeps the partitioning. Rows are about one per provider, city and week, so
+    map-side pre-aggregation would not shrink them; and a large provider is
+    spread over its cities rather than sent to one task.
+    """
+    return rows.repartition(*scope, DOC_ID, DTYPE, CITY)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it back, cutting lineage.
 
