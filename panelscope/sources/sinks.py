@@ -24,7 +24,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    return spark.sparkContext.getCheckpointDir()
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) only have the setting.
+        return None
 
 
 def write_snapshot(df: DataFrame, path: str) -> None:
@@ -83,7 +87,10 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         return configured
     local = tempfile.mkdtemp(prefix="panelscope-")
-    spark.sparkContext.setCheckpointDir(local)
+    try:
+        spark.sparkContext.setCheckpointDir(local)
+    except Exception:
+        spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 
