@@ -39,10 +39,13 @@ from panelscope.functions.columns import (
     typed_key,
 )
 from panelscope.operators.relational import (
+    age_from_anchor,
     attach_totals,
     join_matched,
     join_optional,
     latest_period,
+    project_columns,
+    switch_measures,
     trailing_window,
 )
 from panelscope.operators.tables import number_rows, running_count
@@ -112,13 +115,21 @@ def data_anchor_week(weekly: DataFrame) -> DataFrame:
     return latest_period(weekly, TABLE_MAX)
 
 
+def _measure_pairs() -> dict[str, tuple[str, str]]:
+    """Output measure -> (medication column, therapy column)."""
+    return {
+        name: (f"{stem}_medication{suffix}", f"{stem}_therapy{suffix}")
+        for name, (stem, suffix) in _MEASURE_SOURCES.items()
+    }
+
+
+def _is_medication() -> Column:
+    return F.col(DTYPE) == MEDICATION_TYPE
+
+
 def chosen_measures(weekly: DataFrame) -> list[Column]:
     """The six measures, from the medication family for pediatricians and therapy otherwise."""
-    is_medication = F.col(DTYPE) == MEDICATION_TYPE
-    return [
-        pick_family(is_medication, f"{stem}_medication{suffix}", f"{stem}_therapy{suffix}").alias(name)
-        for name, (stem, suffix) in _MEASURE_SOURCES.items()
-    ]
+    return [pick_family(_is_medication(), a, b).alias(name) for name, (a, b) in _measure_pairs().items()]
 
 
 def provider_activity(weekly: DataFrame, anchor: Column | None = None) -> DataFrame:
@@ -128,16 +139,10 @@ def provider_activity(weekly: DataFrame, anchor: Column | None = None) -> DataFr
     are kept; a NULL week or anchor gives a NULL age.
     """
     anchor = anchor_week(weekly) if anchor is None else anchor
-    return weekly.select(
-        WEEK,
-        TABLE_MAX,
-        F.datediff(anchor, F.col(WEEK)).alias(AGE),
-        USER,
-        DOC_ID,
-        DTYPE,
-        NAME,
-        CITY,
-        *chosen_measures(weekly),
+    chosen = switch_measures(weekly, _is_medication(), _measure_pairs())
+    aged = age_from_anchor(chosen, WEEK, anchor, AGE)
+    return project_columns(
+        aged, [WEEK, TABLE_MAX, AGE, USER, DOC_ID, DTYPE, NAME, CITY, *_MEASURE_SOURCES]
     )
 
 

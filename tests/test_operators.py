@@ -115,3 +115,25 @@ def test_row_level_helpers(spark):
     assert row.ts == dt.date(2021, 1, 10) and row.end == dt.date(2021, 1, 16) and row.week == dt.date(2021, 1, 10)
     hours = R.slots_to_hours(spark.createDataFrame([(16777217,)], "s long"), ["s"]).collect()[0]
     assert hours.s == 16777217 / 4
+
+
+def test_projection_switching_and_flags(spark):
+    df = spark.createDataFrame([("P", 1, 2, "2021-01-03"), (None, 3, 4, "2021-01-31")], "t string, a long, b long, d string")
+    df = R.normalize_dates(df, ["d"])
+    switched = R.switch_measures(df, F.col("t") == "P", {"m": ("a", "b")})
+    aged = R.age_from_anchor(switched, "d", F.lit(dt.date(2021, 1, 31)), "age")
+    flagged = R.flag_segments(aged, {"is_p": F.col("t") == "P"})
+    out = R.project_columns(flagged, {"value": "m", "days": "age", "flag": "is_p"}).collect()
+    assert [tuple(r) for r in out] == [(1, 28, True), (4, 0, None)]
+    assert R.trailing_window(aged, "age", 6).count() == 1
+    assert R.since_date(aged, "d", "2021-01-10").count() == 1
+
+
+def test_roster_joins_and_distinct_counts(spark):
+    roster = spark.createDataFrame([(1, "x"), (2, "y"), (3, None)], "id long, t string")
+    need = spark.createDataFrame([(1, "x", 10), (3, None, 30)], "id long, t string, r long")
+    opt = spark.createDataFrame([(1, "x", 5), (1, "x", 6)], "id long, t string, o long")
+    got = sorted(tuple(r) for r in R.active_roster(roster, opt, need, ["id", "t"]).collect())
+    assert got == [(1, "x", 10, 5), (1, "x", 10, 6)]
+    cities = spark.createDataFrame([("a", "X"), ("a", "X "), ("a", None), ("a", "X")], "k string, c string")
+    assert R.count_distinct_by(cities, ["k"], "c", "n").collect()[0].n == 2
