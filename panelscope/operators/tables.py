@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscope.functions.columns import week_bucket
+from panelscope.sources.sinks import checkpointed
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -54,11 +55,34 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name`` = 1..n within each ``partition``, ordered ascending, NULLs last.
 
-    For numbering within groups that are small by construction (a provider's
-    rows); every row stays.
+    Every row stays; NULL partition values are numbered together. A plain
+    window would send each group to one task, so a group holding a large share
+    of the rows would stall the job. Instead the rows are range-partitioned
+    on (partition, order) and checkpointed, which spreads a large group over
+    several physical partitions in order; rows are numbered within their
+    physical partition, and each group's count of rows in earlier physical
+    partitions (a table of one row per partition and group) is added. Rows
+    equal in every order column get consecutive numbers in some order.
     """
-    w = Window.partitionBy(*partition).orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return df.withColumn(name, F.row_number().over(w).cast("long"))
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*partition, *order]
+    ranged = checkpointed(
+        df.repartitionByRange(parts, *[F.col(c).asc_nulls_last() for c in keys])
+        .withColumn("_part", F.spark_partition_id())
+    )
+    local = Window.partitionBy("_part", *partition).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    counts = ranged.groupBy("_part", *partition).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*partition).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(
+        "_part", *partition, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")
+    )
+    left, right = numbered.alias("_l"), offsets.alias("_r")
+    joined = left.join(right, _null_safe_on(left, right, ["_part", *partition]), "inner")
+    return joined.select(
+        *[left[c] for c in df.columns], (left["_local"] + right["_offset"]).cast("long").alias(name)
+    )
 
 
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:

@@ -49,7 +49,7 @@ from panelscope.operators.relational import (
     trailing_window,
 )
 from panelscope.operators.tables import number_rows, running_count
-from panelscope.sources.sinks import work_dir
+from panelscope.sources.sinks import checkpointed
 
 WEEK = "reporting_week_ending"
 TABLE_MAX = "reporting_week_ending_table_max"
@@ -188,8 +188,7 @@ def materialize(df: DataFrame) -> DataFrame:
     the source table. A reliable checkpoint computes the slice once and also
     keeps a lost executor from forcing a rescan of the source.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def market_by_week(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -109,3 +109,9 @@ def merge_rows(df: DataFrame, path: str, keys: Sequence[str]) -> None:
         merged = kept.unionByName(df)
     work_dir(df.sparkSession)
     merged.checkpoint(eager=True).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder and read back, cutting lineage."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -137,3 +137,16 @@ def test_roster_joins_and_distinct_counts(spark):
     assert got == [(1, "x", 10, 5), (1, "x", 10, 6)]
     cities = spark.createDataFrame([("a", "X"), ("a", "X "), ("a", None), ("a", "X")], "k string, c string")
     assert R.count_distinct_by(cities, ["k"], "c", "n").collect()[0].n == 2
+
+
+@SLOW
+@given(st.lists(st.tuples(st.sampled_from([1, 2, None]), st.integers(0, 30)), max_size=60))
+def test_number_rows_with_a_hot_group_equals_sorting(spark, rows):
+    # Most rows share one group, as a dominant key would.
+    df = spark.createDataFrame(rows, "k long, v long")
+    got = sorted((tuple(r) for r in number_rows(df, ["k"], ["v"], "n").collect()), key=_order)
+    want = []
+    for k in {r[0] for r in rows}:
+        vals = sorted(v for kk, v in rows if kk == k)
+        want += [(k, v, i + 1) for i, v in enumerate(vals)]
+    assert got == sorted(want, key=_order)
