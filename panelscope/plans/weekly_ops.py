@@ -27,7 +27,7 @@ from panelscope.functions.columns import (
     week_ending,
 )
 from panelscope.operators.relational import count_breaches, shift_period, since_date
-from panelscope.operators.tables import align_on_spine, latest_per_key, newest_first, one_per_key
+from panelscope.operators.tables import align_on_spine, latest_per_key, newest_first
 
 WEEK = "reporting_week_ending"
 
@@ -126,9 +126,12 @@ def segment_condition(plan: str, booking_type: str) -> Column:
 def landed_views(views: DataFrame) -> DataFrame:
     """Schedule views once each, labelled with the week holding their event date.
 
-    Re-delivered copies share a ``view_id`` and are identical, so any one is kept.
+    Re-delivered copies share a ``view_id`` and are identical rows, so removing
+    repeated rows keeps one per view. Done as a distinct over whole rows, which
+    is a hash aggregate with map-side combining; picking one row per id would
+    need a sort-based aggregate over the wide text columns.
     """
-    return one_per_key(views, ["view_id"]).withColumn(WEEK, week_ending(VIEW_TIME))
+    return views.distinct().withColumn(WEEK, week_ending(VIEW_TIME))
 
 
 def wait_means() -> list[Column]:
