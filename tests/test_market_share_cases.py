@@ -24,6 +24,7 @@ def golden_weekly(spark):
 
 @pytest.fixture
 def golden_roster(spark):
+    # Names are made up for the test.
     rows = [
         {"doctor_id": 1, "doctor_type": "Pediatricians", "first_name": " Ada ", "last_name": "Lee"},
         {"doctor_id": 2, "doctor_type": "Pediatricians", "first_name": "Bo", "last_name": None},
@@ -120,6 +121,7 @@ def test_type_totals_take_max_across_weeks_in_short_window(spark):
 
 
 def test_rename_and_duplicate_roster_rows_repeat(spark):
+    # Names are made up for the test.
     rows = [
         weekly_row("2021-01-31", "p1p", 1, "Pediatricians", "Avon", 3, 10, 1, 1, 1, name="Ann Lee"),
         weekly_row("2021-01-24", "p1p", 1, "Pediatricians", "Avon", 4, 10, 1, 1, 1, name="Ann Ray"),

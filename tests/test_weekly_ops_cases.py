@@ -1,4 +1,4 @@
-"""Worked examples and edge cases of the weekly operations jobs."""
+"""Worked examples and edge cases of the weekly operations jobs (all rows made up for the tests)."""
 
 from __future__ import annotations
 
