@@ -231,3 +231,15 @@ def backfill_provider_share_history(spark: SparkSession, base_dir: str, out: str
         history.anchor_weeks(weekly),
         out,
     )
+
+
+def upsert_bookings_current(spark: SparkSession, base_dir: str, out: str) -> None:
+    """Upsert the bookings log in ``base_dir`` into the current-bookings table at ``out``.
+
+    A stored booking is replaced only by a row with a greater ``updated_at``;
+    applying rows already applied changes nothing. The table is partitioned by
+    start week, so only the weeks the rows touch are rewritten.
+    """
+    from panelscope.streaming.bookings import current_bookings_sink
+
+    current_bookings_sink(out, None)(read_table(spark, base_dir, "bookings"), 0)

@@ -36,3 +36,13 @@ def test_backfill_resumes(spark, data_dir):
     stored = spark.read.parquet(out)
     assert stored.count() == jobs.provider_share_snapshot_history(spark, base).count()
     assert again <= built
+
+
+def test_bookings_upsert_is_idempotent_and_newer_wins(spark, data_dir):
+    from panelscope.streaming.bookings import read_current
+
+    base = os.path.join(data_dir, "odd")
+    out = os.path.join(tempfile.mkdtemp(prefix="current-"), "current")
+    jobs.upsert_bookings_current(spark, base, out)
+    jobs.upsert_bookings_current(spark, base, out)
+    assert_same_rows(rows_of_spark(read_current(spark, out)), rows_of_spark(jobs.bookings_current(spark, base)))
