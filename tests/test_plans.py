@@ -34,3 +34,17 @@ def test_city_share_reads_provider_table_twice_at_most(spark, data_dir):
     plan = _plan(jobs.report_city_share(spark, os.path.join(data_dir, "sf0.001")))
     scans = plan.count("FileScan parquet")
     assert scans <= 3, plan
+
+
+def test_scorecard_reads_views_once(spark, data_dir):
+    from panelscope.plans import weekly_ops as wo
+    from panelscope.sources.tables import read_table
+
+    base = os.path.join(data_dir, "sf0.001")
+    tables = {t: read_table(spark, base, t) for t in
+              ("slot_capacity", "schedule_views", "bookings", "network_weekly", "subscribers_weekly")}
+    df = wo.report_weekly_ops(*tables.values())
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert final.count("ReadSchema: struct<schedule_viewed_event_date_utc") + final.count(
+        "FileScan parquet [schedule_viewed_event_date_utc") <= 2

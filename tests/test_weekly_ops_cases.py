@@ -184,3 +184,22 @@ def test_cutoff_tests_week_end_and_keeps_earlier_days(spark):
     ).collect()
     assert [r.reporting_week_ending for r in rows] == [D("2021-01-03")]
     assert rows[0].credit_rx_initial_avg_hrs_to_nxt_available == 30.0
+
+
+def test_scorecard_has_one_row_per_capacity_week_newest_first(spark, data_dir):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from panelscope.sources.tables import read_table
+
+    base = os.path.join(data_dir, "odd")
+    t = {n: read_table(spark, base, n) for n in
+         ("slot_capacity", "schedule_views", "bookings", "network_weekly", "subscribers_weekly")}
+    weeks = [r.reporting_week_ending for r in wo.report_weekly_ops(*t.values(), since="2021-06-01").collect()]
+    want = sorted(
+        {r[0] for r in t["slot_capacity"].where(F.col("reporting_week_ending") >= "2021-06-01")
+         .select("reporting_week_ending").collect()},
+        reverse=True,
+    )
+    assert weeks == want
