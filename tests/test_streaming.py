@@ -138,3 +138,43 @@ def test_booking_moved_to_another_week_leaves_no_stale_row(spark, run_dir):
     assert [(r.status, r.booking_start_date_utc.date()) for r in rows] == [("no-showed", dt.date(2021, 2, 2))]
     rates = sb.read_rates(spark, counts).collect()
     assert [(r.reporting_week_ending, r.dentist_no_show_rate) for r in rates] == [(dt.date(2021, 2, 7), 1.0)]
+
+
+def test_live_scorecard_equals_batch_after_restart(spark, data_dir, run_dir):
+    from panelscope.streaming import scorecard as sc
+
+    odd = os.path.join(data_dir, "odd")
+    landing = os.path.join(run_dir, "landing")
+    parts = {}
+    for name in ("schedule_views", "bookings"):
+        staged = os.path.join(run_dir, f"staged-{name}")
+        os.makedirs(staged)
+        parts[name] = _split(os.path.join(odd, f"{name}.parquet"), staged, 2)
+        os.makedirs(os.path.join(landing, f"{name}.parquet"))
+    batch = {n: read_table(spark, odd, n) for n in ("slot_capacity", "network_weekly", "subscribers_weekly")}
+    root = os.path.join(run_dir, "live")
+
+    def run():
+        queries, _ = sc.start_live_scorecard(
+            spark,
+            read_stream(spark, landing, "schedule_views"),
+            read_stream(spark, landing, "bookings"),
+            batch["slot_capacity"], batch["network_weekly"], batch["subscribers_weekly"],
+            root, since="2020-06-01", available_now=True,
+        )
+        for q in queries:
+            q.awaitTermination()
+
+    for name in parts:
+        _arrive(parts[name][:1], os.path.join(landing, f"{name}.parquet"))
+    run()
+    for name in parts:
+        _arrive(parts[name][1:], os.path.join(landing, f"{name}.parquet"))
+    run()
+    got = sc.read_scorecard(spark, root)
+    want = wo.report_weekly_ops(
+        batch["slot_capacity"], read_table(spark, odd, "schedule_views"), read_table(spark, odd, "bookings"),
+        batch["network_weekly"], batch["subscribers_weekly"], since="2020-06-01",
+    )
+    assert got.columns == want.columns
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want), ordered=True)
