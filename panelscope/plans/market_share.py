@@ -115,7 +115,7 @@ def data_anchor_week(weekly: DataFrame) -> DataFrame:
     return latest_period(weekly, TABLE_MAX)
 
 
-def _measure_pairs() -> dict[str, tuple[str, str]]:
+def measure_pairs() -> dict[str, tuple[str, str]]:
     """Output measure -> (medication column, therapy column)."""
     return {
         name: (f"{stem}_medication{suffix}", f"{stem}_therapy{suffix}")
@@ -129,7 +129,7 @@ def _is_medication() -> Column:
 
 def chosen_measures(weekly: DataFrame) -> list[Column]:
     """The six measures, from the medication family for pediatricians and therapy otherwise."""
-    return [pick_family(_is_medication(), a, b).alias(name) for name, (a, b) in _measure_pairs().items()]
+    return [pick_family(_is_medication(), a, b).alias(name) for name, (a, b) in measure_pairs().items()]
 
 
 def provider_activity(weekly: DataFrame, anchor: Column | None = None) -> DataFrame:
@@ -139,7 +139,7 @@ def provider_activity(weekly: DataFrame, anchor: Column | None = None) -> DataFr
     are kept; a NULL week or anchor gives a NULL age.
     """
     anchor = anchor_week(weekly) if anchor is None else anchor
-    chosen = switch_measures(weekly, _is_medication(), _measure_pairs())
+    chosen = switch_measures(weekly, _is_medication(), measure_pairs())
     aged = age_from_anchor(chosen, WEEK, anchor, AGE)
     return project_columns(
         aged, [WEEK, TABLE_MAX, AGE, USER, DOC_ID, DTYPE, NAME, CITY, *_MEASURE_SOURCES]
