@@ -60,7 +60,7 @@ def anchored_slice(weekly: DataFrame, anchors: DataFrame, bounded: bool = True)
     )
     paired = attach_anchors(per_week, ms.WEEK, anchors.select(ANCHOR), ANCHOR, ms.LONG_WINDOW_DAYS)
     aged = paired.withColumn(ms.AGE, F.datediff(F.col(ANCHOR), F.col(ms.WEEK)))
-    return ms.materialize(ms.colocated(aged, _SCOPE))
+    return ms.materialize(aged)
 
 
 def city_share_history(weekly: DataFrame, anchors: DataFrame | None = None) -> DataFrame:

@@ -159,34 +159,22 @@ def window_slice(activity: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     every model of the reports can be computed from this slice instead of the
     raw rows.
     """
-    return colocated(long_window(activity), scope).groupBy(*scope, WEEK, AGE, *PROVIDER_CITY_KEYS).agg(
+    return long_window(activity).groupBy(*scope, WEEK, AGE, *PROVIDER_CITY_KEYS).agg(
         *[F.sum(m).alias(m) for m in OWN_MEASURES],
         F.max(BOOKED).alias(BOOKED),
         F.max(INITIAL).alias(INITIAL),
     )
 
 
-def colocated(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Hash-partition rows by scope, provider id, type and city.
-
-    Every later step of the reports groups or joins on a superset of these
-    keys (provider-city groups, the r28-to-r7 match on id, type and city), so
-    after this one shuffle they need no other, and the checkpointed slice
-    keeps the partitioning. Rows are about one per provider, city and week, so
-    map-side pre-aggregation would not shrink them; and a large provider is
-    spread over its cities rather than sent to one task.
-    """
-    return rows.repartition(*scope, DOC_ID, DTYPE, CITY)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it back, cutting lineage.
 
-    The reports use their window slice in several branches (own volumes, the
-    short-window match, market totals, running counts). Catalyst prunes each
-    branch's aggregate differently, so without this every branch would rescan
-    the source table. A reliable checkpoint computes the slice once and also
-    keeps a lost executor from forcing a rescan of the source.
+    The reports use their window slice, and their own-volume aggregate, in
+    several branches (the long window rows, the short-window match, market
+    totals, running counts). Catalyst prunes each branch's aggregate
+    differently, so without this every branch would recompute it from the
+    source. A reliable checkpoint computes each once and also keeps a lost
+    executor from forcing a rescan of the source.
     """
     return checkpointed(df)
 
@@ -473,7 +461,7 @@ def city_share_from(
     window repeats them); market totals attach only to markets present in both
     windows.
     """
-    both = provider_city_both(provider_rows, scope)
+    both = materialize(provider_city_both(provider_rows, scope))
     long = both.select(*scope, *PROVIDER_CITY_KEYS, *[f"r28_{m}" for m in OWN_MEASURES])
     short = both.where(F.col(_SHORT_ROWS) > 0).select(
         *scope, DOC_ID, DTYPE, CITY, *[f"r7_{m}" for m in OWN_MEASURES]
@@ -560,7 +548,7 @@ def provider_share_from(
     with equal id and type; roster rows with no r28 activity drop. Market totals
     are per type and include providers missing from the roster.
     """
-    providers = provider_both(provider_city_both(provider_rows, scope), scope)
+    providers = materialize(provider_both(provider_city_both(provider_rows, scope), scope))
     r28_cols = ["r28_reporting_citys_count_p", *[f"r28_{m}" for m in OWN_MEASURES]]
     r7_cols = ["r7_reporting_citys_count_p", *[f"r7_{m}" for m in OWN_MEASURES]]
     long = providers.select(*scope, DOC_ID, DTYPE, *r28_cols)
