@@ -28,6 +28,7 @@ from panelscope.functions.columns import (
 )
 from panelscope.operators.relational import count_breaches, shift_period, since_date
 from panelscope.operators.tables import align_on_spine, latest_per_key, newest_first
+from panelscope.sources.sinks import checkpointed
 
 WEEK = "reporting_week_ending"
 
@@ -247,8 +248,13 @@ def weekly_wait_breaches(views: DataFrame) -> DataFrame:
 
 
 def wait_and_breaches(views: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Weekly means and breach counts from the same per-state sums (one scan, one de-duplication)."""
-    sums = view_segment_sums(views)
+    """Weekly means and breach counts from the same per-state sums (one scan, one de-duplication).
+
+    The sums (one row per week and state) are checkpointed: the two branches
+    prune them differently, so otherwise each would rescan and de-duplicate
+    the views.
+    """
+    sums = checkpointed(view_segment_sums(views))
     return weekly_means(sums), wait_breaches(state_means(sums))
 
 
