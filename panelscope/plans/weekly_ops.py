@@ -121,6 +121,7 @@ def weekly_capacity(slots: DataFrame, slots_per_hour: int = SLOTS_PER_HOUR) -> D
 
 
 def segment_condition(plan: str, booking_type: str) -> Column:
+    """Views of one wait segment: plan and booking type equal as spelled."""
     return (F.col("subscriber_plan_type_1") == plan) & (F.col("booking_type") == booking_type)
 
 
