@@ -48,3 +48,25 @@ def test_scorecard_reads_views_once(spark, data_dir):
     final = df._jdf.queryExecution().executedPlan().toString()
     assert final.count("ReadSchema: struct<schedule_viewed_event_date_utc") + final.count(
         "FileScan parquet [schedule_viewed_event_date_utc") <= 2
+
+
+def test_anchor_prunes_week_partitions_of_the_kept_table(spark, data_dir):
+    import tempfile
+
+    from panelscope.plans import market_share as ms
+    from panelscope.plans import provider_loads
+    from panelscope.sources.tables import read_table
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    base = os.path.join(data_dir, "odd")
+    kept_dir = tempfile.mkdtemp(prefix="kept-")
+    weekly = read_table(spark, base, "provider_weekly")
+    provider_loads.merge_load(spark, weekly, os.path.join(kept_dir, "provider_weekly.parquet"))
+    kept = read_table(spark, kept_dir, "provider_weekly")
+    plan = ms.window_slice(ms.provider_activity(kept))._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "doctor_user_id" in line][0]
+    assert "PartitionFilters: [isnotnull(reporting_week_ending" in scan and "datediff(" in scan
+    assert_same_rows(
+        rows_of_spark(ms.report_city_share(kept)),
+        rows_of_spark(ms.report_city_share(provider_loads.provider_weekly_upsert(weekly))),
+    )
