@@ -46,3 +46,11 @@ def test_bookings_upsert_is_idempotent_and_newer_wins(spark, data_dir):
     jobs.upsert_bookings_current(spark, base, out)
     jobs.upsert_bookings_current(spark, base, out)
     assert_same_rows(rows_of_spark(read_current(spark, out)), rows_of_spark(jobs.bookings_current(spark, base)))
+
+
+def test_command_line_runs_a_writer(spark, data_dir):
+    from panelscope.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "provider_share")
+    main(["write_provider_share", os.path.join(data_dir, "sf0.001"), out])
+    assert spark.read.parquet(out).count() == jobs.report_provider_share(spark, os.path.join(data_dir, "sf0.001")).count()
