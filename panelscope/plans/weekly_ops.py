@@ -248,6 +248,17 @@ def weekly_wait_breaches(views: DataFrame) -> DataFrame:
     return wait_breaches(weekly_state_wait(views))
 
 
+def recent_views(views: DataFrame, since: str | dt.date = DEFAULT_SINCE) -> DataFrame:
+    """Views whose date can fall in a week ending on or after ``since``.
+
+    A week ending on or after ``since`` starts at most six days before it, so
+    the bound ``time >= since - 6 days`` is exact; it is written on the raw
+    event time so that it reaches the Parquet scan.
+    """
+    lower = F.date_sub(_since_date(since), 6).cast("timestamp_ntz")
+    return views.where(F.col(VIEW_TIME) >= lower)
+
+
 def wait_and_breaches(views: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Weekly means and breach counts from the same per-state sums (one scan, one de-duplication).
 
@@ -490,8 +501,7 @@ def report_weekly_ops(
     """
     start = _since_date(since)
     lower = F.date_sub(start, 6)
-    recent_views = views.where(F.col(VIEW_TIME) >= lower.cast("timestamp_ntz"))
-    wait, breaches = wait_and_breaches(recent_views)
+    wait, breaches = wait_and_breaches(recent_views(views, since))
     return scorecard_from(
         weekly_capacity(slots.where(F.col(WEEK) >= start)),
         wait,

@@ -24,10 +24,17 @@ def test_no_python_or_cartesian_nodes(spark, data_dir, name):
 
 
 def test_scorecard_scans_are_pruned_and_bounded(spark, data_dir):
-    plan = _plan(jobs.report_weekly_ops(spark, os.path.join(data_dir, "sf0.001")))
+    from panelscope.plans import weekly_ops as wo
+    from panelscope.sources.tables import read_table
+
+    base = os.path.join(data_dir, "sf0.001")
+    plan = _plan(jobs.report_weekly_ops(spark, base))
     assert "client_info" not in plan
-    assert "GreaterThanOrEqual(schedule_viewed_event_date_utc" in plan
     assert "GreaterThanOrEqual(reporting_week_ending,2021-01-01)" in plan
+    # The views are scanned in the checkpointed per-state sums; that scan is bounded too.
+    views_plan = _plan(wo.view_segment_sums(wo.recent_views(read_table(spark, base, "schedule_views"))))
+    assert "client_info" not in views_plan
+    assert "GreaterThanOrEqual(schedule_viewed_event_date_utc" in views_plan
 
 
 def test_city_share_reads_provider_table_twice_at_most(spark, data_dir):
