@@ -17,6 +17,7 @@ import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -36,10 +37,23 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def clustered(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Range-partition rows by the table's partition columns before a partitioned write.
+
+    Without it every task writes one file per partition value it holds (tasks
+    x values small files). Ranges of partition values give each task a few
+    values instead; a row hash as the second range key still splits a value
+    holding many rows over several tasks, and being deterministic it routes
+    rows the same way when a task is retried.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(parts, *partition_cols, F.xxhash64(*df.columns))
+
+
 def merge_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for, keeping the others."""
     (
-        df.write.mode("overwrite")
+        clustered(df, partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -73,7 +87,7 @@ def append_new_keys(
     if existing is not None:
         on = list(dict.fromkeys([*partition_cols, *key]))
         rows = df.join(existing.select(*on), on=on, how="left_anti")
-    rows.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    clustered(rows, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:
