@@ -82,7 +82,8 @@ def start_live_scorecard(
     """Start the streams behind the live scorecard kept under ``root``.
 
     Returns the running queries and a function that rebuilds the scorecard
-    table (also called after every micro-batch).
+    table. A continuous run calls it after every micro-batch; with
+    ``available_now`` the caller calls it once the streams have stopped.
     """
     paths = LivePaths(root)
     start = F.lit(since).cast("date")
@@ -98,6 +99,10 @@ def start_live_scorecard(
             card = build_scorecard(spark, paths, capacity, net, members, since)
             merge_rows(card, paths.table("scorecard"), [wo.WEEK])
 
+    # A catch-up run (available-now trigger) rebuilds once, when the caller
+    # calls the returned function after the streams stop; a continuous run
+    # rebuilds after every micro-batch.
+    after = None if available_now else refresh
     queries = [
         sv.start_wait_tables(
             views,
@@ -106,11 +111,11 @@ def start_live_scorecard(
             breaches_path=paths.table("breaches"),
             wait_path=paths.table("wait"),
             available_now=available_now,
-            after=refresh,
+            after=after,
         ),
         sb.start_current_bookings(
             bookings, paths.table("current"), paths.progress("bookings"), paths.table("counts"),
-            available_now=available_now, after=refresh,
+            available_now=available_now, after=after,
         ),
     ]
     return queries, refresh

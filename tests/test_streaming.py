@@ -155,7 +155,7 @@ def test_live_scorecard_equals_batch_after_restart(spark, data_dir, run_dir):
     root = os.path.join(run_dir, "live")
 
     def run():
-        queries, _ = sc.start_live_scorecard(
+        queries, refresh = sc.start_live_scorecard(
             spark,
             read_stream(spark, landing, "schedule_views"),
             read_stream(spark, landing, "bookings"),
@@ -164,6 +164,7 @@ def test_live_scorecard_equals_batch_after_restart(spark, data_dir, run_dir):
         )
         for q in queries:
             q.awaitTermination()
+        refresh()
 
     for name in parts:
         _arrive(parts[name][:1], os.path.join(landing, f"{name}.parquet"))
