@@ -85,13 +85,14 @@ def _telling(doc: np.ndarray, feature: np.ndarray, toxic: np.ndarray, prior: flo
 def fit(texts: list[str], toxic: np.ndarray, prior: float, steps: int = 150, rate: float = 0.1,
         sparsity: float = 2e-3) -> Model:
     """A classifier from toxic texts (``toxic`` true) and unlabelled ones, by the non-negative risk."""
-    seen: dict[str, list[int]] = {}
+    seen: dict[str, bytes] = {}
     rows = []
     for text in texts:
         words = set((text or "").split())
         for word in words.difference(seen):
-            seen[word] = word_features(word)
-        rows.append(np.fromiter((f for w in words for f in seen[w]), np.int32))
+            seen[word] = np.array(word_features(word), np.int32).tobytes()
+        rows.append(np.frombuffer(b"".join(map(seen.__getitem__, words)), np.int32))
+    del seen
     doc = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     feature = np.concatenate([*rows, np.zeros(0, np.int32)])
     useful = _telling(doc, feature, toxic, prior)
@@ -118,7 +119,7 @@ def fit(texts: list[str], toxic: np.ndarray, prior: float, steps: int = 150, rat
 def train(
     docs: DataFrame,
     labels: DataFrame,
-    max_toxic: int = 20_000,
+    max_toxic: int = 8_000,
     unlabelled_per_toxic: float = 6.0,
     per_classifier: int = 1_000,
 ) -> Model:
