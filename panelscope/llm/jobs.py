@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscope.llm import exact_dedup, mixing, packing, secret_scan, simhash, topk, toxicity, url_filter, warc
+from panelscope.llm import exact_dedup, mixing, packing, repeats, secret_scan, simhash, topk, toxicity, url_filter, warc
 from panelscope.sources.sinks import work_dir
 
 
@@ -105,3 +105,12 @@ def warc_captures(spark: SparkSession, folder: str) -> DataFrame:
         F.col("response.http_length").alias("payload_bytes"), F.col("response.digest").alias("payload_digest"),
         F.col("response.type").alias("record_type"),
         number(F.col("response.refers_to"), r":(-?\d+)>$").alias("refers_to"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes or more that occur earlier."""
+    left = repeats.without_repeats(_table(spark, folder, "documents"), least=100)
+    lengths = F.transform("removed", lambda s: s["end"] - s["start"])
+    return left.select(
+        "doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from panelscope.llm.text import checkpointed, single_spaced, whole_text, word_count
 
 #: Rows of one piece of a source's order, on average.
-PIECE_ROWS = 20_000
+PIECE_ROWS = 2_000
 
 
 def _running(rows: DataFrame, source: str, order: Column, value: Column, name: str, pieces: int) -> DataFrame:
