@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelscope.plans import history, provider_loads, market_share as ms, weekly_ops as wo
 from panelscope.sources import sinks
 from panelscope.sources.tables import read_table
-from panelscope.streaming.bookings import current_bookings_sink
+from panelscope.streaming.bookings import merge_batch, next_batch
 
 
 def _weekly(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,8 +172,18 @@ def report_weekly_ops(spark: SparkSession, base_dir: str, since: str = wo.DEFAUL
 
 
 def provider_weekly_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``provider_weekly`` kept as one row per week, provider and city, newest load winning."""
-    return provider_loads.provider_weekly_upsert(_weekly(spark, base_dir))
+    """All weekly loads merged into one row per week, provider and city, newest load winning."""
+    return provider_loads.provider_weekly_upsert(read_table(spark, base_dir, "provider_weekly_loads"))
+
+
+def provider_weekly_load_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every figure that a weekly load restated, with its old and new value."""
+    return provider_loads.provider_weekly_load_history(read_table(spark, base_dir, "provider_weekly_loads"))
+
+
+def weekly_wait_by_provider(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly mean hours to the next free slot per provider, overall and by segment."""
+    return wo.weekly_wait_by_provider(read_table(spark, base_dir, "schedule_views"))
 
 
 def city_market_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,8 +222,8 @@ def land_schedule_views(spark: SparkSession, base_dir: str, out: str) -> None:
 
 
 def merge_provider_load(spark: SparkSession, base_dir: str, out: str) -> None:
-    """Merge the ``provider_weekly`` load in ``base_dir`` into the kept table at ``out``."""
-    provider_loads.merge_load(spark, _weekly(spark, base_dir), out)
+    """Merge the loads in ``base_dir`` into the kept provider table at ``out``."""
+    provider_loads.merge_load(spark, read_table(spark, base_dir, "provider_weekly_loads"), out)
 
 
 def backfill_city_share_history(spark: SparkSession, base_dir: str, out: str) -> int:
@@ -241,4 +251,4 @@ def upsert_bookings_current(spark: SparkSession, base_dir: str, out: str) -> Non
     applying rows already applied changes nothing. The table is partitioned by
     start week, so only the weeks the rows touch are rewritten.
     """
-    current_bookings_sink(out, None)(read_table(spark, base_dir, "bookings"), 0)
+    merge_batch(read_table(spark, base_dir, "bookings"), out, next_batch(spark, out))

@@ -581,22 +581,26 @@ def report_provider_share(weekly: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def city_market_concentration(weekly: DataFrame) -> DataFrame:
-    """Concentration of each city market over the long window, from the city share report.
+    """Concentration of each city market over the long window.
 
-    Per (doctor type, city): the number of report rows, the market's r28
-    booked total, the Herfindahl index of the providers' booked shares (sum of
-    squared shares; NULL when the market total is 0, where shares are not
-    defined), the largest booked share and the Herfindahl index of the offered
-    shares (NULL when they are undefined).
+    Per (doctor type, city): the providers active there, a renamed one counted
+    once; the market's booked total; the Herfindahl index of their shares of
+    booked appointments and the largest of these shares; and the index of their
+    shares of offered ones. Shares are of the market's total, and NULL where
+    that is 0 or missing.
     """
-    report = report_city_share(weekly)
-    share = F.col("r28_net_booked_appointments_share")
-    offer = F.col("r28_net_offers_from_total_offers_share")
-    market = F.max("r28_net_booked_appointments")
-    return report.groupBy(DTYPE, CITY).agg(
-        F.count(F.lit(1)).alias("provider_rows"),
-        market.alias("r28_net_booked_appointments"),
-        F.when(market != 0, F.sum(share * share)).alias("r28_booked_share_hhi"),
-        F.max(share).alias("r28_top_booked_share"),
-        F.sum(offer * offer).alias("r28_offer_share_hhi"),
+    rows = long_window(provider_activity(weekly))
+    own = provider_city_both(rows).groupBy(DTYPE, CITY, DOC_ID).agg(
+        F.sum(f"r28_{BOOKED}_p").alias("booked"), F.sum(f"r28_{OFFERED}_p").alias("offered"))
+    markets = city_totals_both(market_by_week(rows, [WEEK, AGE])).select(
+        F.col(DTYPE).alias("_type"), F.col(CITY).alias("_city"), f"r28_{BOOKED}", f"r28_{OFFERED}")
+    same = F.col(DTYPE).eqNullSafe(F.col("_type")) & F.col(CITY).eqNullSafe(F.col("_city"))
+    part = lambda own_column, total: F.try_divide(F.coalesce(own_column, F.lit(0)), F.nullif(total, F.lit(0)))
+    booked, offered = part("booked", f"r28_{BOOKED}"), part("offered", f"r28_{OFFERED}")
+    return own.join(markets, same).groupBy(DTYPE, CITY).agg(
+        F.count(F.lit(1)).alias("providers"),
+        F.first(f"r28_{BOOKED}").alias("r28_net_booked_appointments"),
+        F.sum(booked * booked).alias("r28_booked_share_hhi"),
+        F.max(booked).alias("r28_top_booked_share"),
+        F.sum(offered * offered).alias("r28_offer_share_hhi"),
     )

@@ -229,6 +229,18 @@ def weekly_wait(views: DataFrame) -> DataFrame:
     return weekly_means(view_segment_sums(views))
 
 
+def weekly_wait_by_provider(views: DataFrame) -> DataFrame:
+    """Weekly mean hours to the next free slot per provider, over all views and per segment.
+
+    Copies of a view are dropped by its id, so a provider with many views is
+    spread over all tasks, and its means are combined before they are shuffled.
+    """
+    keys = ["doctor_id", "doctor_type"]
+    once = views.select("view_id", VIEW_TIME, *keys, "subscriber_plan_type_1", "booking_type", WAIT_HOURS).dropDuplicates(["view_id"])
+    return once.withColumn(WEEK, week_ending(VIEW_TIME)).groupBy(WEEK, *keys).agg(
+        F.avg(WAIT_HOURS).alias("avg_hrs_to_nxt_available"), *wait_means())
+
+
 def weekly_state_wait(views: DataFrame) -> DataFrame:
     """The four weekly mean waits per booking state (NULL state is a group)."""
     return state_means(view_segment_sums(views))

@@ -201,3 +201,18 @@ ORDER BY a.reporting_week_ending DESC
 
 
 REPORT_WEEKLY_OPS_SQL = weekly_ops_report_sql()
+
+WEEKLY_WAIT_BY_PROVIDER_SQL = """
+WITH once AS (
+  SELECT DISTINCT view_id, doctor_id, doctor_type, subscriber_plan_type_1 AS plan, booking_type AS kind,
+         hours_from_schedule_viewed_to_next_available AS hours,
+         CAST(date_trunc('week', schedule_viewed_event_date_utc) AS DATE) + 6 AS reporting_week_ending
+  FROM schedule_views
+)
+SELECT reporting_week_ending, doctor_id, doctor_type, avg(hours) AS avg_hrs_to_nxt_available,
+  avg(hours) FILTER (plan = 'Credit' AND kind = 'Initial dental') AS credit_rx_initial_avg_hrs_to_nxt_available,
+  avg(hours) FILTER (plan = 'Credit' AND kind = 'Initial surgery') AS credit_surgery_initial_avg_hrs_to_nxt_available,
+  avg(hours) FILTER (plan = 'Employer' AND kind = 'Initial dental') AS employer_rx_initial_avg_hrs_to_nxt_available,
+  avg(hours) FILTER (plan = 'Employer' AND kind = 'Initial surgery') AS employer_surgery_initial_avg_hrs_to_nxt_available
+FROM once GROUP BY ALL
+"""

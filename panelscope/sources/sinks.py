@@ -13,6 +13,7 @@ that rerunning a stopped job converges on the same table:
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections.abc import Sequence
 
@@ -95,11 +96,14 @@ def work_dir(spark: SparkSession) -> str:
 
     On a cluster this must be a shared folder set by the cluster. Only when the
     session names none (a local run) is a local scratch folder created and
-    registered as the checkpoint directory.
+    registered as the checkpoint directory. A cluster session without the
+    setting is an error, since its executors couldn't share such a folder.
     """
     configured = checkpoint_dir(spark)
     if configured:
         return configured
+    if not re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master", "")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="panelscope-")
     try:
         spark.sparkContext.setCheckpointDir(local)

@@ -48,6 +48,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("reporting_city", _S),
         *[(m, _L) for m in _MEASURES],
     ),
+    # One row per delivered line of a weekly load of provider_weekly.
+    "provider_weekly_loads": _schema(
+        ("load_number", _L),
+        ("line_id", _L),
+        ("reporting_week_ending", _D),
+        ("reporting_week_ending_table_max", _D),
+        ("doctor_user_id", _S),
+        ("doctor_id", _L),
+        ("doctor_type", _S),
+        ("full_name", _S),
+        ("reporting_city", _S),
+        *[(m, _L) for m in _MEASURES],
+    ),
     # One row per listed provider.
     "provider_roster": _schema(
         ("doctor_id", _L),

@@ -1,32 +1,26 @@
 """Current bookings and weekly no-show rates, kept from the status-log stream.
 
-The current-bookings table is partitioned by the reporting week of each
-booking's start. Final status rows arrive within weeks of the start, so a
-micro-batch touches only recent week partitions, and only those are
-rewritten: each batch reduces its rows to the newest per booking, finds the
-partitions holding those bookings (their start week now, and any older
-partition an earlier version sits in, found by a scan of the stored
-``booking_id`` column only), merges stored and new rows with a newer-wins
-rule on ``updated_at`` and replaces exactly those partitions. An older row can
-never overwrite a newer one, and applying the same rows twice changes
-nothing. No watermark is involved, so a final row arriving weeks late still
-replaces its booking's earlier state.
-
-A week left without bookings (its last booking moved) is rewritten with a
-placeholder row whose booking id is NULL, since partition replacement does not
-clear partitions that receive no rows; readers skip placeholders.
-
-Because a week's partition holds all of that week's current bookings, the
-no-show counts of every rewritten week are recomputed from the merged rows in
-the same batch and merged into a small weekly counts table; a replayed batch
-rebuilds the same counts.
+The table of current bookings is stored by the reporting week of each booking's
+start. A micro-batch reduces its rows to the newest per booking and finds the
+weeks they touch: where they start now, and where an earlier version is stored
+(only the ids of other weeks are read for that). The touched weeks are merged,
+the newer ``updated_at`` winning, and written to a new folder named for the
+batch. A small list of weeks is written last. It says in which batch's folder
+each week lies now and holds the week's no-show counts, so the bookings and
+their rates change together.
+
+Stored files are never replaced. A batch that is run again after a stop starts
+from the weeks as they were before it, and gives the same result. No watermark
+is involved: a final row arriving weeks late still replaces its booking's
+earlier state. Batch numbers are those of one stream, so a stream that starts
+over with new progress needs a new table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,73 +33,76 @@ from panelscope.plans.weekly_ops import (
     booking_flags,
     no_show_counts,
     rates_from_counts,
+    weekly_no_show,
 )
-from panelscope.sources.sinks import merge_partitions, merge_rows, work_dir
+from panelscope.sources.sinks import checkpointed, clustered
+from panelscope.sources.tables import SCHEMAS
 from panelscope.streaming.tables import read_kept
 
 START_WEEK = "start_week"
+_BATCH = "batch"
 
 
-def merge_current(spark: SparkSession, batch: DataFrame, current_path: str) -> DataFrame:
-    """The full new contents of the week partitions ``batch`` touches, newest row per booking.
+def _weeks(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest entry of each stored week: the batch that wrote it and its no-show counts."""
+    listed = read_kept(spark, f"{path}/weeks", [WEEK, *NO_SHOW_COUNTS, _BATCH], [WEEK])
+    if listed is None:
+        return None
+    if before is not None:
+        listed = listed.where(F.col(_BATCH) < before)
+    return latest_per_key(listed, WEEK, _BATCH)
+
 
-    Checkpointed, since it reads the partitions it will replace.
-    """
-    incoming = latest_per_key(batch.select(*BOOKING_COLUMNS), "booking_id", "updated_at")
-    incoming = incoming.withColumn(START_WEEK, week_ending("booking_start_date_utc"))
-    stored = read_kept(spark, current_path, [*BOOKING_COLUMNS, START_WEEK], [START_WEEK])
-    rows = incoming
-    touched = None
+def _stored(spark: SparkSession, path: str, weeks: Sequence[Row]) -> DataFrame | None:
+    """The stored bookings of ``weeks``, with their start week; None if there are none."""
+    folders = [f"{path}/rows/{_BATCH}={w[_BATCH]}/{START_WEEK}={w[WEEK]}" for w in weeks if w["all_bookings"]]
+    if not folders:
+        return None
+    rows = spark.read.option("basePath", f"{path}/rows").parquet(*folders)
+    return rows.select(*BOOKING_COLUMNS, F.col(START_WEEK).cast("date").alias(START_WEEK))
+
+
+def merge_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Merge status rows into the table at ``path`` as batch ``batch_id``."""
+    spark = batch.sparkSession
+    incoming = checkpointed(latest_per_key(batch.select(*BOOKING_COLUMNS), "booking_id", "updated_at")
+                            .withColumn(START_WEEK, week_ending("booking_start_date_utc")))
+    before = _weeks(spark, path, batch_id)
+    # One row per calendar week.
+    weeks = [] if before is None else before.collect()
+    touched = {row[0] for row in incoming.select(START_WEEK).distinct().collect()}
+    stored = _stored(spark, path, weeks)
     if stored is not None:
-        stored = stored.where(F.col("booking_id").isNotNull())
-        earlier = stored.select("booking_id", START_WEEK).join(
-            incoming.select("booking_id"), on="booking_id", how="left_semi"
-        )
-        touched = earlier.select(START_WEEK).unionByName(incoming.select(START_WEEK)).distinct()
-        rows = stored.join(touched, on=START_WEEK, how="left_semi").unionByName(incoming)
+        earlier = stored.join(incoming.select("booking_id"), "booking_id", "left_semi")
+        touched |= {row[0] for row in earlier.select(START_WEEK).distinct().collect()}
+    rows, kept = incoming, _stored(spark, path, [w for w in weeks if w[WEEK] in touched])
+    if kept is not None:
+        rows = kept.unionByName(incoming)
     merged = latest_per_key(rows, "booking_id", "updated_at").select(*BOOKING_COLUMNS, START_WEEK)
-    if touched is not None:
-        merged = merged.unionByName(_placeholders(batch, touched, merged))
-    work_dir(spark)
-    return merged.checkpoint()
-
+    folder = f"{path}/rows/{_BATCH}={batch_id}"
+    clustered(merged, [START_WEEK]).write.mode("overwrite").partitionBy(START_WEEK).parquet(folder)
+    written = spark.read.schema(merged.schema).parquet(folder)
+    counts = no_show_counts(booking_flags(written), [WEEK])
+    # A week whose last booking moved away is listed with counts of 0.
+    listed = spark.createDataFrame([(w,) for w in sorted(touched)], f"{WEEK} date").join(counts, WEEK, "left")
+    listed.select(WEEK, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in NO_SHOW_COUNTS]).coalesce(
+        1).write.mode("overwrite").parquet(f"{path}/weeks/{_BATCH}={batch_id}")
 
-def _placeholders(batch: DataFrame, touched: DataFrame, merged: DataFrame) -> DataFrame:
-    """One row with a NULL booking id for each touched week left without bookings.
 
-    A partition replacement only rewrites partitions that have rows, so a week
-    whose last booking moved to another week is rewritten with this
-    placeholder instead of keeping the stale row. Booking ids are never NULL
-    in the log, so readers can tell placeholders apart.
-    """
-    emptied = touched.join(merged.select(START_WEEK).distinct(), on=START_WEEK, how="left_anti")
-    types = dict((f.name, f.dataType) for f in batch.select(*BOOKING_COLUMNS).schema.fields)
-    return emptied.select(*[F.lit(None).cast(types[c]).alias(c) for c in BOOKING_COLUMNS], START_WEEK)
+def next_batch(spark: SparkSession, path: str) -> int:
+    """The number after the last batch merged into the table at ``path``."""
+    listed = read_kept(spark, f"{path}/weeks", [_BATCH])
+    last = None if listed is None else listed.agg(F.max(_BATCH)).first()[0]
+    return 0 if last is None else int(last) + 1
 
 
-def touched_weeks_counts(merged: DataFrame) -> DataFrame:
-    """No-show counts of every week whose partition was rewritten (0 counts for emptied weeks)."""
-    real = merged.where(F.col("booking_id").isNotNull()).drop(START_WEEK)
-    counts = no_show_counts(booking_flags(real), [WEEK])
-    weeks = merged.select(F.col(START_WEEK).alias(WEEK)).distinct()
-    filled = weeks.join(counts, on=WEEK, how="left")
-    return filled.select(WEEK, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in NO_SHOW_COUNTS])
-
-
-def current_bookings_sink(
-    current_path: str,
-    counts_path: str | None,
-    after: Callable[[], None] | None = None,
-):
-    """``foreachBatch`` sink upserting the current-bookings table (and weekly no-show counts)."""
+def current_bookings_sink(path: str, after: Callable[[], None] | None = None):
+    """``foreachBatch`` sink that keeps the current bookings and weekly no-show counts at ``path``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merged = merge_current(batch.sparkSession, batch, current_path)
-        merge_partitions(merged, current_path, [START_WEEK])
-        if counts_path is not None:
-            merge_rows(touched_weeks_counts(merged), counts_path, [WEEK])
+        merge_batch(batch, path, batch_id)
         if after is not None:
             after()
 
@@ -114,31 +111,29 @@ def current_bookings_sink(
 
 def start_current_bookings(
     bookings: DataFrame,
-    current_path: str,
+    path: str,
     checkpoint: str,
-    counts_path: str | None = None,
     available_now: bool = False,
     after: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Start the stream that upserts the status log into the current-bookings table."""
-    writer = (
-        bookings.writeStream.foreachBatch(current_bookings_sink(current_path, counts_path, after))
-        .option("checkpointLocation", checkpoint)
-    )
+    """Start the stream that merges the status log into the table at ``path``."""
+    writer = bookings.writeStream.foreachBatch(current_bookings_sink(path, after)).option(
+        "checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_current(spark: SparkSession, current_path: str) -> DataFrame | None:
-    """The current-bookings table without its partition column or placeholders."""
-    current = read_kept(spark, current_path, BOOKING_COLUMNS)
-    return None if current is None else current.where(F.col("booking_id").isNotNull())
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current bookings, one row each."""
+    weeks = _weeks(spark, path)
+    rows = None if weeks is None else _stored(spark, path, weeks.collect())
+    return spark.createDataFrame([], SCHEMAS["bookings"]).select(*BOOKING_COLUMNS) if rows is None else rows.drop(START_WEEK)
 
 
-def read_rates(spark: SparkSession, counts_path: str) -> DataFrame | None:
-    """Weekly no-show rates from the kept weekly counts; weeks left with no booking drop."""
-    counts = read_kept(spark, counts_path, [WEEK, *NO_SHOW_COUNTS], [WEEK])
-    if counts is None:
-        return None
-    return rates_from_counts(counts.where(F.col("all_bookings") > 0))
+def read_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly no-show rates from the kept counts; weeks left with no booking drop."""
+    weeks = _weeks(spark, path)
+    if weeks is None:
+        return weekly_no_show(spark.createDataFrame([], SCHEMAS["bookings"]))
+    return rates_from_counts(weeks.where("all_bookings > 0").drop(_BATCH))

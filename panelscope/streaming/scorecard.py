@@ -3,9 +3,10 @@
 Views and booking status rows stream in; capacity, network and subscriber
 summaries are batch tables, reduced to their small weekly summaries once when
 the job starts. After every micro-batch of either stream the scorecard is
-rebuilt from the kept weekly tables (a few hundred rows each) and merged into
-the scorecard table by week. Rebuilds are serialised with a lock because the
-two streams' batches run concurrently in the same application.
+rebuilt from the newest complete versions of the kept weekly tables (a few
+hundred rows each) and written as a version of its own. Rebuilds are serialised
+with a lock because the two streams' batches run concurrently in the same
+application.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelscope.plans import weekly_ops as wo
-from panelscope.sources.sinks import merge_rows
+from panelscope.sources.sinks import checkpointed
 from panelscope.sources.tables import SCHEMAS
 from panelscope.streaming import bookings as sb
 from panelscope.streaming import views as sv
-from panelscope.streaming.tables import read_kept
+from panelscope.streaming.tables import latest_version, read_latest, write_version
 
 
 @dataclass(frozen=True)
@@ -54,14 +55,13 @@ def build_scorecard(
 ) -> DataFrame:
     """The scorecard from the kept weekly tables and the batch summaries."""
     no_views = _empty(spark, "schedule_views")
-    wait = read_kept(spark, paths.table("wait"), sv.WAIT_TABLE_COLUMNS, [wo.WEEK])
-    breaches = read_kept(spark, paths.table("breaches"), [wo.WEEK, *wo.BREACH_COLUMNS], [wo.WEEK])
-    no_show = sb.read_rates(spark, paths.table("counts"))
+    wait = read_latest(spark, paths.table("wait"), sv.WAIT_TABLE_COLUMNS)
+    breaches = read_latest(spark, paths.table("breaches"), [wo.WEEK, *wo.BREACH_COLUMNS])
     return wo.scorecard_from(
         capacity,
         wo.weekly_wait(no_views) if wait is None else wait,
         wo.weekly_wait_breaches(no_views) if breaches is None else breaches,
-        wo.weekly_no_show(_empty(spark, "bookings")) if no_show is None else no_show,
+        sb.read_rates(spark, paths.table("current")),
         network,
         members,
         since,
@@ -87,17 +87,17 @@ def start_live_scorecard(
     """
     paths = LivePaths(root)
     start = F.lit(since).cast("date")
-    capacity = wo.weekly_capacity(slots.where(F.col(wo.WEEK) >= start)).checkpoint()
-    net = wo.weekly_network(network.where(F.col("reporting_date_week") >= start)).checkpoint()
-    members = wo.weekly_members(
-        subscribers.where(F.col("reporting_date_week") >= F.date_sub(start, 6))
-    ).checkpoint()
+    capacity = checkpointed(wo.weekly_capacity(slots.where(F.col(wo.WEEK) >= start)))
+    net = checkpointed(wo.weekly_network(network.where(F.col("reporting_date_week") >= start)))
+    members = checkpointed(wo.weekly_members(
+        subscribers.where(F.col("reporting_date_week") >= F.date_sub(start, 6))))
     lock = threading.Lock()
 
     def refresh() -> None:
         with lock:
             card = build_scorecard(spark, paths, capacity, net, members, since)
-            merge_rows(card, paths.table("scorecard"), [wo.WEEK])
+            table = paths.table("scorecard")
+            write_version(card, table, latest_version(spark, table) + 1)
 
     # A catch-up run (available-now trigger) rebuilds once, when the caller
     # calls the returned function after the streams stop; a continuous run
@@ -114,7 +114,7 @@ def start_live_scorecard(
             after=after,
         ),
         sb.start_current_bookings(
-            bookings, paths.table("current"), paths.progress("bookings"), paths.table("counts"),
+            bookings, paths.table("current"), paths.progress("bookings"),
             available_now=available_now, after=after,
         ),
     ]
@@ -124,7 +124,7 @@ def start_live_scorecard(
 def read_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """The kept scorecard, newest week first."""
     columns = [wo.WEEK] + [c for c in _scorecard_columns(spark) if c != wo.WEEK]
-    card = read_kept(spark, LivePaths(root).table("scorecard"), columns, [wo.WEEK])
+    card = read_latest(spark, LivePaths(root).table("scorecard"), columns)
     return wo.newest_first(card, wo.WEEK)
 
 

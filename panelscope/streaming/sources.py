@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from panelscope.sources.tables import SCHEMAS, table_path
+from panelscope.sources.tables import SCHEMAS
 
 
 def read_stream(
@@ -17,14 +15,11 @@ def read_stream(
 ) -> DataFrame:
     """Stream table ``name`` from ``base_dir`` as files arrive, in file order.
 
-    A table stored as a folder of files is streamed from that folder; a table
-    stored as a single file is streamed from ``base_dir`` restricted to that
-    file name.
+    The table may be a folder of files or a single file, in any store that
+    Spark reads. A pattern that only this name fits leaves it to Spark to find
+    out which.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    path = table_path(base_dir, name)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(base_dir)
+    return reader.parquet(f"{base_dir}/{name}[.]parquet")

@@ -1,15 +1,23 @@
-"""Small keyed tables kept by the streaming jobs, and how to read them back."""
+"""Tables kept by the streaming jobs, and how to read them back.
+
+A small table is written whole by every micro-batch, as one file in a folder of
+its own named for the batch. Nothing is replaced in place: a reader sees the
+newest complete version, and a batch that is run again after a stop rewrites
+its own version only.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+VERSION = "version"
+
 
 def read_kept(spark: SparkSession, path: str, columns: Sequence[str], date_cols: Sequence[str] = ()) -> DataFrame | None:
-    """Read a table written by the streaming sinks, in ``columns`` order; None if absent."""
+    """Read a stored table in ``columns`` order; None if absent."""
     try:
         df = spark.read.parquet(path)
     except Exception as exc:
@@ -19,9 +27,21 @@ def read_kept(spark: SparkSession, path: str, columns: Sequence[str], date_cols:
     return df.select(*[F.col(c).cast("date").alias(c) if c in date_cols else F.col(c) for c in columns])
 
 
-def null_safe_match(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write the small table ``df`` as ``version`` of the table at ``path``."""
+    df.coalesce(1).write.mode("overwrite").parquet(f"{path}/{VERSION}={version}")
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The newest version of the table at ``path``; -1 if it has none."""
+    kept = read_kept(spark, path, [VERSION])
+    newest = None if kept is None else kept.agg(F.max(VERSION)).first()[0]
+    return -1 if newest is None else int(newest)
+
+
+def read_latest(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
+    """The newest version of the table at ``path`` in ``columns`` order; None if it has none."""
+    newest = latest_version(spark, path)
+    if newest < 0:
+        return None
+    return spark.read.parquet(f"{path}/{VERSION}={newest}").select(*columns)

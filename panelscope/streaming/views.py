@@ -9,7 +9,7 @@ number of views) and survives restarts in the stream's checkpoint.
 
 The aggregate runs in complete mode: every micro-batch emits all of its rows,
 from which the per-state means, the weekly means (sums and counts added over
-states) and the weekly breach counts are rebuilt and written whole. A count
+states) and the weekly breach counts are rebuilt and written as a new version. A count
 can therefore go down as well as up when late views move a state's mean, and
 a replayed batch rewrites the same tables.
 """
@@ -36,7 +36,8 @@ from panelscope.plans.weekly_ops import (
     wait_means,
     weekly_means,
 )
-from panelscope.sources.sinks import write_snapshot
+from panelscope.sources.sinks import checkpointed
+from panelscope.streaming.tables import write_version
 
 WAIT_TABLE_COLUMNS = [WEEK, *WAIT_COLUMNS]
 STATE_TABLE_COLUMNS = [WEEK, STATE, *WAIT_COLUMNS]
@@ -60,10 +61,10 @@ def state_segment_sums(views: DataFrame) -> DataFrame:
 
 
 def whole_table_sink(path: str, after: Callable[[], None] | None = None):
-    """``foreachBatch`` sink that rewrites ``path`` with a complete-mode batch."""
+    """``foreachBatch`` sink that writes a complete-mode batch as the newest version of ``path``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_snapshot(batch, path)
+        write_version(batch, path, batch_id)
         if after is not None:
             after()
 
@@ -83,14 +84,14 @@ def wait_tables_sink(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.checkpoint()
+        sums = checkpointed(batch)
         means = state_means(sums)
         if state_path is not None:
-            write_snapshot(means, state_path)
+            write_version(means, state_path, batch_id)
         if breaches_path is not None:
-            write_snapshot(wait_breaches(means), breaches_path)
+            write_version(wait_breaches(means), breaches_path, batch_id)
         if wait_path is not None:
-            write_snapshot(weekly_means(sums), wait_path)
+            write_version(weekly_means(sums), wait_path, batch_id)
         if after is not None:
             after()
 

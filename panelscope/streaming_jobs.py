@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelscope.plans import weekly_ops as wo
 from panelscope.sources.sinks import work_dir
-from panelscope.sources.tables import read_table
+from panelscope.sources.tables import SCHEMAS, read_table
 from panelscope.streaming import bookings as sb
 from panelscope.streaming import scorecard as sc
 from panelscope.streaming import views as sv
 from panelscope.streaming.sources import read_stream
-from panelscope.streaming.tables import read_kept
+from panelscope.streaming.tables import read_latest
 
 
 def _run_dir(spark: SparkSession, name: str) -> str:
@@ -36,25 +36,32 @@ def weekly_wait_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         read_stream(spark, base_dir, "schedule_views"), wait, os.path.join(run, "_progress"), available_now=True
     )
     query.awaitTermination()
-    return read_kept(spark, wait, sv.WAIT_TABLE_COLUMNS, [wo.WEEK])
+    kept = read_latest(spark, wait, sv.WAIT_TABLE_COLUMNS)
+    return wo.weekly_wait(_no_views(spark)) if kept is None else kept
 
 
-def weekly_state_breaches_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def _no_views(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], SCHEMAS["schedule_views"])
+
+
+def weekly_state_breaches_stream(spark: SparkSession, base_dir: str, state_path: str | None = None) -> DataFrame:
     """Weekly counts of states above 72 hours, kept from the streamed views.
 
-    The per-state means are kept beside them in ``<run>/state_wait``.
+    The per-state means behind them are kept at ``state_path``, if given; read
+    them with :func:`panelscope.streaming.tables.read_latest`.
     """
     run = _run_dir(spark, "weekly_state_breaches_stream")
     breaches = os.path.join(run, "breaches")
     query = sv.start_wait_tables(
         read_stream(spark, base_dir, "schedule_views"),
         os.path.join(run, "_progress"),
-        state_path=os.path.join(run, "state_wait"),
+        state_path=state_path,
         breaches_path=breaches,
         available_now=True,
     )
     query.awaitTermination()
-    return read_kept(spark, breaches, [wo.WEEK, *wo.BREACH_COLUMNS], [wo.WEEK])
+    kept = read_latest(spark, breaches, [wo.WEEK, *wo.BREACH_COLUMNS])
+    return wo.weekly_wait_breaches(_no_views(spark)) if kept is None else kept
 
 
 def bookings_current_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,16 +78,15 @@ def bookings_current_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def weekly_no_show_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly no-show rates kept current from the streamed status log."""
     run = _run_dir(spark, "weekly_no_show_stream")
-    counts = os.path.join(run, "counts")
+    current = os.path.join(run, "current")
     query = sb.start_current_bookings(
         read_stream(spark, base_dir, "bookings"),
-        os.path.join(run, "current"),
+        current,
         os.path.join(run, "_progress"),
-        counts_path=counts,
         available_now=True,
     )
     query.awaitTermination()
-    return sb.read_rates(spark, counts)
+    return sb.read_rates(spark, current)
 
 
 def weekly_ops_live(spark: SparkSession, base_dir: str, since: str = wo.DEFAULT_SINCE) -> DataFrame:

@@ -181,3 +181,17 @@ def test_history_matches_report_at_each_anchor(spark, golden_weekly):
         want = ms.report_city_share(upto.withColumn("reporting_week_ending_table_max", F.lit(w)))
         got = hist.where(F.col("anchor_week") == F.lit(w)).drop("anchor_week")
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_concentration_counts_a_renamed_provider_once_and_needs_no_recent_week(spark):
+    old = "2021-01-10"
+    rows = [
+        weekly_row(old, "s1s", 1, "Surgeon", "Here", 30, 100, 0, 0, 10, name="Before"),
+        weekly_row("2021-01-17", "s1s", 1, "Surgeon", "Here", 30, 100, 0, 0, 10, name="After"),
+        weekly_row(old, "s2s", 2, "Surgeon", "Here", 40, 100, 0, 0, 20),
+    ]
+    got = ms.city_market_concentration(table(spark, "provider_weekly", rows)).collect()
+    assert [(r.providers, r.r28_net_booked_appointments) for r in got] == [(2, 200)]
+    assert got[0].r28_booked_share_hhi == pytest.approx(0.3**2 + 0.2**2)
+    assert got[0].r28_top_booked_share == pytest.approx(0.3)
+    assert got[0].r28_offer_share_hhi == pytest.approx(0.5)

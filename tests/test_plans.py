@@ -67,13 +67,13 @@ def test_anchor_prunes_week_partitions_of_the_kept_table(spark, data_dir):
 
     base = os.path.join(data_dir, "odd")
     kept_dir = tempfile.mkdtemp(prefix="kept-")
-    weekly = read_table(spark, base, "provider_weekly")
-    provider_loads.merge_load(spark, weekly, os.path.join(kept_dir, "provider_weekly.parquet"))
+    lines = read_table(spark, base, "provider_weekly_loads")
+    provider_loads.merge_load(spark, lines, os.path.join(kept_dir, "provider_weekly.parquet"))
     kept = read_table(spark, kept_dir, "provider_weekly")
     plan = ms.window_slice(ms.provider_activity(kept))._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "doctor_user_id" in line][0]
     assert "PartitionFilters: [isnotnull(reporting_week_ending" in scan and "datediff(" in scan
     assert_same_rows(
         rows_of_spark(ms.report_city_share(kept)),
-        rows_of_spark(ms.report_city_share(provider_loads.provider_weekly_upsert(weekly))),
+        rows_of_spark(ms.report_city_share(provider_loads.provider_weekly_upsert(lines))),
     )

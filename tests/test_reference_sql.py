@@ -33,6 +33,7 @@ CASES = {
     "provider_share_snapshot_history": msql.PROVIDER_SHARE_SNAPSHOT_HISTORY_SQL,
     "weekly_capacity": wsql.WEEKLY_CAPACITY_SQL,
     "weekly_wait": wsql.WEEKLY_WAIT_SQL,
+    "weekly_wait_by_provider": wsql.WEEKLY_WAIT_BY_PROVIDER_SQL,
     "weekly_state_wait": wsql.WEEKLY_STATE_WAIT_SQL,
     "weekly_wait_breaches": wsql.WEEKLY_WAIT_BREACHES_SQL,
     "schedule_views_landed": wsql.SCHEDULE_VIEWS_LANDED_SQL,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,6 +13,7 @@ from panelscope.plans import history, provider_loads
 from panelscope.plans import weekly_ops as wo
 from panelscope.sources.sinks import append_new_keys, merge_partitions, write_snapshot
 from panelscope.sources.tables import read_table
+from tests.builders import table
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -60,33 +62,38 @@ def test_history_backfill_resumes_and_redoes_one_anchor(spark, data_dir):
     assert stored.count() == want.count()
 
 
-def test_upsert_equals_brute_force(spark, data_dir):
-    weekly = _odd(spark, data_dir, "provider_weekly")
-    got = provider_loads.provider_weekly_upsert(weekly).toPandas()
-    df = weekly.toPandas()
+def test_upsert_keeps_the_line_of_the_newest_load(spark, data_dir):
+    lines = _odd(spark, data_dir, "provider_weekly_loads")
     key = provider_loads.LOAD_KEY
-    assert len(got) == len(df[key].astype(str).drop_duplicates())
-    # Brute force: per key, the rows with the greatest load week (NULL lowest).
-    df["_load"] = pd.to_datetime(df["reporting_week_ending_table_max"]).fillna(pd.Timestamp.min)
-    best = df.groupby(df[key].astype(str).apply(tuple, axis=1))["_load"].transform("max")
-    winners = df[df["_load"] == best]
-    got_keys = got[key].astype(str).apply(tuple, axis=1)
-    merged = got.assign(_k=got_keys).merge(
-        winners.assign(_k=winners[key].astype(str).apply(tuple, axis=1)), on="_k", suffixes=("", "_w")
+    want = (
+        lines.toPandas().sort_values(["load_number", "line_id"])
+        .drop_duplicates(key, keep="last").sort_values("line_id")
     )
-    same = (merged["net_booked_appointments_medication_p"].fillna(-1)
-            == merged["net_booked_appointments_medication_p_w"].fillna(-1))
-    assert set(merged["_k"][same]) == set(got_keys)
+    got = provider_loads.provider_weekly_upsert(lines).toPandas().sort_values("line_id")
+    pd.testing.assert_frame_equal(got.reset_index(drop=True), want.reset_index(drop=True), check_dtype=False)
 
 
-def test_merging_loads_in_order_equals_one_pass(spark, data_dir):
-    weekly = _odd(spark, data_dir, "provider_weekly")
+def test_loads_in_any_order_and_repeated_give_the_same_table(spark, data_dir):
+    lines = _odd(spark, data_dir, "provider_weekly_loads")
     path = os.path.join(tempfile.mkdtemp(prefix="loads-"), "kept")
-    stale = F.col("reporting_week_ending_table_max") < F.lit("2023-12-31").cast("date")
-    older = weekly.where(stale | F.col("reporting_week_ending_table_max").isNull())
-    newer = weekly.where(~stale & F.col("reporting_week_ending_table_max").isNotNull())
-    provider_loads.merge_load(spark, older, path)
-    provider_loads.merge_load(spark, newer, path)
-    provider_loads.merge_load(spark, newer, path)
-    kept = spark.read.parquet(path).select(*weekly.columns)
-    assert_same_rows(rows_of_spark(kept), rows_of_spark(provider_loads.provider_weekly_upsert(weekly)))
+    middle = lines.agg(F.percentile_approx("load_number", 0.5)).first()[0]
+    older, newer = lines.where(F.col("load_number") <= middle), lines.where(F.col("load_number") > middle)
+    for load in (newer, older, newer):
+        provider_loads.merge_load(spark, load, path)
+    kept = spark.read.parquet(path).select(*lines.columns)
+    assert_same_rows(rows_of_spark(kept), rows_of_spark(provider_loads.provider_weekly_upsert(lines)))
+
+
+def test_load_history_lists_restated_figures(spark):
+    week = {"reporting_week_ending": dt.date(2021, 1, 3), "doctor_id": 1, "doctor_type": "Dentist"}
+    booked = "net_booked_appointments_therapy"
+    lines = table(spark, "provider_weekly_loads", [
+        week | {"load_number": 3, "line_id": 9, booked: None},
+        week | {"load_number": 1, "line_id": 1, booked: 5},
+        week | {"load_number": 2, "line_id": 3, booked: 5, "full_name": "renamed"},
+        week | {"load_number": 3, "line_id": 8, booked: 7},
+        week | {"load_number": 3, "line_id": 9, booked: None},
+    ])
+    rows = provider_loads.provider_weekly_load_history(lines).collect()
+    assert [(r.load_number, r.previous_load_number, r.measure, r.old_value, r.new_value) for r in rows] == [
+        (3, 2, booked, 5, None)]

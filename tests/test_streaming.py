@@ -14,7 +14,7 @@ from panelscope.sources.tables import read_table
 from panelscope.streaming import bookings as sb
 from panelscope.streaming import views as sv
 from panelscope.streaming.sources import read_stream
-from panelscope.streaming.tables import read_kept
+from panelscope.streaming.tables import read_latest
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -65,7 +65,7 @@ def test_weekly_wait_stream_resumes_and_ignores_copies(spark, data_dir, run_dir)
     shutil.copy(files[0], os.path.join(landing, "redelivered.parquet"))
     run()
     want = wo.weekly_wait(read_table(spark, os.path.join(data_dir, "odd"), "schedule_views"))
-    got = read_kept(spark, wait, sv.WAIT_TABLE_COLUMNS, [wo.WEEK])
+    got = read_latest(spark, wait, sv.WAIT_TABLE_COLUMNS)
     assert_same_rows(rows_of_spark(got), rows_of_spark(want.select(*sv.WAIT_TABLE_COLUMNS)))
 
 
@@ -81,22 +81,22 @@ def test_state_breaches_stream_matches_batch(spark, data_dir, run_dir):
     ).awaitTermination()
     batch_views = read_table(spark, os.path.join(data_dir, "odd"), "schedule_views")
     want = wo.weekly_wait_breaches(batch_views)
-    got = read_kept(spark, breaches, [wo.WEEK, *wo.BREACH_COLUMNS], [wo.WEEK])
+    got = read_latest(spark, breaches, [wo.WEEK, *wo.BREACH_COLUMNS])
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
-    got_state = read_kept(spark, state, sv.STATE_TABLE_COLUMNS, [wo.WEEK])
+    got_state = read_latest(spark, state, sv.STATE_TABLE_COLUMNS)
     assert_same_rows(rows_of_spark(got_state), rows_of_spark(wo.weekly_state_wait(batch_views)))
-    got_wait = read_kept(spark, os.path.join(run_dir, "wait"), sv.WAIT_TABLE_COLUMNS, [wo.WEEK])
+    got_wait = read_latest(spark, os.path.join(run_dir, "wait"), sv.WAIT_TABLE_COLUMNS)
     assert_same_rows(rows_of_spark(got_wait), rows_of_spark(wo.weekly_wait(batch_views)))
 
 
 def test_bookings_stream_newer_wins_across_restarts(spark, data_dir, run_dir):
     files, landing = _stage(data_dir, "bookings", run_dir, parts=4)
     base = os.path.dirname(landing)
-    current, counts, progress = (os.path.join(run_dir, n) for n in ("current", "counts", "progress"))
+    current, progress = (os.path.join(run_dir, n) for n in ("current", "progress"))
 
     def run():
         stream = read_stream(spark, base, "bookings", max_files_per_trigger=1)
-        sb.start_current_bookings(stream, current, progress, counts, available_now=True).awaitTermination()
+        sb.start_current_bookings(stream, current, progress, available_now=True).awaitTermination()
 
     # Later files first: older status rows arriving afterwards must not win.
     _arrive(files[2:], landing)
@@ -106,18 +106,58 @@ def test_bookings_stream_newer_wins_across_restarts(spark, data_dir, run_dir):
     run()
     batch = read_table(spark, os.path.join(data_dir, "odd"), "bookings")
     assert_same_rows(rows_of_spark(sb.read_current(spark, current)), rows_of_spark(wo.bookings_current(batch)))
-    assert_same_rows(rows_of_spark(sb.read_rates(spark, counts)), rows_of_spark(wo.weekly_no_show(batch)))
+    assert_same_rows(rows_of_spark(sb.read_rates(spark, current)), rows_of_spark(wo.weekly_no_show(batch)))
 
 
 def test_replayed_batch_changes_nothing(spark, data_dir, run_dir):
     batch = read_table(spark, os.path.join(data_dir, "odd"), "bookings")
-    current, counts = os.path.join(run_dir, "current"), os.path.join(run_dir, "counts")
-    sink = sb.current_bookings_sink(current, counts)
+    current = os.path.join(run_dir, "current")
+    sink = sb.current_bookings_sink(current)
     sink(batch, 0)
     first = rows_of_spark(sb.read_current(spark, current))
     sink(batch, 0)
     assert_same_rows(rows_of_spark(sb.read_current(spark, current)), first)
-    assert_same_rows(rows_of_spark(sb.read_rates(spark, counts)), rows_of_spark(wo.weekly_no_show(batch)))
+    assert_same_rows(rows_of_spark(sb.read_rates(spark, current)), rows_of_spark(wo.weekly_no_show(batch)))
+
+
+def test_batch_run_again_after_a_stop_counts_each_booking_once(spark, run_dir):
+    """A stop after the rows but before the list of weeks leaves the earlier state, and a replay completes it."""
+    import datetime as dt
+
+    from tests.builders import table
+
+    def rows(start, status, updated):
+        return table(spark, "bookings", [{
+            "booking_id": 1, "booking_start_date_utc": dt.datetime.fromisoformat(start), "status": status,
+            "doctor_id": 1, "doctor_type": "Dentist", "booking_sequence_type": "initial", "subscriber_id": 1,
+            "updated_at": dt.datetime.fromisoformat(updated)}])
+
+    current = os.path.join(run_dir, "current")
+    sink = sb.current_bookings_sink(current)
+    sink(rows("2021-01-05 09:00:00", "no-showed", "2021-01-01 00:00:00"), 0)
+    moved = rows("2021-02-02 09:00:00", "no-showed", "2021-02-03 00:00:00")
+    sink(moved, 1)
+    os.rename(os.path.join(current, "weeks", "batch=1"), os.path.join(run_dir, "not-yet-written"))
+    assert [r.booking_start_date_utc.month for r in sb.read_current(spark, current).collect()] == [1]
+    sink(moved, 1)
+    assert [r.booking_start_date_utc.month for r in sb.read_current(spark, current).collect()] == [2]
+    assert [str(r[0]) for r in sb.read_rates(spark, current).collect()] == ["2021-02-07"]
+
+
+@pytest.mark.parametrize("name, batch", [("weekly_wait_stream", "weekly_wait"), ("bookings_current_stream", "bookings_current")])
+def test_streams_read_folder_uris_and_empty_tables(spark, data_dir, run_dir, name, batch):
+    from panelscope import jobs, streaming_jobs
+    from panelscope.sources.tables import SCHEMAS
+
+    for table in ("schedule_views", "bookings"):
+        read_table(spark, os.path.join(data_dir, "odd"), table).repartition(2).write.parquet(f"{run_dir}/full/{table}.parquet")
+        spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{run_dir}/empty/{table}.parquet")
+    for folder in ("full", "empty"):
+        base = f"file://{run_dir}/{folder}"
+        got, want = getattr(streaming_jobs, name)(spark, base), getattr(jobs, batch)(spark, base)
+        assert got.dtypes == want.select(*got.columns).dtypes
+        assert_same_rows(rows_of_spark(got), rows_of_spark(want.select(*got.columns)))
+        assert got.isEmpty() == (folder == "empty")
 
 
 def test_booking_moved_to_another_week_leaves_no_stale_row(spark, run_dir):
@@ -130,13 +170,13 @@ def test_booking_moved_to_another_week_leaves_no_stale_row(spark, run_dir):
                 "doctor_id": 1, "doctor_type": "Dentist", "booking_sequence_type": "initial", "subscriber_id": 1,
                 "updated_at": dt.datetime.fromisoformat(updated)}
 
-    current, counts = os.path.join(run_dir, "current"), os.path.join(run_dir, "counts")
-    sink = sb.current_bookings_sink(current, counts)
+    current = os.path.join(run_dir, "current")
+    sink = sb.current_bookings_sink(current)
     sink(table(spark, "bookings", [version("2021-01-05 09:00:00", "scheduled", "2021-01-01 00:00:00")]), 0)
     sink(table(spark, "bookings", [version("2021-02-02 09:00:00", "no-showed", "2021-02-03 00:00:00")]), 1)
     rows = sb.read_current(spark, current).collect()
     assert [(r.status, r.booking_start_date_utc.date()) for r in rows] == [("no-showed", dt.date(2021, 2, 2))]
-    rates = sb.read_rates(spark, counts).collect()
+    rates = sb.read_rates(spark, current).collect()
     assert [(r.reporting_week_ending, r.dentist_no_show_rate) for r in rates] == [(dt.date(2021, 2, 7), 1.0)]
 
 
