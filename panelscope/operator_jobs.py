@@ -183,7 +183,8 @@ def segment_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly mean hours to the next free slot per segment, over views counted once."""
-    return R.segment_avg(wo.landed_views(_views(spark, base_dir)), [wo.WEEK], _segments(), wo.WAIT_HOURS)
+    needed = ["view_id", wo.VIEW_TIME, "subscriber_plan_type_1", "booking_type", wo.WAIT_HOURS]
+    return R.segment_avg(wo.landed_views(_views(spark, base_dir).select(*needed)), [wo.WEEK], _segments(), wo.WAIT_HOURS)
 
 
 def count_breaches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -227,12 +228,12 @@ def event_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def net_of_sums(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active subscribers net of employer-disengaged ones per week start and plan group."""
+    group = lambda plans: F.lit(True) if plans is None else F.col("subscriber_last_plan_type").isin(*plans)
     nets = {
-        f"active_subscribers_net_disengaged{suffix}": (
-            F.lit(True) if plans is None else F.col("subscriber_last_plan_type").isin(*plans),
-            "active_subscribers",
-            "active_and_employer_disengaged_subscribers",
-        )
+        f"active_subscribers_net_disengaged{suffix}": [
+            (1, group(plans), "active_subscribers"),
+            (-1, group(plans), "active_and_employer_disengaged_subscribers"),
+        ]
         for suffix, plans in wo.MEMBER_PLAN_GROUPS.items()
     }
     return R.net_of_sums(read_table(spark, base_dir, "subscribers_weekly"), ["reporting_date_week"], nets)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -175,16 +177,16 @@ def event_rate(
 
 
 def net_of_sums(
-    df: DataFrame, keys: Sequence[str], nets: Mapping[str, tuple[Column, str, str]]
+    df: DataFrame, keys: Sequence[str], nets: Mapping[str, Sequence[tuple[int, Column, str]]]
 ) -> DataFrame:
-    """Per output, sum of ``plus`` minus sum of ``minus`` over the rows meeting a condition.
+    """Per output, conditional sums added (sign 1) or subtracted (sign -1).
 
-    Subtraction follows summing, so a NULL on one row does not erase the
-    others; the difference is NULL if either sum is.
+    Each term is a sign, the condition its rows meet and the column summed.
+    Terms are combined after summing, so a NULL on one row does not erase the
+    others; the output is NULL if any sum is.
     """
-    return df.groupBy(*keys).agg(
-        *[(sum_when(c, plus) - sum_when(c, minus)).alias(n) for n, (c, plus, minus) in nets.items()]
-    )
+    total = lambda terms: reduce(add, [F.lit(sign) * sum_when(c, column) for sign, c, column in terms])
+    return df.groupBy(*keys).agg(*[total(terms).alias(n) for n, terms in nets.items()])
 
 
 # --- dates and arithmetic ---------------------------------------------------------

@@ -23,6 +23,7 @@ weekly snapshot in the same job.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -146,6 +147,18 @@ def provider_activity(weekly: DataFrame, anchor: Column | None = None) -> DataFr
     )
 
 
+def recent_activity(weekly: DataFrame, anchor: dt.date | None) -> DataFrame:
+    """Activity rows aged from a known ``anchor``, or from the table's own if None.
+
+    A known anchor bounds the week by a literal, which reaches the Parquet scan
+    of any table layout.
+    """
+    if anchor is None:
+        return provider_activity(weekly)
+    first = anchor - dt.timedelta(days=LONG_WINDOW_DAYS)
+    return provider_activity(weekly.where(F.col(WEEK) >= F.lit(first)), F.lit(anchor))
+
+
 def long_window(activity: DataFrame) -> DataFrame:
     """Rows in the long trailing window (age <= 28); NULL ages drop."""
     return trailing_window(activity, AGE, LONG_WINDOW_DAYS)
@@ -483,15 +496,17 @@ def city_share_from(
     )
 
 
-def report_city_share(weekly: DataFrame) -> DataFrame:
+def report_city_share(weekly: DataFrame, anchor: dt.date | None = None) -> DataFrame:
     """Each provider's share of its city market over the r7 and r28 windows.
 
+    The windows end at ``anchor``, by default the table's anchor week.
+
     One row per provider-city group of the long window (user id, id, name,
     type, city as spelled); shares are 0 where the market is 0 or missing,
     except the offered share, which is NULL then. ``city_service_counts``
     counts the provider's rows whose city sorts at or before this one.
     """
-    rows = materialize(window_slice(provider_activity(weekly)))
+    rows = materialize(window_slice(recent_activity(weekly, anchor)))
     return city_share_from(rows, market_by_week(rows, [WEEK, AGE]))
 
 
@@ -570,13 +585,15 @@ def provider_share_from(
     return numbered.select(*scope, *PROVIDER_SHARE_COLUMNS)
 
 
-def report_provider_share(weekly: DataFrame, roster: DataFrame) -> DataFrame:
+def report_provider_share(weekly: DataFrame, roster: DataFrame, anchor: dt.date | None = None) -> DataFrame:
     """Each listed provider's share of its whole type market over r7 and r28.
 
+    The windows end at ``anchor``, by default the table's anchor week.
+
     Names and user keys are rebuilt from the roster; ``doctor_row_number``
     numbers the rows of a doctor id by type, name and then the other columns.
     """
-    rows = materialize(window_slice(provider_activity(weekly)))
+    rows = materialize(window_slice(recent_activity(weekly, anchor)))
     return provider_share_from(rows, market_by_week(rows, [WEEK, AGE]), roster)
 
 

@@ -94,8 +94,10 @@ def test_segment_aggregates_and_rates(spark):
     assert mean.x == 1.0
     rate = R.event_rate(df, ["w"], {"r": (F.col("s") == "y", F.col("s").isNotNull())}).collect()[0]
     assert rate.r == pytest.approx(1 / 3)
-    net = R.net_of_sums(df, ["w"], {"n": (F.lit(True), "a", "b")}).collect()[0]
+    net = R.net_of_sums(df, ["w"], {"n": [(1, F.lit(True), "a"), (-1, F.lit(True), "b")]}).collect()[0]
     assert net.n == 6 - 4
+    both = R.net_of_sums(df, ["w"], {"n": [(1, F.col("s") == "x", "b"), (1, F.col("s") == "y", "b")]}).collect()[0]
+    assert both.n == 4
     util = R.ratio_of_sums(df, ["w"], {"u": F.col("s") == "x"}, "a", "b").collect()[0]
     assert util.u == 3.0
     breaches = R.count_breaches(df, ["w"], "s", {"n": "v"}, 2.0).collect()[0]

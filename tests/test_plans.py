@@ -77,3 +77,15 @@ def test_anchor_prunes_week_partitions_of_the_kept_table(spark, data_dir):
         rows_of_spark(ms.report_city_share(kept)),
         rows_of_spark(ms.report_city_share(provider_loads.provider_weekly_upsert(lines))),
     )
+
+
+def test_known_anchor_reaches_the_scan_and_changes_nothing(spark, data_dir):
+    from panelscope.plans import market_share as ms
+    from panelscope.sources.tables import read_table
+    from tests.compare import assert_same_rows, rows_of_spark
+
+    weekly = read_table(spark, os.path.join(data_dir, "odd"), "provider_weekly")
+    anchor = weekly.select(ms.anchor_week(weekly)).first()[0]
+    plan = ms.window_slice(ms.recent_activity(weekly, anchor))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(reporting_week_ending," in plan
+    assert_same_rows(rows_of_spark(ms.report_city_share(weekly, anchor)), rows_of_spark(ms.report_city_share(weekly)))
