@@ -2,9 +2,11 @@
 
 Texts are compared as UTF-8. To bring equal passages together without moving
 every suffix, each string of ``least`` bytes is assigned to one anchor: the
-16-byte piece inside it whose hash is smallest. Equal strings have equal
+32-byte piece inside it whose hash is smallest. Equal strings have equal
 anchors, so only the surroundings of anchors that occur more than once are
-compared, those of one anchor together.
+compared, those of one anchor together. Surroundings that are equal as a whole
+are told by a 64-bit hash beside the anchor's own, and only the earliest of them
+is moved and compared with those that differ.
 
 They are indexed by an enhanced suffix array. A scan with a stack lists its
 common-prefix intervals. An interval is a maximal repeat if its occurrences
@@ -20,12 +22,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelscope.llm.text import checkpointed, whole_text
 
-PIECE = 16
+PIECE = 32
 #: Bytes of surroundings that one suffix array covers, and of texts whose anchors are sought together.
 INDEXED, SCANNED = 1 << 20, 1 << 21
 
@@ -46,9 +49,10 @@ def anchors(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
     begin = np.cumsum(sizes) - sizes
     words = _words_at(np.frombuffer(b"".join(texts) + bytes(PIECE), np.uint8), "<u8")
     with np.errstate(over="ignore"):
-        mixed = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] + np.uint64(0x632BE59BD9B4E019))
-        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed ^= mixed >> np.uint64(32)
+        mixed = np.zeros(len(words) - PIECE + 8, np.uint64)
+        for at in range(0, PIECE, 8):
+            mixed = (mixed ^ words[at: at + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
     # The place in the low half settles ties: the first of equal pieces counts.
     lowest = (mixed & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(mixed), dtype=np.uint64)
     window, reach = least - PIECE + 1, 1
@@ -145,6 +149,47 @@ def _earlier(rows: pd.DataFrame, least: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc[own[at]], "start": place[at], "end": place[at] + length})
 
 
+def _marks(ids: pa.Array, texts: pa.Array, least: int) -> pa.RecordBatch:
+    """``doc_id, anchor, body, span`` of every anchor in some texts, ``body`` being a hash of its surroundings.
+
+    Surroundings that occur earlier in the same texts need no comparison: they
+    are merged to runs, which have no ``body``.
+    """
+    found, held, size, begin = [], [], 0, 0
+    for n, value in enumerate(texts, 1):
+        held.append(value.as_py())
+        size += len(held[-1])
+        if size > SCANNED or n == len(texts):
+            nth, anchor, first, last = anchors(held, least)
+            hashes = [xxhash.xxh3_64_intdigest(held[t][a:b])
+                      for t, a, b in zip(nth.tolist(), first.tolist(), (last + least).tolist())]
+            found.append((nth + begin, anchor, np.array(hashes, np.uint64), first, last + least))
+            held, size, begin = [], 0, n
+    nth, anchor, body, start, end = (np.concatenate(x) for x in zip(*found))
+    turn = np.unique(ids.to_numpy(zero_copy_only=False), return_inverse=True)[1][nth]
+    order = np.lexsort((start, turn, body))
+    new = np.r_[True, body[order][1:] != body[order][:-1]][: len(order)]
+    earliest = np.empty(len(order), np.int64)
+    earliest[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    copy = (turn != turn[earliest]) | (start != start[earliest])
+    at = np.flatnonzero(copy)
+    opens = np.flatnonzero(np.r_[True, (nth[at][1:] != nth[at][:-1]) | (start[at][1:] > end[at][:-1])][: len(at)])
+    closes = np.r_[opens[1:], len(at)][: len(opens)] - 1
+    rows = np.r_[np.flatnonzero(~copy), at[opens]]
+    ends = np.r_[end[~copy], end[at[closes]]]
+    runs = np.arange(len(rows)) >= len(rows) - len(opens)
+    # Runs only pass through the comparison: any anchor does, and their own would crowd one task.
+    spread = np.where(runs, anchor[rows] ^ np.arange(len(rows), dtype=np.uint64), anchor[rows])
+    return pa.RecordBatch.from_arrays(
+        [ids.take(pa.array(nth[rows])), pa.array(spread.view(np.int64)),
+         pa.array(body[rows].view(np.int64), mask=runs), pa.array(start[rows] << 32 | ends)],
+        names=["doc_id", "anchor", "body", "span"])
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.filter("doc_id IS NOT NULL").select("doc_id", whole_text().cast("binary").alias("text"))
+
+
 def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
     """``doc_id, spans`` of the documents with repeats: what also starts earlier, as ``start, end`` in bytes.
 
@@ -154,27 +199,29 @@ def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, held, size = batch.column(0), [], 0, 0
-            for n, value in enumerate(batch.column(1), 1):
-                texts.append(value.as_py())
-                size += len(texts[-1])
-                if size > SCANNED or n == len(ids):
-                    nth, mark, first, last = anchors(texts, least)
-                    yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(nth + held)), pa.array(mark.view(np.int64)), pa.array(first << 8 | last - first)],
-                        names=["doc_id", "anchor", "starts"])
-                    texts, held, size = [], n, 0
-
-    texts = docs.filter("doc_id IS NOT NULL").select("doc_id", whole_text().cast("binary").alias("text"))
-    beside = Window.partitionBy("anchor").orderBy("doc_id", "starts")
-    marks = texts.mapInArrow(find, f"doc_id {kind}, anchor long, starts long")
-    shared = marks.withColumn("twice", F.lag("anchor").over(beside).isNotNull() | F.lead("anchor").over(beside).isNotNull())
-    wanted = shared.filter("twice").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "starts")).alias("marks"))
-    first, more = F.shiftright("mark.starts", 8), F.col("mark.starts").bitwiseAND(F.lit(255))
+            if len(batch):
+                yield _marks(batch.column(0), batch.column(1), least)
+
+    texts = _texts(docs)
+    equal = Window.partitionBy("anchor", "body").orderBy("doc_id", "span")
+    beside = Window.partitionBy("anchor")
+    place = F.struct("doc_id", "span")
+    marks = (
+        texts.mapInArrow(find, f"doc_id {kind}, anchor long, body long, span long")
+        .repartition("anchor").sortWithinPartitions("anchor", "body", "doc_id", "span")
+        .withColumn("copy", F.col("body").isNull() | (place != F.first(place).over(equal)))
+        .withColumn("compared", ~F.col("copy") & (F.min("body").over(beside) != F.max("body").over(beside)))
+    )
+    found = checkpointed(
+        marks.filter("copy OR compared").groupBy("doc_id").agg(
+            F.collect_list(F.when(F.col("copy"), F.col("span"))).alias("copies"),
+            F.collect_set(F.when(F.col("compared"), F.struct("anchor", "span"))).alias("marks"))
+    )
+    start, end = F.shiftright("mark.span", 32), F.col("mark.span").bitwiseAND(F.lit(0xFFFFFFFF))
     around = (
-        texts.join(wanted, "doc_id").select("doc_id", "text", F.explode("marks").alias("mark"))
-        .select("mark.anchor", "doc_id", first.alias("start"),
-                F.substring("text", (first + 1).cast("int"), (more + least).cast("int")).alias("body"))
+        texts.join(found.filter(F.size("marks") > 0), "doc_id").select("doc_id", "text", F.explode("marks").alias("mark"))
+        .select("mark.anchor", "doc_id", start.alias("start"),
+                F.substring("text", (start + 1).cast("int"), (end - start).cast("int")).alias("body"))
     )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,22 +236,20 @@ def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
             yield from spans_of(held)
 
     def spans_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        # Rows come in order of anchor, body, doc_id and start: the first of equal bodies is the earliest.
+        # Only rows that repeat a document whole bring a body twice.
         anchor, body = rows["anchor"].to_numpy(), rows["body"].to_numpy()
-        new = np.r_[True, (anchor[1:] != anchor[:-1]) | (body[1:] != body[:-1])]
-        copies = rows[~new]
-        yield pd.DataFrame({"doc_id": copies["doc_id"], "start": copies["start"],
-                            "end": copies["start"] + copies["body"].str.len()})
-        once = rows[new]
+        once = rows[np.r_[True, (anchor[1:] != anchor[:-1]) | (body[1:] != body[:-1])]]
         once = once[once["anchor"].duplicated(keep=False)]
         if len(once):
             yield _earlier(once, least)
 
-    return (
+    compared = (
         around.repartition("anchor").sortWithinPartitions("anchor", "body", "doc_id", "start")
         .mapInPandas(compare, f"doc_id {kind}, start long, end long")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
+    copies = found.select("doc_id", F.explode("copies").alias("span")).select(
+        "doc_id", F.shiftright("span", 32).alias("start"), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)).alias("end"))
+    return copies.unionByName(compared).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def without_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
@@ -215,7 +260,7 @@ def without_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
     empty. Rows that repeat a ``doc_id`` with the same text are treated as one
     document. Rows without an id are left whole. Other columns are not read.
     """
-    spans = checkpointed(repeated_spans(docs, least)).select(F.col("doc_id").alias("_id"), F.array_sort("spans").alias("spans"))
+    spans = repeated_spans(docs, least).withColumn("spans", F.array_sort("spans"))
 
     @F.pandas_udf("removed array<struct<start: long, end: long>>, kept binary")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
@@ -231,6 +276,8 @@ def without_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
             rows.append((runs, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))))
         return pd.DataFrame(rows, columns=["removed", "kept"])
 
-    texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
-    joined = texts.join(spans, F.col("doc_id") == F.col("_id"), "left").withColumn("cut", cut("text", "spans"))
-    return joined.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.removed", "cut.kept")
+    # The same texts are joined on the same key while spans are sought, so Spark shuffles them once.
+    named = _texts(docs).join(spans, "doc_id", "left")
+    unnamed = docs.filter("doc_id IS NULL").select("doc_id", whole_text().cast("binary").alias("text"))
+    cut_texts = named.unionByName(unnamed, allowMissingColumns=True).withColumn("cut", cut("text", "spans"))
+    return cut_texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "cut.removed", "cut.kept")
