@@ -137,16 +137,21 @@ def _earlier(rows: pd.DataFrame, least: int) -> pd.DataFrame:
     bodies = rows["body"].tolist()
     sizes = np.array([len(b) for b in bodies], np.int64)
     own = np.repeat(np.arange(len(bodies)), sizes)
-    doc, start = rows["doc_id"].to_numpy(), rows["start"].to_numpy()
-    place = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + start[own]
+    doc = rows["doc_id"].to_numpy()
+    place = np.arange(len(own)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + rows["start"].to_numpy()[own]
     turn = np.unique(doc, return_inverse=True)[1][own]
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    size = np.zeros(len(own), np.int64)
     for length, at in maximal_repeats(bodies, least):
         first = np.lexsort((place[at], turn[at]))[0]
         later = at[(turn[at] != turn[at[first]]) | (place[at] != place[at[first]])]
-        found.append((later, np.full(len(later), length)))
-    at, length = (np.concatenate(x) for x in zip(*found))
-    return pd.DataFrame({"doc_id": doc[own[at]], "start": place[at], "end": place[at] + length})
+        size[later] = np.maximum(size[later], length)
+    # Repeats lie within each other and overlap: one span for each run of bytes that they cover.
+    at = np.flatnonzero(size)
+    end = np.maximum.accumulate(at + size[at])
+    opens = np.flatnonzero(np.r_[True, (own[at][1:] != own[at][:-1]) | (at[1:] > end[:-1])][: len(at)])
+    closes = np.r_[opens[1:], len(at)][: len(opens)] - 1
+    start = at[opens]
+    return pd.DataFrame({"doc_id": doc[own[start]], "start": place[start], "end": place[start] + end[closes] - start})
 
 
 def _marks(ids: pa.Array, texts: pa.Array, least: int) -> pa.RecordBatch:
