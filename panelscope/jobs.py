@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelscope.plans import history, provider_loads, market_share as ms, weekly_ops as wo
+from panelscope.plans import history, patients, provider_loads, spellings, market_share as ms, weekly_ops as wo
 from panelscope.sources import sinks
 from panelscope.sources.tables import read_table
 from panelscope.streaming.bookings import merge_batch, next_batch
@@ -191,6 +191,32 @@ def city_market_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
     return ms.city_market_concentration(_weekly(spark, base_dir))
 
 
+def provider_share_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Week-over-week change of each provider's long-window shares in each city."""
+    return history.provider_share_trend(city_share_snapshot_history(spark, base_dir))
+
+
+def provider_panel_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New and returning patients per provider and week, and the panel's size so far."""
+    return patients.provider_panel_growth(read_table(spark, base_dir, "bookings"))
+
+
+def view_booking_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of schedule views followed by a booking, by week, booking type and wait."""
+    return patients.view_booking_conversion(
+        read_table(spark, base_dir, "schedule_views"), read_table(spark, base_dir, "bookings"))
+
+
+def city_spelling_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every spelling of a city with the standard one."""
+    return spellings.city_spelling_map(_weekly(spark, base_dir))
+
+
+def misspelled_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values that the reports leave out because they nearly match a segment's spelling."""
+    return spellings.misspelled_segments({name: read_table(spark, base_dir, name) for name in spellings.SEGMENT_VALUES})
+
+
 # ---------------------------------------------------------------------------
 # Writers: run a job and store its result the way its table is kept.
 # ---------------------------------------------------------------------------

@@ -18,9 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelscope.functions import share_or_null, share_or_zero
 from panelscope.operators.tables import attach_anchors
 from panelscope.plans import market_share as ms
 from panelscope.sources.sinks import merge_partitions
@@ -83,6 +84,27 @@ def provider_share_history(
     )
 
 
+def provider_share_trend(snapshots: DataFrame) -> DataFrame:
+    """Long-window shares per provider and city in every snapshot, and their change from a week before.
+
+    ``snapshots`` is the city share history. A renamed provider stays one
+    series. Changes are NULL where the week before has no row or no share.
+    """
+    series = [ms.USER, ms.DTYPE, ms.CITY]
+    long = [c for c in ms.CITY_SHARE_COLUMNS if c.startswith("r28_")]
+    own = {m: F.sum(f"r28_{m}").alias(m) for m in (ms.BOOKED_P, ms.OFFERED_P)}
+    market = {m: F.max(f"r28_{m}").alias(m) for m in (ms.BOOKED, ms.OFFERED)}
+    volumes = snapshots.select(ANCHOR, *series, ms.NAME, *long).distinct().groupBy(ANCHOR, *series).agg(
+        *own.values(), *market.values())
+    booked, offered = "r28_net_booked_appointments_share", "r28_net_offers_from_total_offers_share"
+    shares = volumes.select(ANCHOR, *series, share_or_zero(ms.BOOKED_P, ms.BOOKED).alias(booked),
+                            share_or_null(ms.OFFERED_P, ms.OFFERED).alias(offered))
+    before = Window.partitionBy(*series).orderBy(ANCHOR)
+    follows = F.lag(ANCHOR).over(before) == F.date_sub(ANCHOR, 7)
+    change = lambda share: F.when(follows, F.col(share) - F.lag(share).over(before)).alias(f"{share}_change")
+    return shares.select(ANCHOR, *series, booked, change(booked), offered, change(offered))
+
+
 def _chunks(items: list, size: int) -> Iterator[list]:
     for i in range(0, len(items), size):
         yield items[i : i + size]

@@ -8,6 +8,8 @@ import pytest
 
 from panelscope import jobs
 from panelscope.plans import market_share_sql as msql
+from panelscope.plans import patients_sql as psql
+from panelscope.plans import spellings_sql as ssql
 from panelscope.plans import weekly_ops_sql as wsql
 from tests.compare import assert_matches_sql
 
@@ -31,6 +33,11 @@ CASES = {
     "city_market_concentration": msql.CITY_MARKET_CONCENTRATION_SQL,
     "city_share_snapshot_history": msql.CITY_SHARE_SNAPSHOT_HISTORY_SQL,
     "provider_share_snapshot_history": msql.PROVIDER_SHARE_SNAPSHOT_HISTORY_SQL,
+    "provider_share_trend": msql.PROVIDER_SHARE_TREND_SQL,
+    "provider_panel_growth": psql.PROVIDER_PANEL_GROWTH_SQL,
+    "view_booking_conversion": psql.VIEW_BOOKING_CONVERSION_SQL,
+    "city_spelling_map": ssql.CITY_SPELLING_MAP_SQL,
+    "misspelled_segments": ssql.MISSPELLED_SEGMENTS_SQL,
     "weekly_capacity": wsql.WEEKLY_CAPACITY_SQL,
     "weekly_wait": wsql.WEEKLY_WAIT_SQL,
     "weekly_wait_by_provider": wsql.WEEKLY_WAIT_BY_PROVIDER_SQL,
