@@ -6,7 +6,9 @@ every suffix, each string of ``least`` bytes is assigned to one anchor: the
 anchors, so only the surroundings of anchors that occur more than once are
 compared, those of one anchor together. Surroundings that are equal as a whole
 are told by a 64-bit hash beside the anchor's own, and only the earliest of them
-is moved and compared with those that differ.
+is moved and compared with those that differ. An anchor with very many different
+surroundings, such as a common line, is told apart by more and more of the text
+beside it until no group is too large for one suffix array.
 
 They are indexed by an enhanced suffix array. A scan with a stack lists its
 common-prefix intervals. An interval is a maximal repeat if its occurrences
@@ -18,6 +20,7 @@ they cover exactly what also starts earlier.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,6 +34,8 @@ from panelscope.llm.text import checkpointed, whole_text
 PIECE = 32
 #: Bytes of surroundings that one suffix array covers, and of texts whose anchors are sought together.
 INDEXED, SCANNED = 1 << 20, 1 << 21
+#: Different surroundings of one anchor that are compared as they are.
+CROWDED = 8_000
 
 
 def _words_at(text: np.ndarray, kind: str) -> np.ndarray:
@@ -39,13 +44,14 @@ def _words_at(text: np.ndarray, kind: str) -> np.ndarray:
 
 
 def anchors(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
-    """``nth text, hash, first start, last start`` of every anchor.
+    """``nth text, hash, first start, last start, place`` of every anchor.
 
     The starts are those of the strings of ``least`` bytes that belong to it.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     if not len(sizes) or sizes.max() < least:
-        return (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        none = np.zeros(0, np.int64)
+        return none, np.zeros(0, np.uint64), none, none, none
     begin = np.cumsum(sizes) - sizes
     words = _words_at(np.frombuffer(b"".join(texts) + bytes(PIECE), np.uint8), "<u8")
     with np.errstate(over="ignore"):
@@ -67,7 +73,7 @@ def anchors(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
     place = (lowest[begin[text] + start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     new = np.flatnonzero(np.r_[True, (place[1:] != place[:-1]) | (text[1:] != text[:-1])])
     last = np.r_[new[1:], len(text)] - 1
-    return text[new], mixed[place[new]], start[new], start[last]
+    return text[new], mixed[place[new]], start[new], start[last], place[new] - begin[text[new]]
 
 
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -165,7 +171,7 @@ def _marks(ids: pa.Array, texts: pa.Array, least: int) -> pa.RecordBatch:
         held.append(value.as_py())
         size += len(held[-1])
         if size > SCANNED or n == len(texts):
-            nth, anchor, first, last = anchors(held, least)
+            nth, anchor, first, last, _ = anchors(held, least)
             hashes = [xxhash.xxh3_64_intdigest(held[t][a:b])
                       for t, a, b in zip(nth.tolist(), first.tolist(), (last + least).tolist())]
             found.append((nth + begin, anchor, np.array(hashes, np.uint64), first, last + least))
@@ -195,6 +201,49 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.filter("doc_id IS NOT NULL").select("doc_id", whole_text().cast("binary").alias("text"))
 
 
+def _told_apart(around: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Surroundings of crowded anchors (``doc_id, start, body``), regrouped by more of their text.
+
+    A string of ``least`` bytes that holds a shorter known piece reaches beyond
+    it by half of what is missing, on the left or else on the right. Each body
+    is cut into the strings of either kind, which are grouped by the longer
+    piece that they hold. What is still crowded is cut again. In the end the
+    piece is the string itself, so groups get small whatever the texts.
+
+    Returns spans ``doc_id, start, end`` that repeat an earlier body whole, and
+    the earliest place of every other body with its group, as ``anchor``.
+    """
+    @F.pandas_udf("int")
+    def anchor_place(bodies: pd.Series) -> pd.Series:
+        return pd.Series(anchors(bodies.tolist(), least)[4], dtype="int32")
+
+    known, copies, settled = PIECE, [], []
+    rows = around.select("doc_id", "start", "body", anchor_place("body").alias("at"))
+    while True:
+        more = (least - known + 1) // 2
+        known += more
+        turn = F.col("at") - more + 1  # the first start of a string that reaches further to the right
+        skipped = F.greatest(turn, F.lit(0))
+        sides = F.array(
+            F.when(turn > 0, F.struct("start", F.substring("body", F.lit(1), turn - 1 + least).alias("body"),
+                                      (turn - 1).alias("at"))),
+            F.when(F.octet_length("body") - least >= skipped, F.struct(
+                (F.col("start") + skipped).alias("start"),
+                F.substring("body", skipped + 1, F.octet_length("body")).alias("body"), (F.col("at") - skipped).alias("at"))))
+        parts = checkpointed(
+            rows.select("doc_id", F.explode(F.filter(sides, lambda x: x.isNotNull())).alias("side")).select("doc_id", "side.*")
+            .withColumn("anchor", F.xxhash64(F.substring("body", F.col("at") + 1, F.lit(known)))))
+        bodies = checkpointed(parts.groupBy("anchor", "body", "at").agg(F.min(F.struct("doc_id", "start")).alias("first")))
+        copies.append(parts.join(bodies, ["anchor", "body", "at"]).filter(F.struct("doc_id", "start") != F.col("first")).select(
+            "doc_id", "start", (F.col("start") + F.octet_length("body")).alias("end")))
+        bodies = bodies.select("anchor", "first.doc_id", "first.start", "body", "at")
+        crowded = checkpointed(bodies.groupBy("anchor").count().filter(F.col("count") > CROWDED).select("anchor"))
+        settled.append(bodies.join(crowded, "anchor", "left_anti").drop("at"))
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, copies), reduce(DataFrame.unionByName, settled)
+        rows = bodies.join(crowded, "anchor", "left_semi")
+
+
 def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
     """``doc_id, spans`` of the documents with repeats: what also starts earlier, as ``start, end`` in bytes.
 
@@ -215,19 +264,23 @@ def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
         texts.mapInArrow(find, f"doc_id {kind}, anchor long, body long, span long")
         .repartition("anchor").sortWithinPartitions("anchor", "body", "doc_id", "span")
         .withColumn("copy", F.col("body").isNull() | (place != F.first(place).over(equal)))
+        .withColumn("bodies", F.count(F.when(~F.col("copy"), 1)).over(beside))
         .withColumn("compared", ~F.col("copy") & (F.min("body").over(beside) != F.max("body").over(beside)))
     )
+    compared_if = lambda few: F.collect_set(F.when(F.col("compared") & few, F.struct("anchor", "span")))
     found = checkpointed(
         marks.filter("copy OR compared").groupBy("doc_id").agg(
             F.collect_list(F.when(F.col("copy"), F.col("span"))).alias("copies"),
-            F.collect_set(F.when(F.col("compared"), F.struct("anchor", "span"))).alias("marks"))
+            compared_if(F.col("bodies") <= CROWDED).alias("marks"), compared_if(F.col("bodies") > CROWDED).alias("crowded"))
     )
     start, end = F.shiftright("mark.span", 32), F.col("mark.span").bitwiseAND(F.lit(0xFFFFFFFF))
-    around = (
-        texts.join(found.filter(F.size("marks") > 0), "doc_id").select("doc_id", "text", F.explode("marks").alias("mark"))
-        .select("mark.anchor", "doc_id", start.alias("start"),
-                F.substring("text", (start + 1).cast("int"), (end - start).cast("int")).alias("body"))
-    )
+
+    def surroundings(marks: str) -> DataFrame:
+        return (
+            texts.join(found.filter(F.size(marks) > 0), "doc_id").select("doc_id", "text", F.explode(marks).alias("mark"))
+            .select("mark.anchor", "doc_id", start.alias("start"),
+                    F.substring("text", (start + 1).cast("int"), (end - start).cast("int")).alias("body"))
+        )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -248,12 +301,16 @@ def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
         if len(once):
             yield _earlier(once, least)
 
+    copies = found.select("doc_id", F.explode("copies").alias("span")).select(
+        "doc_id", F.shiftright("span", 32).alias("start"), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)).alias("end"))
+    around = surroundings("marks")
+    if not found.filter(F.size("crowded") > 0).isEmpty():
+        more_copies, told_apart = _told_apart(surroundings("crowded"), least)
+        copies, around = copies.unionByName(more_copies), around.unionByName(told_apart)
     compared = (
         around.repartition("anchor").sortWithinPartitions("anchor", "body", "doc_id", "start")
         .mapInPandas(compare, f"doc_id {kind}, start long, end long")
     )
-    copies = found.select("doc_id", F.explode("copies").alias("span")).select(
-        "doc_id", F.shiftright("span", 32).alias("start"), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)).alias("end"))
     return copies.unionByName(compared).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
