@@ -244,7 +244,7 @@ def land_schedule_views(spark: SparkSession, base_dir: str, out: str) -> None:
     stop adds no duplicates, and late views go to their event week.
     """
     landed = wo.landed_views(read_table(spark, base_dir, "schedule_views"))
-    sinks.append_new_keys(landed, out, ["view_id"], [wo.WEEK])
+    sinks.append_new_keys(landed, out, ["view_id"], wo.WEEK)
 
 
 def merge_provider_load(spark: SparkSession, base_dir: str, out: str) -> None:

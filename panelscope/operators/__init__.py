@@ -7,7 +7,6 @@ from panelscope.operators.tables import (
     latest_per_key,
     newest_first,
     number_rows,
-    one_per_key,
     running_count,
 )
 
@@ -18,6 +17,5 @@ __all__ = [
     "latest_per_key",
     "newest_first",
     "number_rows",
-    "one_per_key",
     "running_count",
 ]

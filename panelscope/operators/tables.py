@@ -97,11 +97,6 @@ def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     return picked.select(key, *[F.col("_row")[c].alias(c) for c in others])
 
 
-def one_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Collapse rows that repeat a key; meant for identical re-delivered copies."""
-    return df.dropDuplicates(list(key))
-
-
 def align_on_spine(spine: DataFrame, tables: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join each summary to the spine's periods; absent periods give NULLs.
 
@@ -131,13 +126,14 @@ def attach_anchors(
     number, each row is repeated for the blocks its range can reach
     (``ceil(max_days / 7) + 1``: five for 28 days), and the exact bound is
     checked after the join. ``anchors`` holds one row per anchor date and no
-    other columns.
+    other columns: one per calendar day at most, so every task can hold it and
+    the repeated rows are never shuffled.
     """
     span = -(-max_days // 7)
     keyed_rows = rows.withColumn(
         "_block", F.explode(F.sequence(week_bucket(date), week_bucket(date) + F.lit(span)))
     )
     keyed_anchors = anchors.select(F.col(anchor), week_bucket(anchor).alias("_block"))
-    paired = keyed_rows.join(keyed_anchors, on="_block", how="inner").drop("_block")
+    paired = keyed_rows.join(F.broadcast(keyed_anchors), on="_block", how="inner").drop("_block")
     days = F.datediff(F.col(anchor), F.col(date))
     return paired.where((days >= 0) & (days <= max_days))

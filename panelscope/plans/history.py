@@ -3,10 +3,10 @@
 For each distinct week W of ``provider_weekly``, a snapshot is the report
 computed over only the rows dated on or before W, with W as the anchor. Rather
 than one job per anchor, all anchors are computed in one distributed job: the
-weekly inputs are pre-aggregated once (own sums per provider, city and week;
-collapsed market figures per type, city and week), each weekly row is paired
-with the anchors whose long window holds it (at most five for weekly data, by
-an equi-join on 7-day blocks), and the report is computed with ``anchor_week``
+weekly inputs are pre-aggregated and checkpointed once (own sums per provider,
+city and week; collapsed market figures per type, city and week), each weekly
+row is paired with the anchors whose long window holds it (at most five for
+weekly data) as it is read, and the report is computed with ``anchor_week``
 as an extra key of every grouping, join and window.
 
 Work therefore grows with (weekly rows x 5), not with (rows x anchors), and
@@ -45,7 +45,8 @@ def anchored_slice(weekly: DataFrame, anchors: DataFrame, bounded: bool = True)
     only weeks between the first anchor minus 28 days and the last anchor are
     read, a runtime partition filter on a week-partitioned table, so a chunk
     reads only its own weeks.
-    The result is checkpointed once and feeds every branch of the report.
+    The weekly rows are checkpointed once, before they are paired, and feed
+    every branch of the report.
     """
     if bounded:
         first = anchors.agg(F.min(ANCHOR)).scalar()
@@ -59,9 +60,9 @@ def anchored_slice(weekly: DataFrame, anchors: DataFrame, bounded: bool = True)
         F.max(ms.BOOKED).alias(ms.BOOKED),
         F.max(ms.INITIAL).alias(ms.INITIAL),
     )
-    paired = attach_anchors(per_week, ms.WEEK, anchors.select(ANCHOR), ANCHOR, ms.LONG_WINDOW_DAYS)
-    aged = paired.withColumn(ms.AGE, F.datediff(F.col(ANCHOR), F.col(ms.WEEK)))
-    return ms.materialize(aged)
+    dates = ms.materialize(anchors.select(ANCHOR))
+    paired = attach_anchors(ms.materialize(per_week), ms.WEEK, dates, ANCHOR, ms.LONG_WINDOW_DAYS)
+    return paired.withColumn(ms.AGE, F.datediff(F.col(ANCHOR), F.col(ms.WEEK)))
 
 
 def city_share_history(weekly: DataFrame, anchors: DataFrame | None = None) -> DataFrame:

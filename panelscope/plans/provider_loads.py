@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelscope.plans.market_share import CITY, DOC_ID, DTYPE, WEEK
-from panelscope.sources.sinks import checkpointed, merge_partitions
+from panelscope.sources.sinks import checkpointed, in_partitions, merge_partitions
 from panelscope.streaming.tables import read_kept
 
 LOAD_KEY = [WEEK, DOC_ID, DTYPE, CITY]
@@ -37,7 +37,7 @@ def merge_load(spark: SparkSession, load: DataFrame, path: str) -> None:
     """
     weeks = [row[0] for row in load.select(WEEK).distinct().collect()]
     stored = read_kept(spark, path, load.columns, [WEEK])
-    rows = load if stored is None else stored.where(F.col(WEEK).isin(weeks)).unionByName(load)
+    rows = load if stored is None else in_partitions(stored, WEEK, weeks).unionByName(load)
     merge_partitions(checkpointed(provider_weekly_upsert(rows)), path, [WEEK])
 
 

@@ -70,25 +70,31 @@ def _read_existing(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def in_partitions(stored: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
+    """The rows of ``stored`` in the partitions ``values`` of ``column``, named in the scan's filter; None is NULL."""
+    named = F.col(column).isin([v for v in values if v is not None])
+    return stored.where(named | F.col(column).isNull() if None in values else named)
+
+
 def append_new_keys(
     df: DataFrame,
     path: str,
     key: Sequence[str],
-    partition_cols: Sequence[str],
+    partition: str,
 ) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet stored at ``path``.
 
-    ``df`` must hold one row per key. The key must include the partition
-    columns' values implicitly (a key always lands in the same partition), so
-    the anti-join is done on partition columns plus key, which lets Spark prune
-    the stored table to the partitions the new rows touch.
+    ``df`` must hold one row per key, and a key must always land in the same
+    ``partition``, a column of few values such as a week. Only the keys stored
+    in the partitions that the new rows touch are read.
     """
     existing = _read_existing(df.sparkSession, path)
     rows = df
     if existing is not None:
-        on = list(dict.fromkeys([*partition_cols, *key]))
-        rows = df.join(existing.select(*on), on=on, how="left_anti")
-    clustered(rows, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+        df = checkpointed(df)
+        touched = [row[0] for row in df.select(partition).distinct().collect()]
+        rows = df.join(in_partitions(existing, partition, touched).select(*key), on=list(key), how="left_anti")
+    clustered(rows, [partition]).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -32,16 +32,18 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     df.coalesce(1).write.mode("overwrite").parquet(f"{path}/{VERSION}={version}")
 
 
-def latest_version(spark: SparkSession, path: str) -> int:
-    """The newest version of the table at ``path``; -1 if it has none."""
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int:
+    """The newest version of the table at ``path``, or the newest ``before`` another; -1 if it has none."""
     kept = read_kept(spark, path, [VERSION])
+    if kept is not None and before is not None:
+        kept = kept.where(F.col(VERSION) < before)
     newest = None if kept is None else kept.agg(F.max(VERSION)).first()[0]
     return -1 if newest is None else int(newest)
 
 
-def read_latest(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame | None:
-    """The newest version of the table at ``path`` in ``columns`` order; None if it has none."""
-    newest = latest_version(spark, path)
+def read_latest(spark: SparkSession, path: str, columns: Sequence[str], before: int | None = None) -> DataFrame | None:
+    """The version that :func:`latest_version` finds, in ``columns`` order; None if there is none."""
+    newest = latest_version(spark, path, before)
     if newest < 0:
         return None
     return spark.read.parquet(f"{path}/{VERSION}={newest}").select(*columns)

@@ -1,17 +1,18 @@
 """Weekly waits and state breaches, kept current from the schedule view stream.
 
-The stream is de-duplicated on ``view_id`` with streaming state and no
-watermark, so a copy is recognised however late it comes and no late view is
-dropped. The distinct views feed one streaming aggregate per (week, booking
-state) holding, for each wait segment, the sum of hours and the number of
-views with hours. That state is small (weeks x states rows, whatever the
-number of views) and survives restarts in the stream's checkpoint.
-
-The aggregate runs in complete mode: every micro-batch emits all of its rows,
-from which the per-state means, the weekly means (sums and counts added over
-states) and the weekly breach counts are rebuilt and written as a new version. A count
-can therefore go down as well as up when late views move a state's mean, and
-a replayed batch rewrites the same tables.
+No streaming state is held. Each micro-batch stores the ids of the views it
+brings, partitioned by week. A copy has the event time of its view, so only the
+ids stored for the batch's own weeks are read to tell copies from new views,
+however late they come. No watermark is involved and no late view is dropped.
+
+What the new views add is merged into a small table of one row per (week,
+booking state): for each wait segment, the sum of hours and the number of views
+with hours. From it the per-state means, the weekly means and the weekly breach
+counts are rebuilt, each as a new version. A count can therefore go down as
+well as up when late views move a state's mean.
+
+Ids and sums lie beside the stream's progress and carry its batch numbers. A
+batch that is run again after a stop starts from what earlier batches left.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelscope.functions.columns import week_ending
@@ -33,58 +35,52 @@ from panelscope.plans.weekly_ops import (
     segment_sums,
     state_means,
     wait_breaches,
-    wait_means,
     weekly_means,
 )
-from panelscope.sources.sinks import checkpointed
-from panelscope.streaming.tables import write_version
+from panelscope.sources.sinks import checkpointed, clustered, in_partitions
+from panelscope.streaming.tables import read_kept, read_latest, write_version
 
 WAIT_TABLE_COLUMNS = [WEEK, *WAIT_COLUMNS]
 STATE_TABLE_COLUMNS = [WEEK, STATE, *WAIT_COLUMNS]
-
-
-def distinct_views(views: DataFrame) -> DataFrame:
-    """Each view once, with its week; the de-duplication state keeps every id."""
-    needed = ["view_id", VIEW_TIME, "subscriber_plan_type_1", "booking_type", STATE, WAIT_HOURS]
-    return views.select(*needed).dropDuplicates(["view_id"]).withColumn(WEEK, week_ending(VIEW_TIME))
-
-
-def weekly_wait_updates(views: DataFrame) -> DataFrame:
-    """Streaming weekly means of the four wait segments."""
-    return distinct_views(views).groupBy(WEEK).agg(*wait_means())
-
-
-def state_segment_sums(views: DataFrame) -> DataFrame:
-    """Streaming per (week, state): each segment's hour sum and count of views with hours."""
-    rows = distinct_views(views).withColumn(SEGMENT, segment_code())
-    return segment_sums(rows, [WEEK, STATE])
-
-
-def whole_table_sink(path: str, after: Callable[[], None] | None = None):
-    """``foreachBatch`` sink that writes a complete-mode batch as the newest version of ``path``."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, path, batch_id)
-        if after is not None:
-            after()
-
-    return sink
+_BATCH = "batch"
+
+
+def merge_views(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Merge views into the table at ``path`` as batch ``batch_id``; returns all (week, state) segment sums."""
+    spark = batch.sparkSession
+    rows = checkpointed(
+        batch.select("view_id", week_ending(VIEW_TIME).alias(WEEK), STATE, segment_code().alias(SEGMENT), WAIT_HOURS)
+        .dropDuplicates(["view_id"]))
+    new = rows
+    stored = read_kept(spark, f"{path}/seen", ["view_id", WEEK, _BATCH], [WEEK])
+    if stored is not None:
+        # One value per calendar week, named in the scan's filter.
+        weeks = [row[0] for row in rows.select(WEEK).distinct().collect()]
+        seen = in_partitions(stored, WEEK, weeks).where(F.col(_BATCH) < batch_id)
+        new = checkpointed(rows.join(seen.select("view_id"), "view_id", "left_anti"))
+    clustered(new.select("view_id", WEEK), [WEEK]).write.mode("overwrite").partitionBy(WEEK).parquet(
+        f"{path}/seen/{_BATCH}={batch_id}")
+    sums = segment_sums(new, [WEEK, STATE])
+    before = read_latest(spark, f"{path}/sums", sums.columns, before=batch_id)
+    if before is not None:
+        added = [c for c in sums.columns if c not in (WEEK, STATE)]
+        sums = before.unionByName(sums).groupBy(WEEK, STATE).agg(*[F.sum(c).alias(c) for c in added])
+    sums = checkpointed(sums)
+    write_version(sums, f"{path}/sums", batch_id)
+    return sums
 
 
 def wait_tables_sink(
-    state_path: str | None,
-    breaches_path: str | None,
+    kept_path: str,
+    state_path: str | None = None,
+    breaches_path: str | None = None,
     wait_path: str | None = None,
     after: Callable[[], None] | None = None,
 ):
-    """``foreachBatch`` sink rebuilding the state means, breach counts and weekly means.
-
-    The batch (all (week, state) sums) is checkpointed once, so the three
-    tables do not each re-run the micro-batch.
-    """
+    """``foreachBatch`` sink that merges views at ``kept_path`` and rebuilds the tables whose paths are given."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sums = checkpointed(batch)
+        sums = merge_views(batch, kept_path, batch_id)
         means = state_means(sums)
         if state_path is not None:
             write_version(means, state_path, batch_id)
@@ -98,12 +94,18 @@ def wait_tables_sink(
     return sink
 
 
-def _start(df: DataFrame, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        df.writeStream.outputMode("complete")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-    )
+def start_wait_tables(
+    views: DataFrame,
+    checkpoint: str,
+    state_path: str | None = None,
+    breaches_path: str | None = None,
+    wait_path: str | None = None,
+    available_now: bool = False,
+    after: Callable[[], None] | None = None,
+) -> StreamingQuery:
+    """Start the stream keeping per-state means, breach counts and weekly means."""
+    sink = wait_tables_sink(f"{checkpoint}/views", state_path, breaches_path, wait_path, after)
+    writer = views.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -117,18 +119,4 @@ def start_weekly_wait(
     after: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Start the stream that keeps the weekly mean waits at ``wait_path``."""
-    return _start(weekly_wait_updates(views), whole_table_sink(wait_path, after), checkpoint, available_now)
-
-
-def start_wait_tables(
-    views: DataFrame,
-    checkpoint: str,
-    state_path: str | None = None,
-    breaches_path: str | None = None,
-    wait_path: str | None = None,
-    available_now: bool = False,
-    after: Callable[[], None] | None = None,
-) -> StreamingQuery:
-    """Start the stream keeping per-state means, breach counts and weekly means."""
-    sink = wait_tables_sink(state_path, breaches_path, wait_path, after)
-    return _start(state_segment_sums(views), sink, checkpoint, available_now)
+    return start_wait_tables(views, checkpoint, wait_path=wait_path, available_now=available_now, after=after)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -16,9 +17,29 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def checkpoints(monkeypatch):
+    """The plans of all that the reports checkpoint while they are built."""
+    from panelscope.operators import tables
+    from panelscope.plans import market_share, weekly_ops
+    from panelscope.sources import sinks
+
+    plans, write = [], sinks.checkpointed
+
+    def recorded(df):
+        plans.append(_plan(df))
+        return write(df)
+
+    for module in (tables, market_share, weekly_ops):
+        monkeypatch.setattr(module, "checkpointed", recorded)
+    return plans
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_python_or_cartesian_nodes(spark, data_dir, name):
-    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+def test_no_python_or_cartesian_nodes(spark, data_dir, name, checkpoints):
+    last = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    plan = "\n".join([*checkpoints, last])
+    assert "FileScan parquet" in plan
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
 
@@ -37,24 +58,29 @@ def test_scorecard_scans_are_pruned_and_bounded(spark, data_dir):
     assert "GreaterThanOrEqual(schedule_viewed_event_date_utc" in views_plan
 
 
-def test_city_share_reads_provider_table_twice_at_most(spark, data_dir):
-    plan = _plan(jobs.report_city_share(spark, os.path.join(data_dir, "sf0.001")))
-    scans = plan.count("FileScan parquet")
-    assert scans <= 3, plan
+@pytest.mark.parametrize("name, table", [
+    ("report_city_share", "provider_weekly"), ("report_provider_share", "provider_weekly"), ("report_weekly_ops", "schedule_views")])
+def test_reports_read_their_largest_table_once(spark, data_dir, name, table, checkpoints):
+    """Scans of the week column alone, which find the newest week, don't count."""
+    last = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
+    scans = {line[line.index("FileScan"):] for plan in (*checkpoints, last) for line in plan.split("\n")
+             if "FileScan" in line and f"{table}.parquet" in line and not re.search(r"ReadSchema: struct<\w+:date>", line)}
+    assert len(scans) == 1, scans
 
 
-def test_scorecard_reads_views_once(spark, data_dir):
-    from panelscope.plans import weekly_ops as wo
+def test_history_shuffles_no_row_once_for_each_anchor(spark, data_dir):
+    """Also where Spark doesn't take the anchors for small by itself."""
+    from panelscope.plans import history
     from panelscope.sources.tables import read_table
 
-    base = os.path.join(data_dir, "sf0.001")
-    tables = {t: read_table(spark, base, t) for t in
-              ("slot_capacity", "schedule_views", "bookings", "network_weekly", "subscribers_weekly")}
-    df = wo.report_weekly_ops(*tables.values())
-    df.collect()
-    final = df._jdf.queryExecution().executedPlan().toString()
-    assert final.count("ReadSchema: struct<schedule_viewed_event_date_utc") + final.count(
-        "FileScan parquet [schedule_viewed_event_date_utc") <= 2
+    weekly = read_table(spark, os.path.join(data_dir, "sf0.001"), "provider_weekly")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(history.anchored_slice(weekly, history.anchor_weeks(weekly), bounded=False))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_anchor_prunes_week_partitions_of_the_kept_table(spark, data_dir):

@@ -24,8 +24,8 @@ def _odd(spark, data_dir, name):
 def test_landing_views_twice_adds_no_duplicates(spark, data_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="landed-"), "views")
     landed = wo.landed_views(_odd(spark, data_dir, "schedule_views"))
-    append_new_keys(landed, out, ["view_id"], [wo.WEEK])
-    append_new_keys(landed, out, ["view_id"], [wo.WEEK])
+    append_new_keys(landed, out, ["view_id"], wo.WEEK)
+    append_new_keys(landed, out, ["view_id"], wo.WEEK)
     stored = spark.read.parquet(out)
     assert stored.count() == landed.count() == stored.select("view_id").distinct().count()
     late = stored.where(F.to_date("schedule_viewed_event_date_utc") > F.col(wo.WEEK))

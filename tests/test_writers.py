@@ -35,7 +35,8 @@ def test_backfill_resumes(spark, data_dir):
     again = jobs.backfill_provider_share_history(spark, base, out)
     stored = spark.read.parquet(out)
     assert stored.count() == jobs.provider_share_snapshot_history(spark, base).count()
-    assert again <= built
+    # Only weeks that have no report rows, and so no partition, are tried again.
+    assert again == built - stored.select("anchor_week").distinct().count() < built
 
 
 def test_bookings_upsert_is_idempotent_and_newer_wins(spark, data_dir):
