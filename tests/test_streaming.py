@@ -219,3 +219,13 @@ def test_live_scorecard_equals_batch_after_restart(spark, data_dir, run_dir):
     )
     assert got.columns == want.columns
     assert_same_rows(rows_of_spark(got), rows_of_spark(want), ordered=True)
+
+
+def test_views_merged_again_after_a_stop_count_once(spark, data_dir, run_dir):
+    views = read_table(spark, os.path.join(data_dir, "odd"), "schedule_views")
+    wait = os.path.join(run_dir, "wait")
+    sink = sv.wait_tables_sink(os.path.join(run_dir, "kept"), wait_path=wait)
+    for batch_id in (0, 1, 1):
+        sink(views.where(f"view_id % 2 = {batch_id} OR view_id % 3 = 0"), batch_id)
+    got = read_latest(spark, wait, sv.WAIT_TABLE_COLUMNS)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(wo.weekly_wait(views).select(*sv.WAIT_TABLE_COLUMNS)))
