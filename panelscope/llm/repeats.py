@@ -76,31 +76,37 @@ def anchors(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
     return text[new], mixed[place[new]], start[new], start[last], place[new] - begin[text[new]]
 
 
-def suffix_array(text: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Suffixes in order of their first 256 bytes, and their ranks by the first 8, 16, ... 256 bytes."""
-    key, ranks, step = _words_at(np.r_[text, np.zeros(7, np.uint8)], ">u8"), [], 8
+def suffix_array(text: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Suffixes in order of their first 224 bytes, and their ranks by the first 7, 14, ... 224 bytes.
+
+    A suffix ends after ``room`` bytes, and comes before all that go on from there.
+    """
+    # Seven bytes, zeros from the end on, then how many there are: a suffix that ends comes before one that has zeros.
+    held = np.minimum(room, 7).astype(np.uint64)
+    inside = ~np.uint64(0) << (np.uint64(64) - np.uint64(8) * held)
+    key, ranks, step = (_words_at(np.r_[text, np.zeros(7, np.uint8)], ">u8") & inside) | held, [], 7
     while True:
         order = np.argsort(key, kind="stable")
         ordered = key[order]
         rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(np.r_[1, ordered[1:] != ordered[:-1]])
         ranks.append(rank)
-        if step == 256:
+        if step == 224:
             return order, ranks
         after = np.zeros(len(text), np.int64)
         after[:-step] = rank[step:]
-        key = (rank << 32) | after
+        key = (rank << 32) | np.where(room > step, after, 0)
         step *= 2
 
 
 def common_prefix(text: np.ndarray, ranks: list[np.ndarray], a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """How many bytes the suffixes at ``a`` and ``b`` have in common, up to ``most``."""
+    """How many bytes the suffixes at ``a`` and ``b`` have in common, up to ``most``, where the first of them ends."""
     size, end = np.zeros(len(a), np.int64), len(text) - 1
     for level in range(len(ranks) - 1, -1, -1):
         i, j = a + size, b + size
         same = (np.maximum(i, j) <= end) & (ranks[level][np.minimum(i, end)] == ranks[level][np.minimum(j, end)])
-        size += same * (8 << level)
-    for _ in range(7):
+        size += same * (7 << level)
+    for _ in range(6):
         i, j = a + size, b + size
         size += (np.maximum(i, j) <= end) & (text[np.minimum(i, end)] == text[np.minimum(j, end)])
     return np.minimum(size, most)
@@ -114,7 +120,7 @@ def maximal_repeats(texts: list[bytes], least: int) -> Iterator[tuple[int, np.nd
     text = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.repeat(np.cumsum(sizes), sizes)
-    order, ranks = suffix_array(text)
+    order, ranks = suffix_array(text, ends - np.arange(len(text)))
     order = order[ends[order] - order >= least]
     room = ends[order] - order
     shared = common_prefix(text, ranks, order[:-1], order[1:], np.minimum(room[:-1], room[1:]))
