@@ -77,7 +77,7 @@ def anchors(texts: list[bytes], least: int) -> tuple[np.ndarray, ...]:
 
 
 def suffix_array(text: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Suffixes in order of their first 224 bytes, and their ranks by the first 7, 14, ... 224 bytes.
+    """Suffixes in order, and their ranks by the first 7, 14, 28, ... bytes until that covers the longest.
 
     A suffix ends after ``room`` bytes, and comes before all that go on from there.
     """
@@ -91,7 +91,7 @@ def suffix_array(text: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, list[n
         rank = np.empty(len(text), np.int64)
         rank[order] = np.cumsum(np.r_[1, ordered[1:] != ordered[:-1]])
         ranks.append(rank)
-        if step == 224:
+        if step >= room.max():
             return order, ranks
         after = np.zeros(len(text), np.int64)
         after[:-step] = rank[step:]
