@@ -84,6 +84,7 @@ def mix(
     share: float = 1.5,
     most: float = 2.0,
     block_words: int = 1024,
+    beside: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """The documents' sizes and the mix itself.
 
@@ -93,22 +94,22 @@ def mix(
     ``doc_id``, ``from_word`` and ``words``. A source's pieces add up to its
     target, rounded down to whole words. Each epoch takes a document once at
     most, from its first word on. Texts without words are never taken. The
-    shuffle depends on ids and sizes only, so reruns agree. Other columns are
-    not read.
+    shuffle depends on ids and sizes only, so reruns agree. Both tables also get
+    the columns ``beside``; others are not read.
     """
-    sizes = checkpointed(docs.select("doc_id", "source", word_count(whole_text()).alias("size")))
+    sizes = checkpointed(docs.select("doc_id", "source", word_count(whole_text()).alias("size"), *beside))
     sizes = sizes.withColumn("row", F.monotonically_increasing_id())
     targets = source_targets(sizes, weights, share, most)
     targets = checkpointed(targets.withColumn("key", F.xxhash64(F.col("source").isNull(), "source")))
     rows = checkpointed(
         sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).select(
-            "row", "doc_id", "key", "size", "source_size", "target"))
+            "row", "doc_id", "key", "size", "source_size", "target", *beside))
     pieces = max(1, rows.count() // PIECE_ROWS)
     shuffled = _running(rows.filter("size > 0"), "key", F.shiftrightunsigned(F.xxhash64("doc_id", "size"), 2),
                         F.col("size"), "start", pieces)
     first, last = F.col("start"), F.col("start") + F.col("size")
     blocks = shuffled.select(
-        "key", "row", "doc_id", "start", "size",
+        "key", "row", "doc_id", "start", "size", *beside,
         F.explode(F.sequence(F.floor(first / block_words), F.floor((last - 1) / block_words))).alias("block"))
 
     slots = _slots(targets, block_words)
@@ -116,7 +117,7 @@ def mix(
     low = F.greatest(F.col("start"), F.col("block") * block_words)
     high = F.least(F.col("start") + F.col("size"), F.col("block") * block_words + F.col("room"))
     taken = blocks.join(slots, ["key", "block"]).filter(high > low).select(
-        "position", "epoch", "row", "doc_id", (low - F.col("start")).alias("from_word"), (high - low).alias("words"))
+        "position", "epoch", "row", "doc_id", (low - F.col("start")).alias("from_word"), (high - low).alias("words"), *beside)
     return rows.drop("key"), taken
 
 
@@ -160,17 +161,22 @@ def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     A document at the end of its source's last epoch is cut after the last word
     taken, its words then joined by single spaces. Documents without words, and those the mix doesn't reach, go.
     """
-    _, taken = mix(docs, **how)
-    uses = taken.groupBy("doc_id", "row", "epoch").agg(F.sum("words").alias("_words")).select(
-        F.col("doc_id").alias("_id"), "_words")
-    return _cut(docs, uses)
+    # Ids may be missing or shared, so a hash of the whole row tells which one is used.
+    marked = docs.withColumn("_mark", F.xxhash64(*[x for c in docs.columns for x in (F.col(c).isNull(), F.col(c))]))
+    rows, taken = mix(marked, beside=["_mark"], **how)
+    if not rows.groupBy("doc_id", "_mark").count().filter("count > 1").isEmpty():
+        # Each row that is repeated whole has uses of its own; one copy of its text serves them all.
+        marked = marked.dropDuplicates(["doc_id", "_mark"])
+    uses = taken.groupBy("doc_id", "_mark", "row", "epoch").agg(F.sum("words").alias("_words")).select(
+        F.col("doc_id").alias("_id"), F.col("_mark").alias("_used"), "_words")
+    return _cut(marked, uses).drop("_mark")
 
 
 def _cut(docs: DataFrame, uses: DataFrame) -> DataFrame:
     words = F.split(F.trim(single_spaced(whole_text())), " ")
     start = F.array_join(F.slice(words, 1, F.col("_words").cast("int")), " ")
     partial = F.col("_words") < word_count(whole_text())
-    joined = docs.join(uses, docs["doc_id"].eqNullSafe(uses["_id"]))
+    joined = docs.join(uses, docs["doc_id"].eqNullSafe(uses["_id"]) & (docs["_mark"] == uses["_used"]))
     text = F.when(partial, start).otherwise(F.col("text"))
     cut = joined.withColumn("text", text)
     if "n_chars" in docs.columns:
