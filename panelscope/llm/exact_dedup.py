@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscope.llm.fuse_filter import FuseFilter, build_filter
-from panelscope.llm.text import checkpointed, rows_of, single_spaced, whole_text, without_repeated_rows
+from panelscope.llm.text import checkpointed, one_row_each, single_spaced, whole_text
 
 #: Distinct digests per filter: its build then takes some 50 MB.
 KEYS_PER_FILTER = 500_000
@@ -125,6 +125,5 @@ def _apart(docs: DataFrame, found: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     """``docs`` with one row of each group of equal texts, that with the smallest ``doc_id``."""
     groups = checkpointed(duplicate_groups(docs, in_snapshot))
-    kept = groups.filter("kept").select("doc_id", "text_sha256")
-    once = without_repeated_rows(docs, kept, ["doc_id"])
-    return rows_of(once, kept.select("doc_id").distinct())
+    kept = groups.filter("kept").select("doc_id", F.col("text_sha256").alias("mark"))
+    return one_row_each(docs, groups, kept, text_digest(single_spaced(whole_text())))

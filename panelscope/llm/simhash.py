@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelscope.llm.components import connected_components
-from panelscope.llm.text import checkpointed, rows_of, whole_text, without_repeated_rows
+from panelscope.llm.text import checkpointed, one_row_each, whole_text
 
 HALF = 31
 #: Fingerprints in one part of a crowded anchor; a comparison holds two parts.
@@ -56,14 +56,14 @@ def fingerprint(text: bytes, words: int) -> int:
     return int(np.packbits(set_in * 2 > len(hashes), bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, fingerprint`` (long) of every document; NULL texts count as empty."""
+def text_fingerprint(words: int) -> Column:
+    """The fingerprint (long) of each document's text; NULL texts count as empty."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash(whole_text().cast("binary")).alias("fingerprint"))
+    return simhash(whole_text().cast("binary"))
 
 
 def _shifts() -> list[list[int]]:
@@ -175,17 +175,28 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame
     with a NULL ``doc_id`` get the component of their group. Repeated rows
     give repeated results. Other columns are not read.
     """
-    prints = checkpointed(fingerprints(docs, words))
-    nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    found = connected_components(links(nodes.filter("node IS NOT NULL"), bits)).withColumnRenamed("node", "_node")
-    groups = nodes.join(found, F.col("node") == F.col("_node"), "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, words, bits).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame, words: int, bits: int) -> DataFrame:
+    """``doc_id, fingerprint, first`` of every document, ``first`` being the document that its group keeps.
+
+    That is the smallest ``doc_id`` with its ``fingerprint``; NULL ids come last.
+    """
+    prints = checkpointed(docs.select("doc_id", text_fingerprint(words).alias("fingerprint")))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fingerprint")
+    nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min(first).alias("first")))
+    # Fingerprints are linked by their own value: ids may be missing or shared.
+    found = connected_components(links(nodes.select(F.col("fingerprint").alias("node"), "fingerprint"), bits))
+    parts = checkpointed(nodes.join(found, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
+    least = checkpointed(parts.groupBy("component").agg(F.min("first").alias("first")))
+    groups = parts.drop("first").join(least, "component").drop("component")
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "first")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, that with the smallest ``doc_id``."""
-    groups = checkpointed(near_duplicates(docs, words, bits))
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    once = without_repeated_rows(docs, kept, ["doc_id"])
-    return rows_of(once, kept.select("doc_id").distinct())
+    groups = checkpointed(_grouped(docs, words, bits))
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("fingerprint") == F.col("first.fingerprint")))
+    return one_row_each(docs, groups, kept.select("doc_id", F.col("fingerprint").alias("mark")), text_fingerprint(words))

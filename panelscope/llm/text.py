@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +34,20 @@ def rows_of(docs: DataFrame, chosen: DataFrame, doc_id: str = "doc_id") -> DataF
     return docs.join(key, docs[doc_id].eqNullSafe(key["_chosen_id"]), "left_semi")
 
 
-def without_repeated_rows(docs: DataFrame, ids: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``docs`` without rows repeated whole.
+def one_row_each(docs: DataFrame, ids: DataFrame, chosen: DataFrame, mark: Column) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and ``mark`` in ``chosen``; NULL ids match each other.
 
-    ``ids`` is a small materialized table with one row per row of ``docs``;
-    only if two of its rows agree on ``key`` are the texts compared.
+    ``mark`` tells rows apart that have no id or share one. It is only computed
+    if there are such rows in ``ids``, a materialized table with one row per row
+    of ``docs``.
     """
-    if ids.groupBy(*key).count().filter("count > 1").isEmpty():
-        return docs
-    return docs.dropDuplicates()
+    if ids.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return rows_of(docs, chosen.select("doc_id"))
+    key = chosen.select(F.col("doc_id").alias("_chosen_id"), F.col("mark").alias("_chosen_mark"))
+    marked = docs.withColumn("_mark", mark)
+    found = marked.join(
+        key, F.col("doc_id").eqNullSafe(F.col("_chosen_id")) & (F.col("_mark") == F.col("_chosen_mark")), "left_semi")
+    return found.dropDuplicates(["doc_id", "_mark"]).drop("_mark")
 
 
-__all__ = ["SPACE", "checkpointed", "rows_of", "single_spaced", "whole_text", "without_repeated_rows", "word_count"]
+__all__ = ["SPACE", "checkpointed", "one_row_each", "rows_of", "single_spaced", "whole_text", "word_count"]
