@@ -3,8 +3,9 @@
 Assignments of passwords and tokens, access keys and long hexadecimal strings
 are always reported. Other long tokens of letters and digits are candidates:
 their hashes are counted over the corpus by distinct repositories and owners. A
-token that several owners share is an example that was copied around; one that
-a single owner has looks live and is reported too.
+token that several owners share, or that is in many repositories of one, is an
+example that was copied around; one that a single owner has in few places looks
+live and is reported too.
 """
 
 from __future__ import annotations
@@ -42,13 +43,19 @@ def _found(kind: str, text: Column) -> Column:
     return F.when(likely, rows)
 
 
-def spans(docs: DataFrame, repository: str = "doc_id", owner: str = "source", most_owners: int = 1) -> DataFrame:
+def spans(
+    docs: DataFrame,
+    repository: str = "doc_id",
+    owner: str = "source",
+    most_owners: int = 1,
+    most_repositories: int = 10,
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id`` and ``spans``, an array in order of start, then kind.
 
     A span has ``start`` and ``end`` (characters, end exclusive), ``kind``,
     ``value``, ``repositories``, ``owners`` and ``live``: whether at most
-    ``most_owners`` owners have the value. Tokens that match no base pattern
-    are only reported when live. NULL texts count as empty, and NULL owners as
+    ``most_owners`` owners have the value, in ``most_repositories`` repositories
+    at most. Tokens that match no base pattern are only reported when live. NULL texts count as empty, and NULL owners as
     one owner. Repeated rows give repeated results.
     """
     text = whole_text()
@@ -73,7 +80,8 @@ def spans(docs: DataFrame, repository: str = "doc_id", owner: str = "source", mo
         .groupBy("key", "owner").agg(F.count("*").alias("repositories"))
         .groupBy("key").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     )
-    judged = matches.join(spread, "key").withColumn("live", F.col("owners") <= most_owners).filter(
+    judged = matches.join(spread, "key").withColumn(
+        "live", (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)).filter(
         (F.col("kind") != "owned") | F.col("live"))
     order = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
     listed = judged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
