@@ -8,7 +8,9 @@ written and listed by Spark, so they may lie in any store it reaches.
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -97,7 +99,12 @@ def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """All records below ``path``: ``type, id, concurrent_to, refers_to, uri, digest, http_length, fields, payload``."""
+    """All records below ``path``: ``type, id, concurrent_to, refers_to, uri, digest, http_length, fields, payload``.
+
+    A response's ``digest`` and ``http_length`` are those of the payload that was
+    read; if its headers name others, the archive is damaged and reading fails.
+    Revisits have no payload, so theirs are as the headers say.
+    """
     names = ["type", "id", "concurrent_to", "refers_to", "uri", "digest", "http_length", "fields", "payload"]
     kinds = [pa.string()] * 6 + [pa.int64(), pa.string(), pa.binary()]
 
@@ -107,14 +114,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 rows = []
                 for head, block in parse(gzip.decompress(content.as_py())):
                     length = fields = payload = None
+                    digest = head.get("warc-payload-digest", "").removeprefix("sha1:") or None
                     if head["warc-type"] in ("response", "revisit"):
                         http, _, payload = block.partition(b"\r\n\r\n")
                         length = next((int(x[15:]) for x in http.lower().split(b"\r\n") if x.startswith(b"content-length:")), None)
+                        if head["warc-type"] == "response":
+                            read = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+                            if length not in (None, read[0]) or digest not in (None, read[1]):
+                                raise ValueError(f"the payload of {head['warc-record-id']} is not what its headers say")
+                            length, digest = read
                     elif head["warc-type"] == "metadata":
                         fields = block.decode("utf-8", "replace")
                     rows.append((head["warc-type"], head["warc-record-id"], head.get("warc-concurrent-to"),
                                  head.get("warc-refers-to"), head.get("warc-target-uri"),
-                                 head.get("warc-payload-digest", "").removeprefix("sha1:") or None, length, fields, payload))
+                                 digest, length, fields, payload))
                     if len(rows) == 500:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
                         rows = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import os
 import tempfile
@@ -78,3 +79,17 @@ def test_archives_restore_pages(spark):
         assert i in (1, 3) or bytes(response.payload) == data
         assert got[i].request.id
     assert got[1].response.refers_to == got[4].response.id
+
+
+def test_damaged_payloads_are_noticed(spark):
+    """The archives are damaged on purpose: in one the payload is changed, in the other its length header."""
+    folder = tempfile.mkdtemp(prefix="warc-")
+    warc.write_archives(spark.createDataFrame([(1, "u", "some page")], "page_id long, url string, html string"), f"{folder}/new")
+    [archive] = [r.content for r in spark.read.format("binaryFile").load(f"{folder}/new/*.gz").collect()]
+    content = gzip.decompress(archive)
+    for nth, (old, new) in enumerate([(b"some page", b"same page"), (b"Content-Length: 9\r", b"Content-Length: 8\r")]):
+        os.mkdir(f"{folder}/{nth}")
+        with open(f"{folder}/{nth}/a.gz", "wb") as file:
+            file.write(gzip.compress(content.replace(old, new)))
+        with pytest.raises(Exception, match="not what its headers say"):
+            warc.captures(warc.read_records(spark, f"{folder}/{nth}")).collect()
