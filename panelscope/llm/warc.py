@@ -48,36 +48,39 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
     it. NULL html is an empty payload. A row repeated whole is written once.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
+    # One page may have been fetched from several URLs, each fetch being a capture of its own.
+    page = F.struct("page_id", F.hex(F.xxhash64("url")).alias("address"))
     keys = checkpointed(pages.select(
-        "page_id", F.sha1(html.cast("binary")).alias("sha"), F.octet_length(html).alias("bytes")))
-    if not keys.groupBy("page_id", "sha").count().filter("count > 1").isEmpty():
-        pages = pages.select("page_id", "url", "html").dropDuplicates(["page_id", "html"])
+        page.alias("page"), F.sha1(html.cast("binary")).alias("sha"), F.octet_length(html).alias("bytes")))
+    if not keys.groupBy("page", "sha").count().filter("count > 1").isEmpty():
+        pages = pages.select("page_id", "url", html.alias("html")).dropDuplicates()
         keys = keys.distinct()
     first = keys.filter(F.col("bytes") >= least_bytes).groupBy("sha").agg(
-        F.max("page_id").alias("first_id"), F.count("*").alias("n")).filter("n > 1").drop("n")
+        F.max("page").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     # Only copies need a second look at the corpus; their first pages are few beside all pages.
-    copies = keys.join(first, "sha").filter("NOT page_id <=> first_id").select(
-        F.col("page_id").alias("_id"), F.col("sha").alias("_sha"), "first_id")
-    rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("sha")).join(
-        copies, F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("sha") == F.col("_sha")), "left")
-
-    named = lambda part, page: F.concat(F.lit(f"<urn:{part}:"), F.col("sha"), F.lit(":"), F.coalesce(
-        page.cast("string"), F.lit("none")), F.lit(">"))
+    copies = keys.join(first, "sha").filter("NOT page <=> first").select(
+        F.col("page").alias("_page"), F.col("sha").alias("_sha"), "first")
+    rows = pages.select("page_id", "url", page.alias("page"), html.alias("html"), F.sha1(html.cast("binary")).alias("sha")).join(
+        copies, F.col("page").eqNullSafe(F.col("_page")) & (F.col("sha") == F.col("_sha")), "left")
+
+    named = lambda part, page="page": F.concat(
+        F.lit(f"<urn:{part}:"), F.col("sha"), F.lit(":"), F.col(f"{page}.address"), F.lit(":"),
+        F.coalesce(F.col(f"{page}.page_id").cast("string"), F.lit("none")), F.lit(">"))
     # A line end or space can't stand in a header.
     target = F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20"))
     when = F.lit(f"WARC-Date: {date}")
-    response = named("response", F.col("page_id"))
+    response = named("response")
     again = F.col("_sha").isNotNull()
     together = F.concat(F.lit("WARC-Concurrent-To: "), response)
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=UTF-8{_END}Content-Length: "),
                     F.octet_length("html").cast("string"), F.lit(_END * 2), F.when(again, "").otherwise(F.col("html")))
     records = F.array(
-        _record("request", named("request", F.col("page_id")), "application/http; msgtype=request",
+        _record("request", named("request"), "application/http; msgtype=request",
                 F.lit(f"GET / HTTP/1.1{_END * 2}"), when, target, together),
         _record(F.when(again, "revisit").otherwise("response"), response, "application/http; msgtype=response", http,
                 when, target, F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32(F.col("sha"))),
-                F.when(again, F.concat(F.lit("WARC-Refers-To: "), named("response", F.col("first_id"))))),
-        _record("metadata", named("metadata", F.col("page_id")), "application/warc-fields",
+                F.when(again, F.concat(F.lit("WARC-Refers-To: "), named("response", "first")))),
+        _record("metadata", named("metadata"), "application/warc-fields",
                 F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(_END)),
                 when, target, together))
     (rows.select(F.explode(records).alias("value")).write.option("lineSep", _END * 2).option("compression", "gzip")

@@ -81,6 +81,16 @@ def test_archives_restore_pages(spark):
     assert got[1].response.refers_to == got[4].response.id
 
 
+def test_a_page_at_two_addresses_is_captured_twice(spark):
+    rows = [(1, "http://a/", "text"), (1, "http://b/", "text"), (1, "http://b/", "text"), (None, "http://c/", "text")]
+    path = os.path.join(tempfile.mkdtemp(prefix="warc-"), "new")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    got = warc.captures(warc.read_records(spark, path)).collect()
+    assert sorted(r.uri for r in got) == ["http://a/", "http://b/", "http://c/"]
+    [whole] = [r.response.id for r in got if r.response.type == "response"]
+    assert {r.response.refers_to for r in got} == {None, whole}
+
+
 def test_damaged_payloads_are_noticed(spark):
     """The archives are damaged on purpose: in one the payload is changed, in the other its length header."""
     folder = tempfile.mkdtemp(prefix="warc-")
