@@ -34,6 +34,7 @@ REMEMBERED = 400_000
 
 #: A full stop or comma that closes a word of letters: it is a token of its own either way.
 _CLOSING = re.compile(rb"(?:(?<=[a-z0-9])|(?<=\xc3[\xa0-\xb6\xb8-\xbf]))[.,](?=[ \n])")
+_WORD = re.compile(rb"\S+")
 #: Words that neither the normalizer nor the word splitter of the tokenizer changes.
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
@@ -73,7 +74,11 @@ class WordTokens(dict):
         """The token ids of ``text`` (UTF-8)."""
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, _CLOSING.sub(rb" \g<0>", text.lower()).split()))
+        if b"<|" in text:  # special tokens such as <|endoftext|> only count as spelled
+            text = _WORD.sub(lambda word: word[0] if b"<|" in word[0] else word[0].lower(), text)
+        else:
+            text = text.lower()
+        return b"".join(map(self.__getitem__, _CLOSING.sub(rb" \g<0>", text).split()))
 
 
 def spread(sizes: np.ndarray, windows: int) -> np.ndarray:
