@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelscope.llm import exact_dedup, mixing, packing, repeats, secret_scan, simhash, topk, toxicity, url_filter, warc
+from panelscope.llm import (
+    alignment, exact_dedup, line_dedup, mixing, packing, repeats, secret_scan, simhash, topk, toxicity, url_filter, warc,
+)
 from panelscope.sources.sinks import work_dir
 
 
@@ -114,3 +116,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda a, x: a + x).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines of 10 characters or more that another one had first."""
+    left = line_dedup.without_shared_lines(_table(spark, folder, "documents"), letters=10, least_docs=2)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document, and how common the links between their tokens are."""
+    ranks, model = alignment.tokenizer_files()
+    found = alignment.aligned(_table(spark, folder, "documents"), ranks, model).withColumn(
+        "groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+    return alignment.with_link_counts(found, side=len(alignment.PieceTokens(model).pieces)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
