@@ -70,20 +70,24 @@ def gallop(short: np.ndarray, long: np.ndarray, guess: np.ndarray) -> np.ndarray
     return high
 
 
-def overlaps(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def overlaps(
+    a: np.ndarray, b: np.ndarray, known: tuple[np.ndarray, np.ndarray] | None = None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Common ends of two tokenizations and their overlapping tokens.
 
     ``a`` and ``b`` hold the end of every token, ascending, and share the last.
+    ``known`` are the ranks in both of some common ends, the last included:
+    searches start in proportion between them.
     Returns the ranks of the common ends in ``a`` and in ``b``, then the ranks
     in ``a`` and in ``b`` of every pair of tokens that have a byte in common.
     """
     if len(a) > len(b):
-        in_b, in_a, right, left = overlaps(b, a)
+        in_b, in_a, right, left = overlaps(b, a, known and known[::-1])
         return in_a, in_b, left, right
     if not len(a):
         return (np.zeros(0, np.int64),) * 4
-    share = np.minimum(a * (len(b) / a[-1]), len(b) - 1).astype(np.int64)
-    last = gallop(a, b, share)
+    ranks_a, ranks_b = known or (np.array([len(a) - 1]), np.array([len(b) - 1]))
+    last = gallop(a, b, np.interp(a, np.r_[0, a[ranks_a]], np.r_[0, ranks_b]).astype(np.int64))
     common = b[last] == a
     first = np.r_[0, last[:-1] + common[:-1]]
     partners = last - first + 1
@@ -140,7 +144,8 @@ class Aligner:
             return rows
         a, b = (np.concatenate([np.array(ids[i], np.int64) for i in whole]) for ids in (ids_a, ids_b))
         last_a, last_b = (np.cumsum([len(ids[i]) for i in whole]) for ids in (ids_a, ids_b))
-        in_a, in_b, left, right = overlaps(np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]))
+        in_a, in_b, left, right = overlaps(
+            np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]), (last_a - 1, last_b - 1))
         # Written group by group: a token comes after those of its side and after the other side's in the groups before.
         ends_a, ends_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
         ends_a[in_a], ends_b[in_b] = 1, 2
