@@ -16,6 +16,7 @@ import heapq
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from panelscope.llm.text import whole_text
 END = 1
 #: Windows' worth of pieces that are packed together.
 BATCH_WINDOWS = 64
-#: Words whose token ids a task remembers before it starts afresh.
+#: Words whose token ids a worker remembers before it starts afresh.
 REMEMBERED = 400_000
 
 #: A full stop or comma that closes a word of letters: it is a token of its own either way.
@@ -81,6 +82,12 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, _CLOSING.sub(rb" \g<0>", text).split()))
 
 
+@lru_cache(1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """One table for all tasks that a worker runs, so that they share the words that it remembers."""
+    return WordTokens(vocabulary)
+
+
 def spread(sizes: np.ndarray, windows: int) -> np.ndarray:
     """A window for each of ``sizes``, with window totals as equal as multiway differencing makes them."""
     if windows == 1:
@@ -140,7 +147,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 2048) -> DataFrame:
               ("sequence_id", "int64"), ("offset", "int64")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, window = WordTokens(vocabulary), TaskContext.get().partitionId() << 40
+        words, window = word_tokens(vocabulary), TaskContext.get().partitionId() << 40
         end = struct.pack("<I", END)
         open_, held = [], 0
 
