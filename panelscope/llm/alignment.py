@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,8 @@ from panelscope.llm.text import checkpointed, whole_text
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text that are aligned at a time, and pairs that are counted at a time.
 CHUNK, HELD = 1 << 20, 1 << 21
+#: Words whose tokens a worker remembers before it starts afresh, about 200 bytes each.
+REMEMBERED = 500_000
 #: Pairs whose counts are sent to all tasks: 16 bytes each.
 COMMON = 300_000
 
@@ -115,35 +119,66 @@ class PieceTokens:
         self.pieces = [
             bytes([int(piece[3:5], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.model.id_to_piece, range(self.model.get_piece_size())))]
+        if any(b" " in piece.lstrip(b" ") for piece in self.pieces):
+            raise ValueError("a piece of this model joins two words")
+
+
+class WordTokens(dict):
+    """The ids of both tokenizers by word, or None for a word that doesn't stand for itself.
+
+    Neither tokenizer joins what a space separates, so a text has the tokens of
+    its words in turn, each with the space before it. This doesn't hold beside
+    other white space, nor for words that the piece tokenizer spells differently.
+    """
+
+    def __init__(self, a: ByteTokens, b: PieceTokens) -> None:
+        super().__init__()
+        self.a, self.b = a, b
+
+    def __missing__(self, word: str) -> tuple[bytes, bytes] | None:
+        found = None
+        if word and not word[0].isspace() and not word[-1].isspace():
+            found = self.together(word, self.b.model.encode(word))
+        self[word] = found
+        return found
+
+    def together(self, text: str, b: list[int]) -> tuple[bytes, bytes] | None:
+        """The ids of a space and ``text``, 4 bytes each, or None if the pieces ``b`` spell something else."""
+        whole = f" {text}"
+        if b"".join(map(self.b.pieces.__getitem__, b)) != whole.encode("utf-8", "replace"):
+            return None
+        return tuple(struct.pack(f"<{len(ids)}i", *ids) for ids in (self.a.encoding.encode_ordinary(whole), b))
+
+    def ids(self, text: str) -> tuple[bytes, bytes] | None:
+        """The same for a text of any length; an empty one has none."""
+        if not text:
+            return None
+        if len(self) > REMEMBERED:
+            self.clear()
+        words = list(map(self.__getitem__, text.split(" ")))
+        if None in words:
+            return self.together(text, self.b.model.encode(text))
+        return b"".join([a for a, _ in words]), b"".join([b for _, b in words])
 
 
 class Aligner:
     """Aligns texts, of which each chunk is treated as one long text: documents end at common ends."""
 
     def __init__(self, ranks: bytes, model: bytes) -> None:
-        self.a, self.b = ByteTokens(ranks), PieceTokens(model)
-        self.size_a, self.size_b = (np.array(list(map(len, t.pieces)), np.int64) for t in (self.a, self.b))
-        self.side = len(self.b.pieces)
+        a, b = ByteTokens(ranks), PieceTokens(model)
+        self.words, self.side = WordTokens(a, b), len(b.pieces)
+        self.size_a, self.size_b = (np.array(list(map(len, t.pieces)), np.int64) for t in (a, b))
         # Every id as it is written before a comma, between the two sides of a group and at its end.
-        self.written = [b"%d%s" % (i, mark) for i in range(max(len(self.a.pieces), self.side)) for mark in (b",", b"|", b";")]
-
-    def tokens(self, text: str, b: list[int]) -> list[int] | None:
-        """The byte-level ids of a space and ``text``, or None if the pieces ``b`` don't spell the same."""
-        whole = f" {text}"
-        if not text or b"".join(map(self.b.pieces.__getitem__, b)) != whole.encode("utf-8", "replace"):
-            return None
-        return self.a.encoding.encode_ordinary(whole)
+        self.written = [b"%d%s" % (i, mark) for i in range(max(len(a.pieces), self.side)) for mark in (b",", b"|", b";")]
 
     def align(self, texts: list[str]) -> list[tuple]:
         """``n_a, n_b, n_groups, n_links, groups, links`` of every text."""
         rows: list[tuple] = [(0, 0, 0, 0, b"", b"")] * len(texts)
-        ids_b = self.b.model.encode(texts, num_threads=1)
-        ids_a = list(map(self.tokens, texts, ids_b))
-        whole = [i for i, ids in enumerate(ids_a) if ids is not None]
-        if not whole:
+        found = {i: ids for i, text in enumerate(texts) if (ids := self.words.ids(text))}
+        if not found:
             return rows
-        a, b = (np.concatenate([np.array(ids[i], np.int64) for i in whole]) for ids in (ids_a, ids_b))
-        last_a, last_b = (np.cumsum([len(ids[i]) for i in whole]) for ids in (ids_a, ids_b))
+        a, b = (np.frombuffer(b"".join(ids), "<i4").astype(np.int64) for ids in zip(*found.values()))
+        last_a, last_b = (np.cumsum([len(x) // 4 for x in ids]) for ids in zip(*found.values()))
         in_a, in_b, left, right = overlaps(
             np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]), (last_a - 1, last_b - 1))
         # Written group by group: a token comes after those of its side and after the other side's in the groups before.
@@ -155,13 +190,19 @@ class Aligner:
         text[np.arange(len(b)) + (in_a + 1)[group_b]] = 3 * b + ends_b
         pair = a[left] * self.side + b[right]
         groups, links = np.searchsorted(in_a, last_a), np.searchsorted(left, last_a)
-        for i, *spans in zip(whole, *(zip(np.r_[0, x[:-1]].tolist(), x.tolist()) for x in (last_a, last_b, groups, links))):
+        for i, *spans in zip(found, *(zip(np.r_[0, x[:-1]].tolist(), x.tolist()) for x in (last_a, last_b, groups, links))):
             (a0, a1), (b0, b1), (g0, g1), (l0, l1) = spans
             written = b"".join(map(self.written.__getitem__, text[a0 + b0:a1 + b1].tolist()))
             rows[i] = (a1 - a0, b1 - b0, g1 - g0, l1 - l0, written[:-1], packed(pair[l0:l1]))
         return rows
 
 
+@lru_cache(1)
+def aligner(ranks: bytes, model: bytes) -> Aligner:
+    """One aligner for all tasks that a worker runs, so that they share what it remembers."""
+    return Aligner(ranks, model)
+
+
 def packed(pairs: np.ndarray) -> bytes:
     """Different ``pairs`` and how often each occurs, compressed."""
     found, times = np.unique(pairs, return_counts=True)
@@ -191,14 +232,12 @@ def aligned(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
     names, types = ["n_a", "n_b", "n_groups", "n_links", "groups", "links"], [pa.int64()] * 4 + [pa.binary()] * 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = None
         for batch in batches:
-            aligner = aligner or Aligner(ranks, model)
             sizes, begin = np.cumsum(pa.compute.utf8_length(batch.column(1)).to_numpy(zero_copy_only=False)), 0
             while begin < len(batch):
                 done = sizes[begin - 1] if begin else 0
                 end = max(begin + 1, int(np.searchsorted(sizes, done + CHUNK)))
-                rows = aligner.align(batch.column(1).slice(begin, end - begin).to_pylist())
+                rows = aligner(ranks, model).align(batch.column(1).slice(begin, end - begin).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(begin, end - begin), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
                     names=["doc_id", *names])
