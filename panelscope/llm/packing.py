@@ -30,11 +30,11 @@ from panelscope.llm.text import whole_text
 END = 1
 #: Windows' worth of pieces that are packed together.
 BATCH_WINDOWS = 64
-#: Words whose token ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words whose token ids a worker remembers before it starts afresh, about 170 bytes each.
+REMEMBERED = 1_000_000
 
-#: A full stop or comma that closes a word of letters: it is a token of its own either way.
-_CLOSING = re.compile(rb"(?:(?<=[a-z0-9])|(?<=\xc3[\xa0-\xb6\xb8-\xbf]))[.,](?=[ \n])")
+#: A word of letters that a full stop or comma closes, which is a token of its own.
+_CLOSED = re.compile(rb"(?s:.*)(?:[a-z0-9]|\xc3[\xa0-\xb6\xb8-\xbf])[.,]")
 _WORD = re.compile(rb"\S+")
 #: Words that neither the normalizer nor the word splitter of the tokenizer changes.
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
@@ -62,6 +62,9 @@ class WordTokens(dict):
         self.letters = _byte_letters()
 
     def __missing__(self, word: bytes) -> bytes:
+        if word[-1] in b".," and _CLOSED.fullmatch(word):
+            found = self[word] = self[word[:-1]] + self[word[-1:]]
+            return found
         text = word.decode("utf-8", "replace")
         if _PLAIN.fullmatch(text):
             spelled = text if text.isascii() else "".join(map(self.letters.__getitem__, word))
@@ -79,7 +82,7 @@ class WordTokens(dict):
             text = _WORD.sub(lambda word: word[0] if b"<|" in word[0] else word[0].lower(), text)
         else:
             text = text.lower()
-        return b"".join(map(self.__getitem__, _CLOSING.sub(rb" \g<0>", text).split()))
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(1)
