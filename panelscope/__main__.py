@@ -21,6 +21,9 @@ WRITERS = {
     "land_schedule_views": jobs.land_schedule_views,
     "merge_provider_load": jobs.merge_provider_load,
     "upsert_bookings_current": jobs.upsert_bookings_current,
+    "write_no_show_model": jobs.write_no_show_model,
+    "write_visit_weeks": jobs.write_visit_weeks,
+    "write_wait_summaries": jobs.write_wait_summaries,
     "backfill_city_share_history": jobs.backfill_city_share_history,
     "backfill_provider_share_history": jobs.backfill_provider_share_history,
 }

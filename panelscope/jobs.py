@@ -8,10 +8,16 @@ result is left to the caller or to :mod:`panelscope.sources.sinks`.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelscope.plans import history, patients, provider_loads, spellings, market_share as ms, weekly_ops as wo
+from panelscope.plans import (
+    booking_history, demand_forecast, history, market_breaks as breaks, no_show_risk as risk, patients, provider_loads,
+    spellings, wait_percentiles as waits, market_share as ms, weekly_ops as wo,
+)
 from panelscope.sources import sinks
+from panelscope.sources.sinks import checkpointed
 from panelscope.sources.tables import read_table
 from panelscope.streaming.bookings import merge_batch, next_batch
 
@@ -217,6 +223,53 @@ def misspelled_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     return spellings.misspelled_segments({name: read_table(spark, base_dir, name) for name in spellings.SEGMENT_VALUES})
 
 
+def no_show_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest four weeks of bookings with their chance of a no-show.
+
+    The model is kept in a new folder below the session's checkpoint folder and
+    scores from there, as it would score new bookings.
+    """
+    current = checkpointed(wo.bookings_current(read_table(spark, base_dir, "bookings")))
+    path = f"{sinks.work_dir(spark)}/no-show-model-{uuid.uuid4().hex}"
+    risk.fit_no_show_model(current).save(path)
+    return risk.no_show_risk(current, risk.NoShowModel.load(spark, path))
+
+
+def market_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Booked appointments of each city market in the next four weeks, with a backtest."""
+    return demand_forecast.market_demand_forecast(_weekly(spark, base_dir))
+
+
+def booking_status_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """No-show rates as they were known at the end of every week."""
+    return booking_history.booking_status_as_of(read_table(spark, base_dir, "bookings"))
+
+
+def schedule_view_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Patients' visits to the site, with the providers they compare and the shortest wait they see."""
+    return patients.schedule_view_sessions(read_table(spark, base_dir, "schedule_views"))
+
+
+def time_to_return_visit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of patients back for another visit within any number of days, per provider type."""
+    return patients.time_to_return_visit(read_table(spark, base_dir, "bookings"))
+
+
+def patient_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Different patients seen in any span of weeks, per provider type, answered from a kept summary."""
+    return patients.patient_reach(checkpointed(patients.visit_weeks(read_table(spark, base_dir, "bookings"))))
+
+
+def wait_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly median and 90th percentile of hours to the next free slot per state, from kept summaries."""
+    return waits.wait_percentiles(checkpointed(waits.wait_summaries(read_table(spark, base_dir, "schedule_views"))))
+
+
+def market_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weeks in which a city market's bookings moved to a new level."""
+    return breaks.market_breaks(_weekly(spark, base_dir))
+
+
 # ---------------------------------------------------------------------------
 # Writers: run a job and store its result the way its table is kept.
 # ---------------------------------------------------------------------------
@@ -252,6 +305,21 @@ def merge_provider_load(spark: SparkSession, base_dir: str, out: str) -> None:
     provider_loads.merge_load(spark, read_table(spark, base_dir, "provider_weekly_loads"), out)
 
 
+def write_no_show_model(spark: SparkSession, base_dir: str, out: str) -> None:
+    """Fit the no-show model to the bookings in ``base_dir`` and store it in the new folder ``out``."""
+    risk.fit_no_show_model(checkpointed(wo.bookings_current(read_table(spark, base_dir, "bookings")))).save(out)
+
+
+def write_visit_weeks(spark: SparkSession, base_dir: str, out: str) -> None:
+    """Replace the summary at ``out`` from which the patients of any span of weeks are counted."""
+    sinks.write_snapshot(patients.visit_weeks(read_table(spark, base_dir, "bookings")), out)
+
+
+def write_wait_summaries(spark: SparkSession, base_dir: str, out: str) -> None:
+    """Merge the wait sketches of the weeks in ``base_dir`` into the table at ``out``, replacing those weeks."""
+    sinks.merge_partitions(waits.wait_summaries(read_table(spark, base_dir, "schedule_views")), out, [wo.WEEK])
+
+
 def backfill_city_share_history(spark: SparkSession, base_dir: str, out: str) -> int:
     """Write every weekly city share snapshot to ``out``, resuming where a stopped run was."""
     weekly = _weekly(spark, base_dir)

@@ -37,3 +37,47 @@ SELECT CAST(date_trunc('week', CAST(schedule_viewed_event_date_utc AS DATE)) AS
   count(CASE WHEN booked THEN 1 END) / CAST(count(*) AS DOUBLE) AS booked_rate
 FROM views GROUP BY 1, 2, 3
 """
+
+SCHEDULE_VIEW_SESSIONS_SQL = """
+WITH views AS (
+  SELECT *, schedule_viewed_event_date_utc AS seen_at FROM (SELECT DISTINCT * FROM schedule_views)
+), marked AS (
+  SELECT *, seen_at - lag(seen_at) OVER (PARTITION BY subscriber_id ORDER BY seen_at) <= INTERVAL 30 MINUTES AS goes_on FROM views
+), numbered AS (
+  SELECT *, count(CASE WHEN goes_on THEN NULL ELSE 1 END) OVER (PARTITION BY subscriber_id ORDER BY seen_at ROWS UNBOUNDED PRECEDING) AS nth
+  FROM marked
+)
+SELECT subscriber_id, min(seen_at) AS session_start, max(seen_at) AS session_end, count(*) AS view_count,
+  count(DISTINCT CASE WHEN doctor_id IS NOT NULL THEN concat(doctor_id, '|', doctor_type, '|', doctor_type IS NULL) END) AS provider_count,
+  min(hours_from_schedule_viewed_to_next_available) AS shortest_wait_hours
+FROM numbered GROUP BY subscriber_id, nth
+"""
+
+TIME_TO_RETURN_VISIT_SQL = f"""
+WITH visits AS (
+  SELECT DISTINCT subscriber_id, doctor_type, CAST(booking_start_date_utc AS DATE) AS day FROM ({_CURRENT}) WHERE status = 'completed'
+), patients AS (
+  SELECT doctor_type, min(day) AS first, list_sort(list(day))[2] AS second FROM visits GROUP BY subscriber_id, doctor_type
+), followed AS (
+  SELECT doctor_type, coalesce(second, (SELECT max(day) FROM visits)) - first AS days, second IS NOT NULL AS back FROM patients
+), counted AS (
+  SELECT r.doctor_type, r.days,
+    (SELECT count(*) FROM followed f WHERE f.doctor_type IS NOT DISTINCT FROM r.doctor_type AND f.days >= r.days) AS at_risk,
+    count(*) AS returned
+  FROM followed r WHERE back GROUP BY ALL
+)
+SELECT doctor_type, CAST(days AS INTEGER) AS days, at_risk, returned,
+  1 - product(1 - returned / CAST(at_risk AS DOUBLE)) OVER (PARTITION BY doctor_type ORDER BY days) AS returned_share
+FROM counted
+"""
+
+PATIENT_REACH_SQL = f"""
+WITH visits AS (
+  SELECT DISTINCT subscriber_id, doctor_type, CAST(date_trunc('week', CAST(booking_start_date_utc AS DATE)) AS DATE) + 6 AS week
+  FROM ({_CURRENT}) WHERE status = 'completed'
+), weeks AS (SELECT DISTINCT doctor_type, week FROM visits)
+SELECT f.doctor_type, f.week AS first_week, l.week AS last_week, count(DISTINCT subscriber_id) AS patient_count
+FROM weeks f JOIN weeks l ON l.doctor_type IS NOT DISTINCT FROM f.doctor_type AND f.week <= l.week
+JOIN visits v ON v.doctor_type IS NOT DISTINCT FROM f.doctor_type AND v.week BETWEEN f.week AND l.week
+GROUP BY ALL
+"""

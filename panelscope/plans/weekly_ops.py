@@ -14,6 +14,7 @@ tested on the week's last day, and a redundant bound on the raw event time
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -374,9 +375,11 @@ NO_SHOW_COUNTS = [
 ]
 
 
-def no_show_counts(flags: DataFrame, keys: list[str]) -> DataFrame:
+def no_show_counts(flags: DataFrame, keys: list[str], **more: Column) -> DataFrame:
     """Counts behind the no-show rates per ``keys``, from one row of flags per booking.
 
+    ``more`` counts the bookings that meet other conditions.
+
     Counts add up across any split of the bookings, so partial counts (per
     bucket of booking ids, say) can be summed into the weekly rates.
     """
@@ -384,19 +387,23 @@ def no_show_counts(flags: DataFrame, keys: list[str]) -> DataFrame:
     ns, ini = F.col("no_show"), F.col("initial")
     conditions = [F.lit(True), ped, ped & ns, ped & ini, ped & ns & ini, dent, dent & ns, dent & ns & ini]
     return flags.groupBy(*keys).agg(
-        *[count_when(c).alias(name) for c, name in zip(conditions, NO_SHOW_COUNTS)]
+        *[count_when(c).alias(name) for c, name in zip(conditions, NO_SHOW_COUNTS)],
+        *[count_when(c).alias(name) for name, c in more.items()],
     )
 
 
-def rates_from_counts(counts: DataFrame) -> DataFrame:
-    """Weekly no-show rates from (partial) counts keyed by week.
+def rates_from_counts(counts: DataFrame, keys: Sequence[str] = (WEEK,), **sums: str) -> DataFrame:
+    """No-show rates from (partial) counts, per week unless other ``keys`` are given.
+
+    ``sums`` names counts to add up and return before the rates.
 
     Each rate is numerator over divisor: NULL with no divisor, 0 with no
     numerator. The dentists' initial rate divides by all dentist bookings,
     unlike the pediatricians'.
     """
     c = {name: F.sum(name) for name in NO_SHOW_COUNTS}
-    return counts.groupBy(WEEK).agg(
+    return counts.groupBy(*keys).agg(
+        *[F.sum(count).alias(name) for name, count in sums.items()],
         ratio(c["ped_no_shows"], c["ped_bookings"]).alias("pediatricians_no_show_rate"),
         ratio(c["ped_initial_no_shows"], c["ped_initial_bookings"]).alias("pediatricians_initial_no_show_rate"),
         ratio(c["dent_no_shows"], c["dent_bookings"]).alias("dentist_no_show_rate"),

@@ -127,6 +127,23 @@ FROM current_bookings
 GROUP BY 1
 """
 
+BOOKING_STATUS_AS_OF_SQL = f"""
+WITH as_of AS (SELECT DISTINCT {_WEEK_OF.format(t='updated_at')} AS as_of_week FROM bookings),
+known AS (
+  SELECT as_of_week, bookings.* FROM as_of JOIN bookings ON updated_at < as_of_week + 1
+  QUALIFY row_number() OVER (PARTITION BY as_of_week, booking_id ORDER BY updated_at DESC) = 1
+)
+SELECT as_of_week, {_WEEK_OF.format(t='booking_start_date_utc')} AS reporting_week_ending, count(*) AS booking_count,
+  {_count("status <> 'scheduled'")} AS settled_count,
+  {_rate(f'{_PED} AND {_NS}', _PED)} AS pediatricians_no_show_rate,
+  {_rate(f'{_PED} AND {_NS} AND {_INI}', f'{_PED} AND {_INI}')} AS pediatricians_initial_no_show_rate,
+  {_rate(f'{_DENT} AND {_NS}', _DENT)} AS dentist_no_show_rate,
+  {_rate(f'{_DENT} AND {_NS} AND {_INI}', _DENT)} AS dentist_initial_no_show_rate
+FROM known
+GROUP BY 1, 2
+HAVING {_WEEK_OF.format(t='any_value(booking_start_date_utc)')} <= as_of_week
+"""
+
 
 def _sum_if(cond: str, col: str) -> str:
     return f"sum(CASE WHEN {cond} THEN {col} END)"

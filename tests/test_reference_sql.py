@@ -7,6 +7,7 @@ import os
 import pytest
 
 from panelscope import jobs
+from panelscope.plans import demand_forecast_sql as fsql
 from panelscope.plans import market_share_sql as msql
 from panelscope.plans import patients_sql as psql
 from panelscope.plans import spellings_sql as ssql
@@ -49,6 +50,11 @@ CASES = {
     "weekly_network": wsql.WEEKLY_NETWORK_SQL,
     "weekly_members": wsql.WEEKLY_MEMBERS_SQL,
     "report_weekly_ops": wsql.REPORT_WEEKLY_OPS_SQL,
+    "booking_status_as_of": wsql.BOOKING_STATUS_AS_OF_SQL,
+    "schedule_view_sessions": psql.SCHEDULE_VIEW_SESSIONS_SQL,
+    "time_to_return_visit": psql.TIME_TO_RETURN_VISIT_SQL,
+    "patient_reach": psql.PATIENT_REACH_SQL,
+    "market_demand_forecast": fsql.MARKET_DEMAND_FORECAST_SQL,
 }
 
 
