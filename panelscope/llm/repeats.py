@@ -273,20 +273,19 @@ def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
         .withColumn("bodies", F.count(F.when(~F.col("copy"), 1)).over(beside))
         .withColumn("compared", ~F.col("copy") & (F.min("body").over(beside) != F.max("body").over(beside)))
     )
-    compared_if = lambda few: F.collect_set(F.when(F.col("compared") & few, F.struct("anchor", "span")))
+    # Places of one document together: the texts are then moved once, whatever their anchors.
+    mark = F.struct("anchor", "span", (F.col("bodies") > CROWDED).alias("crowded"))
     found = checkpointed(
         marks.filter("copy OR compared").groupBy("doc_id").agg(
             F.collect_list(F.when(F.col("copy"), F.col("span"))).alias("copies"),
-            compared_if(F.col("bodies") <= CROWDED).alias("marks"), compared_if(F.col("bodies") > CROWDED).alias("crowded"))
+            F.collect_set(F.when(F.col("compared"), mark)).alias("marks"))
     )
     start, end = F.shiftright("mark.span", 32), F.col("mark.span").bitwiseAND(F.lit(0xFFFFFFFF))
-
-    def surroundings(marks: str) -> DataFrame:
-        return (
-            texts.join(found.filter(F.size(marks) > 0), "doc_id").select("doc_id", "text", F.explode(marks).alias("mark"))
-            .select("mark.anchor", "doc_id", start.alias("start"),
-                    F.substring("text", (start + 1).cast("int"), (end - start).cast("int")).alias("body"))
-        )
+    surroundings = checkpointed(
+        texts.join(found.filter(F.size("marks") > 0), "doc_id").select("doc_id", "text", F.explode("marks").alias("mark"))
+        .select("mark.anchor", "mark.crowded", "doc_id", start.alias("start"),
+                F.substring("text", (start + 1).cast("int"), (end - start).cast("int")).alias("body"))
+    )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -309,9 +308,9 @@ def repeated_spans(docs: DataFrame, least: int = 100) -> DataFrame:
 
     copies = found.select("doc_id", F.explode("copies").alias("span")).select(
         "doc_id", F.shiftright("span", 32).alias("start"), F.col("span").bitwiseAND(F.lit(0xFFFFFFFF)).alias("end"))
-    around = surroundings("marks")
-    if not found.filter(F.size("crowded") > 0).isEmpty():
-        more_copies, told_apart = _told_apart(surroundings("crowded"), least)
+    around, crowded = (surroundings.filter(c).drop("crowded") for c in ("NOT crowded", "crowded"))
+    if not crowded.isEmpty():
+        more_copies, told_apart = _told_apart(crowded, least)
         copies, around = copies.unionByName(more_copies), around.unionByName(told_apart)
     compared = (
         around.repartition("anchor").sortWithinPartitions("anchor", "body", "doc_id", "start")
@@ -344,7 +343,6 @@ def without_repeats(docs: DataFrame, least: int = 100) -> DataFrame:
             rows.append((runs, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))))
         return pd.DataFrame(rows, columns=["removed", "kept"])
 
-    # The same texts are joined on the same key while spans are sought, so Spark shuffles them once.
     named = _texts(docs).join(spans, "doc_id", "left")
     unnamed = docs.filter("doc_id IS NULL").select("doc_id", whole_text().cast("binary").alias("text"))
     cut_texts = named.unionByName(unnamed, allowMissingColumns=True).withColumn("cut", cut("text", "spans"))
