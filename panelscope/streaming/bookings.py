@@ -2,12 +2,13 @@
 
 The table of current bookings is stored by the reporting week of each booking's
 start. A micro-batch reduces its rows to the newest per booking and finds the
-weeks they touch: where they start now, and where an earlier version is stored
-(only the ids of other weeks are read for that). The touched weeks are merged,
-the newer ``updated_at`` winning, and written to a new folder named for the
-batch. A small list of weeks is written last. It says in which batch's folder
-each week lies now and holds the week's no-show counts, so the bookings and
-their rates change together.
+weeks they touch: where they start now, and where an earlier version may be
+stored. An index of booking ids and weeks tells that. It is split by a hash of
+the id, and a batch reads the parts of its own bookings. The touched weeks are
+merged, the newer ``updated_at`` winning, and written to a new folder named for
+the batch. A small list of all weeks is written last. It says in which batch's
+folder each week lies now and holds the week's no-show counts, so the bookings
+and their rates change together.
 
 Stored files are never replaced. A batch that is run again after a stop starts
 from the weeks as they were before it, and gives the same result. No watermark
@@ -35,22 +36,38 @@ from panelscope.plans.weekly_ops import (
     rates_from_counts,
     weekly_no_show,
 )
-from panelscope.sources.sinks import checkpointed, clustered
+from panelscope.sources.sinks import checkpointed, clustered, in_partitions
 from panelscope.sources.tables import SCHEMAS
-from panelscope.streaming.tables import read_kept
+from panelscope.streaming.tables import append_log, latest_version, read_latest, read_log, write_version
 
 START_WEEK = "start_week"
-_BATCH = "batch"
+_BATCH, _PART = "batch", "part"
+#: Parts of the index of booking ids.
+INDEX_PARTS = 256
+_INDEX = f"booking_id long, {START_WEEK} date, {_PART} int"
 
 
 def _weeks(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest entry of each stored week: the batch that wrote it and its no-show counts."""
-    listed = read_kept(spark, f"{path}/weeks", [WEEK, *NO_SHOW_COUNTS, _BATCH], [WEEK])
-    if listed is None:
+    """Every stored week with the batch that wrote it last and its no-show counts."""
+    return read_latest(spark, f"{path}/weeks", [WEEK, *NO_SHOW_COUNTS, _BATCH], before)
+
+
+def _indexed(bookings: DataFrame) -> DataFrame:
+    return bookings.select("booking_id", START_WEEK, F.pmod(F.hash("booking_id"), F.lit(INDEX_PARTS)).alias(_PART))
+
+
+def earlier_weeks(incoming: DataFrame, path: str, batch_id: int) -> DataFrame | None:
+    """The start weeks of earlier versions of ``incoming`` bookings; None for the first batch.
+
+    Reads the parts of the index that the bookings fall into.
+    """
+    index = read_log(incoming.sparkSession, f"{path}/index", _INDEX, batch_id)
+    if index is None:
         return None
-    if before is not None:
-        listed = listed.where(F.col(_BATCH) < before)
-    return latest_per_key(listed, WEEK, _BATCH)
+    # At most INDEX_PARTS numbers, named in the scan's filter.
+    parts = [row[0] for row in _indexed(incoming).select(_PART).distinct().collect()]
+    found = in_partitions(index, _PART, parts).join(incoming.select("booking_id"), "booking_id", "left_semi")
+    return found.select(START_WEEK).distinct()
 
 
 def _stored(spark: SparkSession, path: str, weeks: Sequence[Row]) -> DataFrame | None:
@@ -71,10 +88,9 @@ def merge_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     # One row per calendar week.
     weeks = [] if before is None else before.collect()
     touched = {row[0] for row in incoming.select(START_WEEK).distinct().collect()}
-    stored = _stored(spark, path, weeks)
-    if stored is not None:
-        earlier = stored.join(incoming.select("booking_id"), "booking_id", "left_semi")
-        touched |= {row[0] for row in earlier.select(START_WEEK).distinct().collect()}
+    earlier = earlier_weeks(incoming, path, batch_id)
+    if earlier is not None:
+        touched |= {row[0] for row in earlier.collect()}
     rows, kept = incoming, _stored(spark, path, [w for w in weeks if w[WEEK] in touched])
     if kept is not None:
         rows = kept.unionByName(incoming)
@@ -83,25 +99,24 @@ def merge_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     clustered(merged, [START_WEEK]).write.mode("overwrite").partitionBy(START_WEEK).parquet(folder)
     written = spark.read.schema(merged.schema).parquet(folder)
     counts = no_show_counts(booking_flags(written), [WEEK])
+    append_log(_indexed(incoming), f"{path}/index", _INDEX, _PART, batch_id)
     # A week whose last booking moved away is listed with counts of 0.
-    listed = spark.createDataFrame([(w,) for w in sorted(touched)], f"{WEEK} date").join(counts, WEEK, "left")
-    listed.select(WEEK, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in NO_SHOW_COUNTS]).coalesce(
-        1).write.mode("overwrite").parquet(f"{path}/weeks/{_BATCH}={batch_id}")
+    listed = spark.createDataFrame([(w,) for w in sorted(touched)], f"{WEEK} date").join(counts, WEEK, "left").select(
+        WEEK, *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in NO_SHOW_COUNTS], F.lit(batch_id).cast("long").alias(_BATCH))
+    if before is not None:
+        listed = listed.unionByName(before.join(listed.select(WEEK), WEEK, "left_anti"))
+    write_version(listed, f"{path}/weeks", batch_id)
 
 
 def next_batch(spark: SparkSession, path: str) -> int:
     """The number after the last batch merged into the table at ``path``."""
-    listed = read_kept(spark, f"{path}/weeks", [_BATCH])
-    last = None if listed is None else listed.agg(F.max(_BATCH)).first()[0]
-    return 0 if last is None else int(last) + 1
+    return latest_version(spark, f"{path}/weeks") + 1
 
 
 def current_bookings_sink(path: str, after: Callable[[], None] | None = None):
     """``foreachBatch`` sink that keeps the current bookings and weekly no-show counts at ``path``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         merge_batch(batch, path, batch_id)
         if after is not None:
             after()

@@ -1,7 +1,7 @@
 """Weekly waits and state breaches, kept current from the schedule view stream.
 
-No streaming state is held. Each micro-batch stores the ids of the views it
-brings, partitioned by week. A copy has the event time of its view, so only the
+No streaming state is held. Each micro-batch adds the ids of the views it
+brings to a log, partitioned by week. A copy has the event time of its view, so only the
 ids stored for the batch's own weeks are read to tell copies from new views,
 however late they come. No watermark is involved and no late view is dropped.
 
@@ -37,12 +37,12 @@ from panelscope.plans.weekly_ops import (
     wait_breaches,
     weekly_means,
 )
-from panelscope.sources.sinks import checkpointed, clustered, in_partitions
-from panelscope.streaming.tables import read_kept, read_latest, write_version
+from panelscope.sources.sinks import checkpointed, in_partitions
+from panelscope.streaming.tables import append_log, read_latest, read_log, write_version
 
 WAIT_TABLE_COLUMNS = [WEEK, *WAIT_COLUMNS]
 STATE_TABLE_COLUMNS = [WEEK, STATE, *WAIT_COLUMNS]
-_BATCH = "batch"
+_SEEN = f"view_id long, {WEEK} date"
 
 
 def merge_views(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -52,14 +52,12 @@ def merge_views(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
         batch.select("view_id", week_ending(VIEW_TIME).alias(WEEK), STATE, segment_code().alias(SEGMENT), WAIT_HOURS)
         .dropDuplicates(["view_id"]))
     new = rows
-    stored = read_kept(spark, f"{path}/seen", ["view_id", WEEK, _BATCH], [WEEK])
+    stored = read_log(spark, f"{path}/seen", _SEEN, batch_id)
     if stored is not None:
         # One value per calendar week, named in the scan's filter.
         weeks = [row[0] for row in rows.select(WEEK).distinct().collect()]
-        seen = in_partitions(stored, WEEK, weeks).where(F.col(_BATCH) < batch_id)
-        new = checkpointed(rows.join(seen.select("view_id"), "view_id", "left_anti"))
-    clustered(new.select("view_id", WEEK), [WEEK]).write.mode("overwrite").partitionBy(WEEK).parquet(
-        f"{path}/seen/{_BATCH}={batch_id}")
+        new = checkpointed(rows.join(in_partitions(stored, WEEK, weeks).select("view_id"), "view_id", "left_anti"))
+    append_log(new.select("view_id", WEEK), f"{path}/seen", _SEEN, WEEK, batch_id)
     sums = segment_sums(new, [WEEK, STATE])
     before = read_latest(spark, f"{path}/sums", sums.columns, before=batch_id)
     if before is not None:

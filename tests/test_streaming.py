@@ -137,7 +137,7 @@ def test_batch_run_again_after_a_stop_counts_each_booking_once(spark, run_dir):
     sink(rows("2021-01-05 09:00:00", "no-showed", "2021-01-01 00:00:00"), 0)
     moved = rows("2021-02-02 09:00:00", "no-showed", "2021-02-03 00:00:00")
     sink(moved, 1)
-    os.rename(os.path.join(current, "weeks", "batch=1"), os.path.join(run_dir, "not-yet-written"))
+    os.rename(os.path.join(current, "weeks", "version=1"), os.path.join(run_dir, "not-yet-written"))
     assert [r.booking_start_date_utc.month for r in sb.read_current(spark, current).collect()] == [1]
     sink(moved, 1)
     assert [r.booking_start_date_utc.month for r in sb.read_current(spark, current).collect()] == [2]
@@ -229,3 +229,29 @@ def test_views_merged_again_after_a_stop_count_once(spark, data_dir, run_dir):
         sink(views.where(f"view_id % 2 = {batch_id} OR view_id % 3 = 0"), batch_id)
     got = read_latest(spark, wait, sv.WAIT_TABLE_COLUMNS)
     assert_same_rows(rows_of_spark(got), rows_of_spark(wo.weekly_wait(views).select(*sv.WAIT_TABLE_COLUMNS)))
+
+
+def test_log_keeps_few_folders_and_replays_batches(spark, run_dir):
+    from panelscope.streaming.tables import append_log, read_log
+
+    path, schema = os.path.join(run_dir, "log"), "id long, part int"
+    rows = lambda n: spark.createDataFrame([(10 * n + i, i) for i in range(3) if n != 4], schema)
+    for n in range(21):
+        for _ in range(1 + (n % 7 == 0)):  # some batches run twice, as after a stop
+            before = read_log(spark, path, schema, n)
+            found = [] if before is None else sorted(r.id for r in before.collect())
+            assert found == [10 * m + i for m in range(n) for i in range(3) if m != 4]
+            append_log(rows(n), path, schema, "part", n)
+        assert len(os.listdir(path)) <= 2 * (n + 1).bit_length()
+
+
+def test_batch_reads_the_index_parts_of_its_bookings(spark, data_dir, run_dir):
+    batch = wo.bookings_current(read_table(spark, os.path.join(data_dir, "odd"), "bookings"))
+    current = os.path.join(run_dir, "current")
+    sb.merge_batch(batch, current, 0)
+    one = batch.orderBy("booking_id").limit(1).withColumn(sb.START_WEEK, sb.week_ending("booking_start_date_utc"))
+    weeks = sb.earlier_weeks(one, current, 1)
+    assert [r[0] for r in weeks.collect()] == [r[sb.START_WEEK] for r in one.collect()]
+    plan = weeks._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(part" in plan or "PartitionFilters: [isnotnull(part" in plan
+    assert "/rows" not in plan
