@@ -7,8 +7,11 @@ is certainly new, so it is only grouped with the rest of its batch. The others
 join the snapshot's exact buckets, and the bytes of all texts that share a
 digest are compared before they count as equal.
 
-Only digests are shuffled, except for the texts that share one. Copies are
-combined before the shuffle, so a text with any number of copies is no hot key.
+Digests are grouped first. For the check of the bytes the texts are moved once,
+to the ids that share a digest, and only the least and the greatest text of a
+digest are kept of each task. The groups are joined back to all rows by digest:
+there a text with very many copies is a large key, which Spark splits as the
+rows are small.
 """
 
 from __future__ import annotations
@@ -88,7 +91,8 @@ def duplicate_groups(
         F.coalesce(in_snapshot, F.lit(False)).alias("stored")))
     stored = _buckets(rows.filter("stored"))
     incoming = checkpointed(_buckets(rows.filter("NOT stored")))
-    shards = max(1, math.ceil(rows.filter("stored").count() / KEYS_PER_FILTER))
+    # Incoming digests are screened in the same shards, so the larger side counts.
+    shards = max(1, math.ceil(max(rows.filter("stored").count(), incoming.count()) / KEYS_PER_FILTER))
     flags = screen(incoming, snapshot_filters(stored, shards), shards)
     screened = checkpointed(incoming.join(flags, "digest"))
     merged = (

@@ -5,29 +5,32 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelscope.llm import (
     alignment, exact_dedup, line_dedup, mixing, packing, repeats, secret_scan, simhash, topk, toxicity, url_filter, warc,
 )
-from panelscope.sources.sinks import work_dir
+from panelscope.sources.sinks import checkpointed, work_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def earlier_half(docs: DataFrame):
-    """A condition for the documents up to the median id: the part that arrived first."""
-    middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
-    return F.col("doc_id") <= F.lit(middle)
+def stored_half(doc_id: str = "doc_id") -> Column:
+    """A condition for about half of the ids, of any type: those of the documents that count as stored already."""
+    return F.pmod(F.xxhash64(doc_id), F.lit(2)) == 0
+
+
+def earlier_half(docs: DataFrame) -> Column:
+    return stored_half()
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the document kept for its text; the earlier half is the stored snapshot."""
+    """Every document with the document kept for its text; one half is the stored snapshot."""
     docs = _table(spark, folder, "documents")
-    return exact_dedup.duplicate_groups(docs, earlier_half(docs))
+    return exact_dedup.duplicate_groups(docs, stored_half())
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,8 +105,9 @@ def warc_captures(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work_dir(spark)}/warc-{uuid.uuid4().hex}"
     warc.write_archives(_table(spark, folder, "pages"), path)
     number = lambda text, pattern: F.regexp_extract(text, pattern, 1).try_cast("long")
-    return warc.captures(warc.read_records(spark, path)).select(
-        number(F.col("metadata.fields"), r"page-id: (-?\d+)").alias("page_id"),
+    records = checkpointed(warc.read_records(spark, path).drop("payload"))
+    return warc.captures(records).select(
+        number(F.col("metadata")[0]["fields"], r"page-id: (-?\d+)").alias("page_id"),
         F.col("response.http_length").alias("payload_bytes"), F.col("response.digest").alias("payload_digest"),
         F.col("response.type").alias("record_type"),
         number(F.col("response.refers_to"), r":(-?\d+)>$").alias("refers_to"))

@@ -2,7 +2,8 @@
 
 Each capture is a transaction of three records: the request, the response (or
 a revisit, if another page had the same payload) and the crawler's metadata.
-Request and metadata name the response as concurrent to them. Archives are
+Request and metadata name the response as concurrent to them. Other crawlers
+name their records in other directions, which is read as well. Archives are
 written and listed by Spark, so they may lie in any store it reaches.
 """
 
@@ -11,7 +12,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +25,8 @@ from panelscope.llm.text import checkpointed
 #: Records in one archive file, at most; a file is read by one task at a time.
 FILE_RECORDS = 5_000
 _END = "\r\n"
+#: Records that stand for a capture.
+RESPONSES = ("response", "revisit")
 
 
 def base32(hex_digits: Column) -> Column:
@@ -87,18 +92,22 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, date: str
      .option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", FILE_RECORDS).text(path))
 
 
-def parse(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (names in lower case) and block of every record of an uncompressed archive."""
-    at = 0
-    while (head := archive.find(b"\r\n\r\n", at)) >= 0:
-        lines = archive[at:head].decode("utf-8", "replace").split(_END)
-        if not lines[0].startswith("WARC/"):
-            raise ValueError(f"no record starts at byte {at}")
-        headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
-        start = head + 4
-        end = start + int(headers["content-length"])
-        yield headers, archive[start:end]
-        at = end + 4
+def parse(archive: BinaryIO) -> Iterator[tuple[dict[str, list[str]], bytes]]:
+    """Headers (names in lower case, each with all its values) and block of every record of an uncompressed archive."""
+    while line := archive.readline():
+        if not line.strip():
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"no record starts with {line[:40]!r}")
+        headers: dict[str, list[str]] = {}
+        while line := archive.readline().strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers.setdefault(name.lower(), []).append(value.strip())
+        size = int(headers["content-length"][0])
+        block = archive.read(size)
+        if len(block) < size:
+            raise ValueError(f"the archive ends within {headers['warc-record-id'][0]}")
+        yield headers, block
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -106,19 +115,21 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     A response's ``digest`` and ``http_length`` are those of the payload that was
     read; if its headers name others, the archive is damaged and reading fails.
-    Revisits have no payload, so theirs are as the headers say.
+    Revisits have no payload, so theirs are as the headers say. ``concurrent_to``
+    lists all records that a record names. Archives are unpacked record by record.
     """
     names = ["type", "id", "concurrent_to", "refers_to", "uri", "digest", "http_length", "fields", "payload"]
-    kinds = [pa.string()] * 6 + [pa.int64(), pa.string(), pa.binary()]
+    kinds = [pa.string(), pa.string(), pa.list_(pa.string()), *[pa.string()] * 3, pa.int64(), pa.string(), pa.binary()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for head, block in parse(gzip.decompress(content.as_py())):
+                for headers, block in parse(gzip.GzipFile(fileobj=io.BytesIO(content.as_py()))):
                     length = fields = payload = None
+                    head = {name: values[0] for name, values in headers.items()}
                     digest = head.get("warc-payload-digest", "").removeprefix("sha1:") or None
-                    if head["warc-type"] in ("response", "revisit"):
+                    if head["warc-type"] in RESPONSES:
                         http, _, payload = block.partition(b"\r\n\r\n")
                         length = next((int(x[15:]) for x in http.lower().split(b"\r\n") if x.startswith(b"content-length:")), None)
                         if head["warc-type"] == "response":
@@ -128,7 +139,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                             length, digest = read
                     elif head["warc-type"] == "metadata":
                         fields = block.decode("utf-8", "replace")
-                    rows.append((head["warc-type"], head["warc-record-id"], head.get("warc-concurrent-to"),
+                    rows.append((head["warc-type"], head["warc-record-id"], headers.get("warc-concurrent-to", []),
                                  head.get("warc-refers-to"), head.get("warc-target-uri"),
                                  digest, length, fields, payload))
                     if len(rows) == 500:
@@ -138,24 +149,41 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content")
-    return files.mapInArrow(run, "type string, id string, concurrent_to string, refers_to string, uri string, "
+    return files.mapInArrow(run, "type string, id string, concurrent_to array<string>, refers_to string, uri string, "
                                  "digest string, http_length long, fields string, payload binary")
 
 
+def _capture_of(records: DataFrame) -> DataFrame:
+    """``id, capture``: for each record beside a response the response's id.
+
+    Either may name the other, or both may be linked by one record between them,
+    such as metadata that name the request only.
+    """
+    named = records.select("id", F.explode("concurrent_to").alias("other"))
+    links = named.unionByName(named.select(F.col("other").alias("id"), F.col("id").alias("other"))).distinct()
+    responses = records.filter(F.col("type").isin(*RESPONSES)).select(F.col("id").alias("other"), F.col("id").alias("capture"))
+    beside = links.join(responses, "other").select("id", "capture")
+    further = links.join(beside.withColumnRenamed("id", "other"), "other").select("id", "capture")
+    return beside.unionByName(further.join(beside.select("id"), "id", "left_anti")).distinct()
+
+
 def captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``uri`` and the nested ``response``, ``request`` and ``metadata``.
 
     ``response`` holds its ``type``, ``id``, ``refers_to``, ``digest``,
-    ``http_length`` and ``payload``. A capture without a request or metadata
-    record has NULL there. Payloads that a query doesn't select aren't moved.
+    ``http_length`` and ``payload``, which may be dropped from ``records``
+    before. ``metadata`` lists all metadata records of the capture. A capture
+    without a request or metadata record has NULL there. ``records`` are gone
+    through more than once, so materialize them if they come from archives.
     """
-    side = lambda kind, *columns: records.filter(F.col("type") == kind).select(
-        F.col("concurrent_to").alias(f"_{kind}"), F.struct("id", *columns).alias(kind))
-    request, metadata = side("request", "uri"), side("metadata", "fields")
-    responses = records.filter(F.col("type").isin("response", "revisit"))
-    return (
-        responses.join(request, F.col("id") == F.col("_request"), "left")
-        .join(metadata, F.col("id") == F.col("_metadata"), "left")
-        .select("uri", F.struct("type", "id", "refers_to", "digest", "http_length", "payload").alias("response"),
-                "request", "metadata")
+    is_request = F.col("type") == "request"
+    parts = (
+        records.filter(is_request | (F.col("type") == "metadata")).select("type", "id", "uri", "fields").join(_capture_of(records), "id")
+        .groupBy("capture").agg(
+            F.min(F.when(is_request, F.struct("id", "uri"))).alias("request"),
+            F.sort_array(F.collect_list(F.when(~is_request, F.struct("id", "fields")))).alias("metadata"))
+        .withColumn("metadata", F.when(F.size("metadata") > 0, F.col("metadata")))
     )
+    response = [c for c in ("type", "id", "refers_to", "digest", "http_length", "payload") if c in records.columns]
+    return records.filter(F.col("type").isin(*RESPONSES)).join(parts, F.col("id") == F.col("capture"), "left").select(
+        "uri", F.struct(*response).alias("response"), "request", "metadata")

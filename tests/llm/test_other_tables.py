@@ -69,7 +69,7 @@ def test_archives_restore_pages(spark):
     pages = spark.createDataFrame(rows + rows[:1], "page_id long, url string, html string, sha string")
     path = os.path.join(tempfile.mkdtemp(prefix="warc-"), "new")
     warc.write_archives(pages, path)
-    got = {int(r.metadata.fields.split(":")[1]): r for r in warc.captures(warc.read_records(spark, path)).collect()}
+    got = {int(r.metadata[0].fields.split(":")[1]): r for r in warc.captures(warc.read_records(spark, path)).collect()}
     assert sorted(got) == sorted(html)
     for i, text in html.items():
         data, response = (text or "").encode(), got[i].response
@@ -103,3 +103,37 @@ def test_damaged_payloads_are_noticed(spark):
             file.write(gzip.compress(content.replace(old, new)))
         with pytest.raises(Exception, match="not what its headers say"):
             warc.captures(warc.read_records(spark, f"{folder}/{nth}")).collect()
+
+
+def test_transactions_of_other_crawlers(spark):
+    """The archive is made up for the test: records name each other in every direction."""
+    def record(kind, name, block, *concurrent):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", f"WARC-Target-URI: http://{name[-1]}/",
+                 *(f"WARC-Concurrent-To: <{c}>" for c in concurrent), f"Content-Length: {len(block)}"]
+        return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    page = b"HTTP/1.1 200 OK\r\n\r\npage"
+    archive = b"".join([
+        record("warcinfo", "info", b"software: x"),
+        record("response", "response-1", page, "request-1", "more-1"), record("request", "request-1", b"GET /"),
+        record("metadata", "more-1", b"a: 1"), record("metadata", "other-1", b"b: 2", "request-1"),
+        record("request", "request-2", b"GET /", "response-2"), record("response", "response-2", page),
+        record("response", "response-3", page), record("metadata", "lost", b"c: 3", "nothing")])
+    folder = tempfile.mkdtemp(prefix="warc-")
+    with open(f"{folder}/a.warc.gz", "wb") as file:
+        file.write(archive)
+    got = {r.response.id: r for r in warc.captures(warc.read_records(spark, folder)).collect()}
+    assert {i: (r.request and r.request.id, r.metadata and [m.fields for m in r.metadata]) for i, r in got.items()} == {
+        "<response-1>": ("<request-1>", ["a: 1", "b: 2"]), "<response-2>": ("<request-2>", None), "<response-3>": (None, None)}
+    assert {bytes(r.response.payload) for r in got.values()} == {b"page"}
+    with open(f"{folder}/a.warc.gz", "wb") as file:
+        file.write(gzip.compress(gzip.decompress(archive)[:-10]))
+    with pytest.raises(Exception, match="ends within"):
+        warc.read_records(spark, folder).collect()
+
+
+def test_empty_pages_and_vectors(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="warc-"), "new")
+    warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
+    assert warc.captures(warc.read_records(spark, path)).count() == 0
+    assert topk.top_k(spark.createDataFrame([], "vec_id long, vector array<long>"), F.col("vec_id") % 10 == 0).count() == 0
