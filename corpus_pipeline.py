@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from panelscope.llm.exact_dedup import drop_exact_copies
-from panelscope.llm.jobs import earlier_half, vocabulary
+from panelscope.llm.jobs import stored_half, vocabulary
 from panelscope.llm.mixing import mixed_documents
 from panelscope.llm.packing import pack
 from panelscope.llm.simhash import drop_near_copies
@@ -27,7 +27,7 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of those with equal texts."""
-    return drop_exact_copies(docs, earlier_half(docs))
+    return drop_exact_copies(docs, stored_half())
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
