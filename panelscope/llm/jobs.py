@@ -23,10 +23,6 @@ def stored_half(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(2)) == 0
 
 
-def earlier_half(docs: DataFrame) -> Column:
-    return stored_half()
-
-
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document kept for its text; one half is the stored snapshot."""
     docs = _table(spark, folder, "documents")
