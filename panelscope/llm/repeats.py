@@ -84,18 +84,24 @@ def suffix_array(text: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, list[n
     # Seven bytes, zeros from the end on, then how many there are: a suffix that ends comes before one that has zeros.
     held = np.minimum(room, 7).astype(np.uint64)
     inside = ~np.uint64(0) << (np.uint64(64) - np.uint64(8) * held)
-    key, ranks, step = (_words_at(np.r_[text, np.zeros(7, np.uint8)], ">u8") & inside) | held, [], 7
+    key = (_words_at(np.r_[text, np.zeros(7, np.uint8)], ">u8") & inside) | held
+    order = np.argsort(key)
+    rank, ranks, step, longest = np.empty(len(text), np.int64), [], 7, room.max()
+    slots, starts = np.arange(len(text)), np.r_[True, np.diff(key[order]) != 0]
     while True:
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(np.r_[1, ordered[1:] != ordered[:-1]])
+        # A suffix ranks by the first place of those that are equal so far, counted from 1.
+        rank[order[slots]] = np.maximum.accumulate(np.where(starts[slots], slots, 0)) + 1
         ranks.append(rank)
-        if step >= room.max():
+        slots = slots[~(starts & np.r_[starts[1:], True])[slots]]
+        if step >= longest or not len(slots):
             return order, ranks
-        after = np.zeros(len(text), np.int64)
-        after[:-step] = rank[step:]
-        key = (rank << 32) | np.where(room > step, after, 0)
+        # Only suffixes that are still equal to others are sorted on, each within the places of its equals.
+        at, rank = order[slots], rank.copy()
+        after = np.where(room[at] > step, rank[np.minimum(at + step, len(text) - 1)], 0)
+        key = (rank[at] << 32) | after
+        within = np.argsort(key)
+        order[slots], key = at[within], key[within]
+        starts[slots] = np.r_[True, key[1:] != key[:-1]]
         step *= 2
 
 
