@@ -30,8 +30,8 @@ from panelscope.llm.text import whole_text
 END = 1
 #: Windows' worth of pieces that are packed together.
 BATCH_WINDOWS = 64
-#: Words whose token ids a worker remembers before it starts afresh, about 170 bytes each.
-REMEMBERED = 1_000_000
+#: Words in each of the two generations that a worker remembers, about 170 bytes each.
+REMEMBERED = 700_000
 
 #: A word of letters that a full stop or comma closes, which is a token of its own.
 _CLOSED = re.compile(rb"(?s:.*)(?:[a-z0-9]|\xc3[\xa0-\xb6\xb8-\xbf])[.,]")
@@ -52,7 +52,8 @@ class WordTokens(dict):
 
     For a byte-level tokenizer that lower-cases and drops white space. Such a
     tokenizer never joins what white space separates, so the ids of a text are
-    those of its words in turn, and each word is tokenized once.
+    those of its words in turn, and each word is tokenized once. When too many
+    are remembered, those that are not met again before the next time are lost.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -60,8 +61,12 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        if (found := self.older.pop(word, None)) is not None:
+            self[word] = found
+            return found
         if word[-1] in b".," and _CLOSED.fullmatch(word):
             found = self[word] = self[word[:-1]] + self[word[-1:]]
             return found
@@ -77,6 +82,7 @@ class WordTokens(dict):
     def ids(self, text: bytes) -> bytes:
         """The token ids of ``text`` (UTF-8)."""
         if len(self) > REMEMBERED:
+            self.older = dict(self)
             self.clear()
         if b"<|" in text:  # special tokens such as <|endoftext|> only count as spelled
             text = _WORD.sub(lambda word: word[0] if b"<|" in word[0] else word[0].lower(), text)
