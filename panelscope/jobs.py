@@ -255,6 +255,12 @@ def time_to_return_visit(spark: SparkSession, base_dir: str) -> DataFrame:
     return patients.time_to_return_visit(read_table(spark, base_dir, "bookings"))
 
 
+def state_demand_and_capacity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly patients who got no appointment beside the hours left open, per state and provider type."""
+    return patients.state_demand_and_capacity(*(
+        read_table(spark, base_dir, name) for name in ("schedule_views", "bookings", "slot_capacity", "provider_roster")))
+
+
 def patient_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Different patients seen in any span of weeks, per provider type, answered from a kept summary."""
     return patients.patient_reach(checkpointed(patients.visit_weeks(read_table(spark, base_dir, "bookings"))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelscope.functions import ratio, week_ending
+from panelscope.functions import ratio, sum_when, week_ending
 from panelscope.plans.weekly_ops import BREACH_HOURS, VIEW_TIME, WAIT_HOURS, WEEK, bookings_current
 
 COMPLETED = "completed"
@@ -31,25 +31,30 @@ def provider_panel_growth(bookings: DataFrame) -> DataFrame:
     return weekly.withColumn("panel_size", so_far)
 
 
-def view_booking_conversion(views: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Share of views followed by a booking with the same provider, by week, booking type and wait.
+def _with_booked(seen: DataFrame, bookings: DataFrame, pair: list[str]) -> DataFrame:
+    """``seen`` views with ``booked``: whether a booking with equal ``pair`` starts soon after ``_at``; NULL equals nothing.
 
-    Views and bookings of a patient and provider are put in one order, latest
-    first, where each view takes the booking start last passed: the next one
-    after it. No view is paired with more than one booking.
+    Views and bookings of a pair are put in one order, latest first, where each
+    view takes the booking start last passed: the next one after it. No view is
+    paired with more than one booking.
     """
-    pair = ["subscriber_id", "doctor_id"]
-    seen = views.select("view_id", *pair, F.col(VIEW_TIME).alias("_at"), "booking_type",
-                        (F.col(WAIT_HOURS) > BREACH_HOURS).alias("over_72_hours")).distinct()
     starts = bookings_current(bookings).select(*pair, F.col("booking_start_date_utc").alias("_at")).distinct()
     events = seen.withColumn("_start", F.lit(None).cast("timestamp_ntz")).unionByName(
         starts.dropna().withColumn("_start", F.col("_at")), allowMissingColumns=True)
     latest_first = Window.partitionBy(*pair).orderBy(F.desc("_at"), F.desc_nulls_last("_start")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     following = events.withColumn("_next", F.last("_start", ignorenulls=True).over(latest_first)).where("view_id IS NOT NULL")
-    booked = F.col("_next") <= F.col("_at") + F.make_dt_interval(F.lit(BOOKED_WITHIN_DAYS))
+    soon = F.col("_next") <= F.col("_at") + F.make_dt_interval(F.lit(BOOKED_WITHIN_DAYS))
+    return following.withColumn("booked", F.coalesce(soon, F.lit(False)))
+
+
+def view_booking_conversion(views: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Share of views followed by a booking with the same provider, by week, booking type and wait."""
+    seen = views.select("view_id", "subscriber_id", "doctor_id", F.col(VIEW_TIME).alias("_at"), "booking_type",
+                        (F.col(WAIT_HOURS) > BREACH_HOURS).alias("over_72_hours")).distinct()
+    following = _with_booked(seen, bookings, ["subscriber_id", "doctor_id"])
     counted = following.groupBy(week_ending("_at").alias(WEEK), "booking_type", "over_72_hours").agg(
-        F.count("*").alias("view_count"), F.count_if(booked).alias("booked_view_count"))
+        F.count("*").alias("view_count"), F.count_if("booked").alias("booked_view_count"))
     return counted.withColumn("booked_rate", ratio("booked_view_count", "view_count"))
 
 
@@ -125,3 +130,26 @@ def patient_reach(summary: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("doctor_type", "at").orderBy(WEEK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return known.unionByName(spans).withColumn("new", new).where("asked").select(
         "doctor_type", F.col("at").alias("first_week"), F.col(WEEK).alias("last_week"), F.sum("new").over(so_far).alias("patient_count"))
+
+
+def state_demand_and_capacity(views: DataFrame, bookings: DataFrame, slots: DataFrame, roster: DataFrame) -> DataFrame:
+    """Patients who looked for an appointment and got none, beside the hours left open, per week, state and provider type.
+
+    A patient is served if any of their views in the group led to a booking with
+    that type of provider. Capacity counts in every state in which its provider
+    is listed, and in the NULL state if it isn't.
+    """
+    keys = [WEEK, "state", "doctor_type"]
+    seen = views.select("view_id", "subscriber_id", "doctor_type", F.col("booking_state").alias("state"),
+                        F.col(VIEW_TIME).alias("_at")).distinct()
+    patients = _with_booked(seen, bookings, ["subscriber_id", "doctor_type"]).groupBy(
+        week_ending("_at").alias(WEEK), "state", "doctor_type", "subscriber_id").agg(F.max("booked").alias("served"))
+    demand = patients.groupBy(*keys).agg(F.count("*").alias("viewing_patients"), F.count_if(~F.col("served")).alias("unserved_patients"))
+    provider = ["doctor_id", "doctor_type"]
+    hours = slots.groupBy(WEEK, *provider).agg(sum_when(
+        F.col("doctor_accepting_new_patients") == "available", F.col("available_appointments") / 4).alias("open_hours"))
+    listed = roster.select(*provider, F.col("practice_state").alias("state")).distinct()
+    capacity = hours.join(listed, provider, "left").select(*keys, "open_hours")
+    both = demand.unionByName(capacity, allowMissingColumns=True)
+    counts = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("viewing_patients", "unserved_patients")]
+    return both.groupBy(*keys).agg(*counts, F.sum("open_hours").alias("open_hours"))

@@ -81,3 +81,29 @@ FROM weeks f JOIN weeks l ON l.doctor_type IS NOT DISTINCT FROM f.doctor_type AN
 JOIN visits v ON v.doctor_type IS NOT DISTINCT FROM f.doctor_type AND v.week BETWEEN f.week AND l.week
 GROUP BY ALL
 """
+
+STATE_DEMAND_AND_CAPACITY_SQL = f"""
+WITH current_bookings AS ({_CURRENT}), views AS (
+  SELECT CAST(date_trunc('week', CAST(schedule_viewed_event_date_utc AS DATE)) AS DATE) + 6 AS week, booking_state AS state,
+    doctor_type, subscriber_id, EXISTS (
+      SELECT 1 FROM current_bookings b WHERE b.subscriber_id = v.subscriber_id AND b.doctor_type = v.doctor_type
+        AND b.booking_start_date_utc BETWEEN v.schedule_viewed_event_date_utc
+          AND v.schedule_viewed_event_date_utc + INTERVAL 672 HOURS) AS booked
+  FROM (SELECT DISTINCT * FROM schedule_views) v
+), demand AS (
+  SELECT week, state, doctor_type, count(DISTINCT subscriber_id) AS viewing,
+    count(DISTINCT subscriber_id) - count(DISTINCT CASE WHEN booked THEN subscriber_id END) AS unserved
+  FROM views GROUP BY ALL
+), capacity AS (
+  SELECT reporting_week_ending AS week, practice_state AS state, s.doctor_type,
+    sum(CASE WHEN doctor_accepting_new_patients = 'available' THEN available_appointments / 4.0 END) AS hours
+  FROM slot_capacity s LEFT JOIN (SELECT DISTINCT doctor_id, doctor_type, practice_state FROM provider_roster) r
+    ON r.doctor_id = s.doctor_id AND r.doctor_type = s.doctor_type
+  GROUP BY ALL
+)
+SELECT coalesce(d.week, c.week) AS reporting_week_ending, coalesce(d.state, c.state) AS state,
+  coalesce(d.doctor_type, c.doctor_type) AS doctor_type,
+  coalesce(viewing, 0) AS viewing_patients, coalesce(unserved, 0) AS unserved_patients, CAST(hours AS DOUBLE) AS open_hours
+FROM demand d FULL JOIN capacity c ON c.week = d.week AND c.state IS NOT DISTINCT FROM d.state
+  AND c.doctor_type IS NOT DISTINCT FROM d.doctor_type
+"""

@@ -53,6 +53,7 @@ CASES = {
     "booking_status_as_of": wsql.BOOKING_STATUS_AS_OF_SQL,
     "schedule_view_sessions": psql.SCHEDULE_VIEW_SESSIONS_SQL,
     "time_to_return_visit": psql.TIME_TO_RETURN_VISIT_SQL,
+    "state_demand_and_capacity": psql.STATE_DEMAND_AND_CAPACITY_SQL,
     "patient_reach": psql.PATIENT_REACH_SQL,
     "market_demand_forecast": fsql.MARKET_DEMAND_FORECAST_SQL,
 }
