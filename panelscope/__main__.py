@@ -24,6 +24,8 @@ WRITERS = {
     "write_no_show_model": jobs.write_no_show_model,
     "write_visit_weeks": jobs.write_visit_weeks,
     "write_wait_summaries": jobs.write_wait_summaries,
+    "write_dashboard_release": jobs.write_dashboard_release,
+    "write_shareable_copy": jobs.write_shareable_copy,
     "backfill_city_share_history": jobs.backfill_city_share_history,
     "backfill_provider_share_history": jobs.backfill_provider_share_history,
 }

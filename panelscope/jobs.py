@@ -13,12 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from panelscope.plans import (
-    booking_history, demand_forecast, history, market_breaks as breaks, no_show_risk as risk, patients, provider_loads,
+    aliases, booking_history, dashboards, demand_forecast, history, market_breaks as breaks, no_show_risk as risk, patients, provider_loads,
     spellings, wait_percentiles as waits, market_share as ms, weekly_ops as wo,
 )
 from panelscope.sources import sinks
 from panelscope.sources.sinks import checkpointed
-from panelscope.sources.tables import read_table
+from panelscope.sources.tables import SCHEMAS, read_table, table_path
 from panelscope.streaming.bookings import merge_batch, next_batch
 
 
@@ -276,6 +276,25 @@ def market_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return breaks.market_breaks(_weekly(spark, base_dir))
 
 
+def dashboard_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All dashboard reports built and released together, with each one's rows, latest week and control total.
+
+    The release goes to a new folder below the session's checkpoint folder.
+    """
+    root = f"{sinks.work_dir(spark)}/dashboards-{uuid.uuid4().hex}"
+    return dashboards.release_summary(spark, dashboards.release_dashboards(spark, base_dir, root))
+
+
+def shareable_copy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The provider table of a copy of all tables in which aliases stand for people, cities and ids.
+
+    The copy goes to a new folder below the session's checkpoint folder.
+    """
+    out = f"{sinks.work_dir(spark)}/shareable-{uuid.uuid4().hex}"
+    write_shareable_copy(spark, base_dir, out)
+    return _weekly(spark, out)
+
+
 # ---------------------------------------------------------------------------
 # Writers: run a job and store its result the way its table is kept.
 # ---------------------------------------------------------------------------
@@ -326,6 +345,25 @@ def write_wait_summaries(spark: SparkSession, base_dir: str, out: str) -> None:
     sinks.merge_partitions(waits.wait_summaries(read_table(spark, base_dir, "schedule_views")), out, [wo.WEEK])
 
 
+def write_dashboard_release(spark: SparkSession, base_dir: str, out: str) -> None:
+    """Build all dashboard reports and make them the current release below ``out``, together or not at all."""
+    dashboards.release_dashboards(spark, base_dir, out)
+
+
+def write_shareable_copy(spark: SparkSession, base_dir: str, out: str, secret: str | None = None) -> None:
+    """Write a copy of all tables to ``out``, with aliases for people, cities and ids.
+
+    ``secret`` is where the aliases' secret is kept, outside the copy; by
+    default in the session's checkpoint folder. It is made if there is none.
+    """
+    secret = secret or f"{sinks.work_dir(spark)}/alias-secret"
+    if f"{secret}/".startswith(f"{out.rstrip('/')}/"):
+        raise ValueError("keep the secret outside the folder that is shared")
+    key = aliases.alias_secret(spark, secret)
+    for name in SCHEMAS:
+        sinks.write_snapshot(aliases.with_aliases(read_table(spark, base_dir, name), key), table_path(out, name))
+
+
 def backfill_city_share_history(spark: SparkSession, base_dir: str, out: str) -> int:
     """Write every weekly city share snapshot to ``out``, resuming where a stopped run was."""
     weekly = _weekly(spark, base_dir)

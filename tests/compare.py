@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 TABLES = [
     "provider_weekly",
+    "provider_weekly_loads",
     "provider_roster",
     "slot_capacity",
     "schedule_views",

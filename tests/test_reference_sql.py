@@ -7,6 +7,7 @@ import os
 import pytest
 
 from panelscope import jobs
+from panelscope.plans import dashboards_sql as dsql
 from panelscope.plans import demand_forecast_sql as fsql
 from panelscope.plans import market_share_sql as msql
 from panelscope.plans import patients_sql as psql
@@ -56,6 +57,7 @@ CASES = {
     "state_demand_and_capacity": psql.STATE_DEMAND_AND_CAPACITY_SQL,
     "patient_reach": psql.PATIENT_REACH_SQL,
     "market_demand_forecast": fsql.MARKET_DEMAND_FORECAST_SQL,
+    "dashboard_release": dsql.DASHBOARD_RELEASE_SQL,
 }
 
 
