@@ -12,7 +12,8 @@ appears in no plan, no event log and no copy.
   aren't negative stay so.
 
 Each column has aliases of its own: a first name that is also a last name gets
-two. All steps work on single rows, so a copy is written without a shuffle.
+two. Hashing takes most of the time. Providers are few and stand on most rows, so
+their aliases can be computed once and looked up; all else works on single rows.
 Weeks and figures stay as they are; whoever knows a provider's exact figures
 can still find them in a copy.
 """
@@ -29,8 +30,11 @@ IDS = ["doctor_id", "subscriber_id", "booking_id", "view_id"]
 USER_ID = "doctor_user_id"
 #: Feistel rounds; an even number, so that both halves end where they began.
 ROUNDS = 6
+#: Parts of the lookup of providers' aliases, which is read once per table.
+LOOKUP_PARTS = 16
 _LOW, _HIGH = (1 << 32) - 1, (1 << 31) - 1
 _SECRET = "_alias_secret"
+_KNOWN = "_known_alias"
 
 
 def alias_secret(spark: SparkSession, path: str) -> DataFrame:
@@ -45,38 +49,51 @@ def text_alias(secret: Column, column: str) -> Column:
     return F.substring(F.sha2(F.concat(secret, F.lit(f":{column}:"), F.sha2(column, 256)), 256), 1, 32)
 
 
-def id_alias(secret: Column, column: str) -> Column:
-    """The alias of an id; NULL stays NULL."""
-    value = F.col(column)
-    rounds = F.array(*[
-        F.struct(F.concat(secret, F.lit(f":{column}:{i}:")).alias("key"), F.lit(_LOW if i % 2 else _HIGH).alias("mask"))
-        for i in range(ROUNDS)
-    ])
+def _with_id_aliases(keyed: DataFrame, ids: list[str]) -> DataFrame:
+    """``keyed`` with aliases in its columns ``ids``; NULL stays NULL.
 
-    def mix(halves: Column, step: Column) -> Column:
-        digest = F.sha2(F.concat(step["key"], halves["right"].cast("string")), 256)
-        bits = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
-        return F.struct(
-            halves["right"].alias("left"), halves["left"].bitwiseXOR(bits.bitwiseAND(step["mask"])).alias("right"))
-
-    halves = F.struct(
-        F.shiftright(value, 32).bitwiseAND(F.lit(_HIGH)).alias("left"), value.bitwiseAND(F.lit(_LOW)).alias("right"))
-    sign = value.bitwiseAND(F.lit(-(1 << 63)))
-    return F.reduce(
-        rounds, halves, mix, lambda h: F.shiftleft(h["left"], 32).bitwiseOR(h["right"])).bitwiseOR(sign)
-
-
-def with_aliases(table: DataFrame, secret: DataFrame) -> DataFrame:
+    Each round is a step on plain columns, which Spark compiles; functions over arrays are interpreted.
+    """
+    mixed = keyed.withColumns(
+        {f"_left_{c}": F.shiftright(c, 32).bitwiseAND(F.lit(_HIGH)) for c in ids}
+        | {f"_right_{c}": F.col(c).bitwiseAND(F.lit(_LOW)) for c in ids})
+    for i in range(ROUNDS):
+        halves = {}
+        for c in ids:
+            left, right = F.col(f"_left_{c}"), F.col(f"_right_{c}")
+            digest = F.sha2(F.concat(F.col(_SECRET), F.lit(f":{c}:{i}:"), right.cast("string")), 256)
+            bits = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long").bitwiseAND(F.lit(_LOW if i % 2 else _HIGH))
+            halves |= {f"_left_{c}": right, f"_right_{c}": left.bitwiseXOR(bits)}
+        mixed = mixed.withColumns(halves)
+    return mixed.withColumns({
+        c: F.shiftleft(f"_left_{c}", 32).bitwiseOR(F.col(f"_right_{c}")).bitwiseOR(F.col(c).bitwiseAND(F.lit(-(1 << 63))))
+        for c in ids
+    })
+
+
+def provider_aliases(roster: DataFrame, secret: DataFrame) -> DataFrame:
+    """One row per doctor id of ``roster`` with its alias, for :func:`with_aliases`."""
+    listed = roster.select("doctor_id", F.col("doctor_id").alias(_KNOWN)).distinct().coalesce(LOOKUP_PARTS)
+    return with_aliases(listed, secret).select(F.col(_KNOWN).alias("doctor_id"), F.col("doctor_id").alias(_KNOWN))
+
+
+def with_aliases(table: DataFrame, secret: DataFrame, providers: DataFrame | None = None) -> DataFrame:
     """``table`` row for row, with aliases in every column that names a person, a city or an id.
 
     A typed user id gets the alias of its row's doctor between its old first and last letter.
+    ``providers`` holds aliases from :func:`provider_aliases`. They are looked up instead of
+    computed on every row; other doctors' aliases are computed.
     """
-    # Spark takes no subquery within the functions that compute ids, so the secret is a column until the last step.
-    key = F.col(_SECRET)
     keyed = table.withColumn(_SECRET, secret.select("secret").scalar())
-    columns = {c: text_alias(key, c) for c in TEXTS if c in table.columns}
-    columns |= {c: id_alias(key, c) for c in IDS if c in table.columns}
-    aliased = keyed.withColumns(columns)
+    look_up = providers is not None and "doctor_id" in table.columns
+    if look_up:
+        # Without an id there is nothing to hash.
+        keyed = keyed.join(providers, "doctor_id", "left").withColumn(
+            "doctor_id", F.when(F.col(_KNOWN).isNull(), F.col("doctor_id")))
+    aliased = _with_id_aliases(keyed, [c for c in IDS if c in table.columns])
+    if look_up:
+        aliased = aliased.withColumn("doctor_id", F.coalesce(_KNOWN, "doctor_id"))
+    aliased = aliased.withColumns({c: text_alias(F.col(_SECRET), c) for c in TEXTS if c in table.columns})
     if USER_ID in table.columns:
         first, last = F.substring(USER_ID, 1, 1), F.substring(USER_ID, -1, 1)
         aliased = aliased.withColumn(USER_ID, F.concat(first, F.col("doctor_id").cast("string"), last))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import tempfile
 
 import pytest
@@ -91,6 +93,47 @@ def test_aliases_follow_the_secret(spark, copied):
     assert all(a != b or a is None for row, changed in zip(first, other) for a, b in zip(row, changed))
 
 
+def test_id_aliases_come_from_six_hashed_rounds(spark, copied):
+    """A kept secret gives the same aliases in later copies, so the way from id to alias is fixed."""
+    ids = [0, 1, -1, 2**31, 2**32, 4100701295, 2**63 - 1, -(2**63)]
+    secret = aliases.alias_secret(spark, f"{copied}/secret")
+    got = aliases.with_aliases(spark.createDataFrame([(i, i) for i in ids], "old long, view_id long"), secret).collect()
+
+    def alias(value):
+        left, right = (value >> 32) & (2**31 - 1), value & (2**32 - 1)
+        for i in range(6):
+            digest = hashlib.sha256(f"{secret.first()[0]}:view_id:{i}:{right}".encode()).digest()
+            left, right = right, left ^ int.from_bytes(digest[:4]) & (2**32 - 1 if i % 2 else 2**31 - 1)
+        return (left << 32 | right) - (2**63 if value < 0 else 0)
+
+    assert {r["old"]: r["view_id"] for r in got} == {i: alias(i) for i in ids}
+
+
+def test_spark_compiles_the_steps_that_compute_ids(spark, copied, capsys):
+    """Interpreted steps take nearly twice the time, and most of a copy's time goes to ids."""
+    table = spark.range(3).selectExpr("id AS view_id", "id AS subscriber_id")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans mark compiled steps only once they ran
+    try:
+        aliases.with_aliases(table, aliases.alias_secret(spark, f"{copied}/secret")).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    steps = re.findall(r"^[ :+-]*(\*\(\d+\) )?Project", capsys.readouterr().out, re.MULTILINE)
+    assert steps and all(steps)
+
+
+def test_looked_up_aliases_equal_computed_ones(spark, copied):
+    """Listed twice, listed once, not listed and without an id."""
+    secret = aliases.alias_secret(spark, f"{copied}/secret")
+    listed = aliases.provider_aliases(spark.createDataFrame([(1,), (1,), (2,), (None,)], "doctor_id long"), secret)
+    table = spark.createDataFrame(
+        [(i, f"D{i}T", i) for i in (1, 2, 2, 3, None)], "doctor_id long, doctor_user_id string, subscriber_id long")
+    assert_same_rows(*[rows_of_spark(aliases.with_aliases(table, secret, known)) for known in (None, listed)])
+    marked = listed.withColumn("_known_alias", F.lit(7))
+    found = [r["doctor_id"] for r in aliases.with_aliases(table, secret, marked).collect()]
+    assert found.count(7) == 3 and found.count(None) == 1
+
+
 def test_the_secret_stays_outside_copy_and_plan(spark, copied, capsys):
     secret = aliases.alias_secret(spark, f"{copied}/secret")
     table = spark.createDataFrame([(1, "Ann")], "doctor_id long, first_name string")
